@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimspark.operators import quality
 from claimspark.plans.model import ClaimsModel
 from claimspark.session import job_dir
 from claimspark.sources.tables import seed_load
@@ -133,3 +134,26 @@ def mart_provider_specialty_mix(spark: SparkSession, source_dir: str) -> DataFra
 def mart_provider_group_asof(spark: SparkSession, source_dir: str) -> DataFrame:
     """Provider group mix as of each line's service date."""
     return ClaimsModel(spark, source_dir).mart_provider_group_asof
+
+
+def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Claim-line fact rows with a NULL member_id."""
+    return quality.check_not_null(ClaimsModel(spark, source_dir).fct_claim_line, "member_id")
+
+
+def check_unique(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Member ids repeated in the member dimension."""
+    return quality.check_unique(ClaimsModel(spark, source_dir).dim_member, "member_id")
+
+
+def check_relationships(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Claim-line fact rows whose provider is missing from the provider dimension."""
+    m = ClaimsModel(spark, source_dir)
+    return quality.check_relationships(m.fct_claim_line, "provider_id", m.dim_provider,
+                                       "provider_id")
+
+
+def check_accepted_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payer types of the claim-line fact outside the five accepted names."""
+    return quality.check_accepted_values(ClaimsModel(spark, source_dir).fct_claim_line,
+                                         "payer_type", quality.PAYER_TYPES)
