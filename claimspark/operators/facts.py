@@ -70,9 +70,9 @@ def claim_line_fact(lines_staged: DataFrame, headers_staged: DataFrame) -> DataF
     sides are hash-partitioned on ``claim_id`` once; deduplication, version
     windows and the join reuse that partitioning.
     """
-    fact = join_lines_to_headers(latest_lines(lines_staged), latest_headers(headers_staged))
-    # Rows with a NULL line key can repeat across loads; count them once.
-    return fact.dropDuplicates()
+    # Distinct lines of one load joined to the distinct headers of one load
+    # give distinct rows; lines without a full key were collapsed across loads.
+    return join_lines_to_headers(latest_lines(lines_staged), latest_headers(headers_staged))
 
 
 def ip_claim_fact(stays_staged: DataFrame) -> DataFrame:
@@ -81,4 +81,4 @@ def ip_claim_fact(stays_staged: DataFrame) -> DataFrame:
     Length of stay is taken as given, not recomputed from the dates.
     """
     s = stays_staged.select(*IP_COLUMNS, "load_id")
-    return latest_version(s, IP_KEYS).select(*FACT_IP_COLUMNS).dropDuplicates()
+    return latest_version(s, IP_KEYS).select(*FACT_IP_COLUMNS)

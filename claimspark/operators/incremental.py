@@ -129,12 +129,19 @@ def _bounds_from_latest(runs: list, latest_before: dict, days: int) -> dict:
 
 def replay(spark: SparkSession, batches: DataFrame, keys: list[str], date_col: str,
            columns: list[str], days: int = LOOKBACK_DAYS,
-           initial: DataFrame | None = None, max_passes: int | None = None) -> ReplayResult:
+           initial: DataFrame | None = None, max_passes: int | None = None,
+           work_dir: str | None = None) -> ReplayResult:
     """Apply every load of ``batches`` (fact columns plus ``load_id``) in order.
 
     ``initial`` is the target before the first load (None for an empty one).
     Loads with conflicting rows are rejected and leave the target unchanged.
+    With ``work_dir`` the batches are written there once, since the replay
+    reads them several times.
     """
+    if work_dir:
+        path = f"{work_dir.rstrip('/')}/batches"
+        batches.write.mode("overwrite").parquet(path)
+        batches = spark.read.parquet(path).select(*batches.columns)
     rejected = sorted(r["load_id"] for r in conflicting_loads(batches, keys).collect())
     good = batches.where(~F.col("load_id").isin(rejected)) if rejected else batches
     per_run = good.groupBy("load_id").agg(F.max(date_col).alias("mx")).collect()

@@ -24,11 +24,13 @@ def latest_version(df: DataFrame, keys: list[str], order_col: str = "load_id") -
 
     The distinct and the window share one hash partitioning on the first key
     column, so the step costs a single shuffle.  Rows with a NULL key part are
-    all kept (still once per distinct row).
+    all kept, once per distinct row whatever their load: their ``order_col``
+    is blanked before the distinct.
     """
     w = Window.partitionBy(*keys)
     has_key = all_not_null(keys)
     top = F.when(has_key, F.max(order_col).over(w))
+    df = df.withColumn(order_col, F.when(has_key, F.col(order_col)))
     return (df.dropDuplicates()
               .withColumn("_top", top)
               .where(F.col("_top").isNull() | (F.col(order_col) == F.col("_top")))

@@ -25,11 +25,18 @@ class Dashboard:
 
     def __init__(self, model: ClaimsModel, payers: list | None = None):
         self.m = model
-        self.payers = (reports.default_payer_values(model.mart_financial_kpis)
+        self._kpis = None
+        self.payers = (reports.default_payer_values(self.kpi_mart())
                        if payers is None else list(payers))
 
+    def kpi_mart(self) -> DataFrame:
+        """The KPI mart, written once: it feeds the selection and the reports."""
+        if self._kpis is None:
+            self._kpis = self.m.written("mart_financial_kpis", self.m.mart_financial_kpis)
+        return self._kpis
+
     def kpis(self) -> DataFrame:
-        return reports.report_kpis(self.m.mart_financial_kpis, self.payers)
+        return reports.report_kpis(self.kpi_mart(), self.payers)
 
     def monthly(self) -> DataFrame:
         return reports.report_monthly(self.m.mart_monthly_trends, self.payers)
@@ -54,7 +61,7 @@ class Dashboard:
 
 
 def _dash(spark: SparkSession, source_dir: str, payers=None) -> Dashboard:
-    return Dashboard(ClaimsModel(spark, source_dir), payers)
+    return Dashboard(ClaimsModel(spark, source_dir, materialize=True), payers)
 
 
 def payer_filter(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -88,7 +88,8 @@ class IncrementalFact:
             if target is not None:
                 target = inc.sync_columns(target, step_batches.select(*self.columns).schema)
             result = inc.replay(self.spark, step_batches, self.keys, self.date_col,
-                                self.columns, self.days, initial=target)
+                                self.columns, self.days, initial=target,
+                                work_dir=f"{self.root}/_work/step{step + 1:06d}")
             if result.rejected and self.on_conflict == "raise":
                 raise inc.BatchConflict(f"loads with conflicting rows: {result.rejected}")
             self.last_result = result
@@ -171,7 +172,8 @@ def lookback_miss_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per load, joined line rows the incremental load skipped for the lookback."""
     m = ClaimsModel(spark, source_dir)
     batches = line_batches(m.stg_claims_line, m.stg_claims_header)
-    result = inc.replay(spark, batches, LINE_KEYS, "claim_start_date", FACT_LINE_COLUMNS)
+    result = inc.replay(spark, batches, LINE_KEYS, "claim_start_date", FACT_LINE_COLUMNS,
+                        work_dir=job_dir(spark, "lookback_miss"))
     return inc.missed_by_lookback(result, LINE_KEYS, "claim_start_date")
 
 
@@ -179,5 +181,6 @@ def incremental_full_reconciliation(spark: SparkSession, source_dir: str) -> Dat
     """Keys where the incrementally loaded fact disagrees with a full rebuild."""
     m = ClaimsModel(spark, source_dir)
     batches = line_batches(m.stg_claims_line, m.stg_claims_header)
-    result = inc.replay(spark, batches, LINE_KEYS, "claim_start_date", FACT_LINE_COLUMNS)
+    result = inc.replay(spark, batches, LINE_KEYS, "claim_start_date", FACT_LINE_COLUMNS,
+                        work_dir=job_dir(spark, "reconciliation"))
     return inc.reconcile(result.final, m.fct_claim_line, LINE_KEYS)

@@ -13,16 +13,29 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from claimspark.operators import dimensions, facts, history, joins, marts, staging
+from claimspark.session import job_dir
 from claimspark.sources.raw import RawTables
 
 
 class ClaimsModel:
     """Staging, dimensions, history, facts and marts derived from raw extracts."""
 
-    def __init__(self, spark: SparkSession, source_dir: str):
+    def __init__(self, spark: SparkSession, source_dir: str, materialize: bool = False):
+        """``materialize`` writes the facts once to the shared folder and reads
+        them back, for jobs that use a fact more than once."""
         self.spark = spark
         self.source_dir = source_dir
         self.raw = RawTables(spark, source_dir)
+        self.materialize = materialize
+        self._work = None
+
+    def written(self, name: str, df: DataFrame) -> DataFrame:
+        """``df`` written under this model's work folder and read back."""
+        if self._work is None:
+            self._work = job_dir(self.spark, "model")
+        path = f"{self._work}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path).select(*df.columns)
 
     # staging
     @cached_property
@@ -68,6 +81,12 @@ class ClaimsModel:
     def dim_provider_current(self) -> DataFrame:
         return history.open_versions(self.provider_history)
 
+    @cached_property
+    def provider_history_table(self) -> DataFrame:
+        """Provider history, written once when the model materializes."""
+        h = self.provider_history
+        return self.written("provider_history", h) if self.materialize else h
+
     @cached_property
     def dim_member_current(self) -> DataFrame:
         return history.open_versions(self.member_history)
@@ -75,20 +94,23 @@ class ClaimsModel:
     # facts
     @cached_property
     def fct_claim_line(self) -> DataFrame:
-        return facts.claim_line_fact(self.stg_claims_line, self.stg_claims_header)
+        fact = facts.claim_line_fact(self.stg_claims_line, self.stg_claims_header)
+        return self.written("fct_claim_line", fact) if self.materialize else fact
 
     @cached_property
     def fct_ip_claim(self) -> DataFrame:
-        return facts.ip_claim_fact(self.stg_ip_claims)
+        stays = facts.ip_claim_fact(self.stg_ip_claims)
+        return self.written("fct_ip_claim", stays) if self.materialize else stays
 
     # joins
     @cached_property
     def lines_with_current_provider(self) -> DataFrame:
-        return joins.current_provider_join(self.fct_claim_line, self.dim_provider_current)
+        return joins.current_provider_join(
+            self.fct_claim_line, history.open_versions(self.provider_history_table))
 
     @cached_property
     def lines_with_asof_provider(self) -> DataFrame:
-        return joins.provider_asof_join(self.fct_claim_line, self.provider_history)
+        return joins.provider_asof_join(self.fct_claim_line, self.provider_history_table)
 
     # marts
     @cached_property
