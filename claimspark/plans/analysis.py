@@ -29,7 +29,7 @@ def member_multi_payer(spark: SparkSession, source_dir: str) -> DataFrame:
 def member_plan_asof_join(spark: SparkSession, source_dir: str) -> DataFrame:
     """Claim lines with the member's plan recorded on the service date."""
     m = ClaimsModel(spark, source_dir)
-    return joins.member_plan_asof_join(m.fct_claim_line, m.member_history)
+    return joins.member_plan_asof_join(m.fct_claim_line, m.member_history, bound=m.raw.members)
 
 
 def provider_group_drift(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -7,6 +7,8 @@ explicit selection the default is the first three payers of the payer list.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -148,11 +150,13 @@ def dashboard_refresh_export(spark: SparkSession, source_dir: str) -> DataFrame:
     with the export folder (NULL when skipped) and the rows written."""
     dash = _dash(spark, source_dir)
     base = job_dir(spark, "dashboard")
-    rows = []
-    for name, df in dash.datasets().items():
+
+    def export(item):
+        name, df = item
         back = write_csv(df, f"{base}/{name}")
-        if back is None:
-            rows.append((name, None, 0))
-        else:
-            rows.append((name, f"{base}/{name}", back.count()))
+        return (name, None, 0) if back is None else (name, f"{base}/{name}", back.count())
+
+    # The five exports are independent; run their jobs side by side.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        rows = list(pool.map(export, dash.datasets().items()))
     return spark.createDataFrame(rows, "dataset string, path string, rows bigint")

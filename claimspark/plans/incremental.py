@@ -79,6 +79,10 @@ class IncrementalFact:
         last = st["last_load_id"] if st else None
         step = st["step"] if st else 0
         pending = batches if last is None else batches.where(F.col("load_id") > F.lit(last))
+        # The pending loads are read several times: write them once.
+        work = f"{self.root}/_work/pending{step + 1:06d}"
+        pending.write.mode("overwrite").parquet(work)
+        pending = self.spark.read.parquet(work).select(*batches.columns)
         loads = sorted(r["load_id"] for r in pending.select("load_id").distinct().collect())
         chunk = loads_per_step or max(len(loads), 1)
         for i in range(0, len(loads), chunk):
@@ -88,8 +92,7 @@ class IncrementalFact:
             if target is not None:
                 target = inc.sync_columns(target, step_batches.select(*self.columns).schema)
             result = inc.replay(self.spark, step_batches, self.keys, self.date_col,
-                                self.columns, self.days, initial=target,
-                                work_dir=f"{self.root}/_work/step{step + 1:06d}")
+                                self.columns, self.days, initial=target)
             if result.rejected and self.on_conflict == "raise":
                 raise inc.BatchConflict(f"loads with conflicting rows: {result.rejected}")
             self.last_result = result

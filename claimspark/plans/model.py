@@ -105,12 +105,15 @@ class ClaimsModel:
     # joins
     @cached_property
     def lines_with_current_provider(self) -> DataFrame:
+        # Versions come from directory rows, so the raw directory bounds their number.
         return joins.current_provider_join(
-            self.fct_claim_line, history.open_versions(self.provider_history_table))
+            self.fct_claim_line, history.open_versions(self.provider_history_table),
+            bound=self.raw.providers)
 
     @cached_property
     def lines_with_asof_provider(self) -> DataFrame:
-        return joins.provider_asof_join(self.fct_claim_line, self.provider_history_table)
+        return joins.provider_asof_join(self.fct_claim_line, self.provider_history_table,
+                                        bound=self.raw.providers)
 
     # marts
     @cached_property

@@ -9,6 +9,7 @@ is overwritten whole, so a rerun on the same input writes the same tables.
 from __future__ import annotations
 
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -84,30 +85,48 @@ def _write(wh: Warehouse, name: str, df: DataFrame, date_col: str | None = None)
     return wh.spark.read.parquet(wh.path(name)).select(*df.columns)
 
 
-def build_warehouse(spark: SparkSession, source_dir: str, root: str) -> Warehouse:
+BUILD_THREADS = 4
+
+
+def _wave(wh: Warehouse, jobs: dict, threads: int) -> dict:
+    """Write independent tables concurrently; Spark runs their jobs side by side."""
+    with ThreadPoolExecutor(max_workers=threads) as pool:
+        futures = {name: pool.submit(_write, wh, name, *args) for name, args in jobs.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
+def build_warehouse(spark: SparkSession, source_dir: str, root: str,
+                    threads: int = BUILD_THREADS) -> Warehouse:
     """Stage all extracts and write every warehouse table under ``root``.
 
-    Order: dimensions, provider and member history and their current views,
-    both facts, then the six marts from the written tables, then BI views.
+    Tables are written in dependency waves, each wave's tables concurrently:
+    dimensions, histories and facts; then current dimensions and the six marts
+    from the written tables; then the BI views.
     """
     m = ClaimsModel(spark, source_dir)
     wh = Warehouse(spark, root.rstrip("/"))
-    _write(wh, "dim_member", m.dim_member)
-    _write(wh, "dim_provider", m.dim_provider)
-    prov_hist = _write(wh, "provider_history", m.provider_history)
-    mem_hist = _write(wh, "member_history", m.member_history)
-    current = _write(wh, "dim_provider_current", history.open_versions(prov_hist))
-    _write(wh, "dim_member_current", history.open_versions(mem_hist))
-    fact = _write(wh, "fct_claim_line", m.fct_claim_line, "claim_start_date")
-    stays = _write(wh, "fct_ip_claim", m.fct_ip_claim, "admit_date")
-    _write(wh, "mart_financial_kpis", marts.mart_financial_kpis(fact))
-    _write(wh, "mart_monthly_trends", marts.mart_monthly_trends(fact))
-    _write(wh, "mart_utilization_by_payer", marts.mart_utilization_by_payer(fact))
-    _write(wh, "mart_ip_drg_summary", marts.mart_ip_drg_summary(stays))
-    _write(wh, "mart_provider_specialty_mix",
-           marts.mart_provider_specialty_mix(joins.current_provider_join(fact, current)))
-    _write(wh, "mart_provider_group_asof",
-           marts.mart_provider_group_asof(joins.provider_asof_join(fact, prov_hist)))
+    first = _wave(wh, {
+        "dim_member": (m.dim_member,),
+        "dim_provider": (m.dim_provider,),
+        "provider_history": (m.provider_history,),
+        "member_history": (m.member_history,),
+        "fct_claim_line": (m.fct_claim_line, "claim_start_date"),
+        "fct_ip_claim": (m.fct_ip_claim, "admit_date"),
+    }, threads)
+    fact, stays, prov_hist = first["fct_claim_line"], first["fct_ip_claim"], first["provider_history"]
+    current = history.open_versions(prov_hist)
+    _wave(wh, {
+        "dim_provider_current": (current,),
+        "dim_member_current": (history.open_versions(first["member_history"]),),
+        "mart_financial_kpis": (marts.mart_financial_kpis(fact),),
+        "mart_monthly_trends": (marts.mart_monthly_trends(fact),),
+        "mart_utilization_by_payer": (marts.mart_utilization_by_payer(fact),),
+        "mart_ip_drg_summary": (marts.mart_ip_drg_summary(stays),),
+        "mart_provider_specialty_mix": (
+            marts.mart_provider_specialty_mix(joins.current_provider_join(fact, current)),),
+        "mart_provider_group_asof": (
+            marts.mart_provider_group_asof(joins.provider_asof_join(fact, prov_hist)),),
+    }, threads)
     wh.publish_views()
     return wh
 

@@ -106,7 +106,13 @@ class StreamingLineFact:
             "load_id")
 
     def upsert_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Merge one micro-batch into the fact and commit a new version."""
+        """Merge one micro-batch into the fact and commit a new version.
+
+        Empty batches (such as the one that only advances the watermark)
+        change nothing and commit nothing.
+        """
+        if batch.isEmpty():
+            return
         spark = batch.sparkSession
         rows = batch.select(*FACT_LINE_COLUMNS, "load_id")
         current = self.current()
@@ -171,6 +177,8 @@ def streaming_load_totals(spark: SparkSession, source_dir: str) -> DataFrame:
         spark, "raw_claims_line", f"{source_dir.rstrip('/')}/raw_claims_line.parquet"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         totals = batch.groupBy("load_id").agg(
             F.min("loaded_at").alias("window_start"), F.count(F.lit(1)).alias("lines"),
             F.sum(cents("charge_amount")).alias("charge"),
@@ -205,6 +213,8 @@ def streaming_late_line_monitor(spark: SparkSession, source_dir: str,
         spark, "raw_claims_header", f"{source_dir.rstrip('/')}/raw_claims_header.parquet"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         # A compact fingerprint of each distinct row, so repeats across
         # batches still count once.
         rows = batch.dropDuplicates().select(
