@@ -312,6 +312,206 @@ FROM f JOIN h ON f.provider_id = h.provider_id
 GROUP BY ALL"""
 
 
+MEMBER_HISTORY_SNAPSHOT = f"""
+WITH s AS ({STAGE_MEMBERS}),
+t AS (SELECT load_id, min(loaded_at) AS run_ts FROM s GROUP BY load_id),
+d AS (SELECT * FROM (SELECT DISTINCT * FROM s)
+      QUALIFY loaded_at = max(loaded_at) OVER (PARTITION BY member_id, load_id)),
+e AS (SELECT DISTINCT * EXCLUDE (loaded_at) FROM d),
+bad AS (SELECT DISTINCT load_id FROM e GROUP BY load_id, member_id HAVING count(*) > 1),
+i AS (SELECT e.*, t.run_ts FROM e JOIN t USING (load_id)
+      WHERE load_id NOT IN (SELECT load_id FROM bad)),
+c AS (SELECT *, lag(load_id) OVER w AS pl, lag(insurance_name) OVER w AS pi,
+             lag(plan_name) OVER w AS pn, lag(plan_id) OVER w AS pp
+      FROM i WINDOW w AS (PARTITION BY member_id ORDER BY load_id)),
+v AS (SELECT * FROM c WHERE pl IS NULL OR insurance_name IS DISTINCT FROM pi
+                          OR plan_name IS DISTINCT FROM pn OR plan_id IS DISTINCT FROM pp)
+SELECT member_id, member_first_name, member_last_name, dob, gender, zip, payer_type,
+       insurance_name, plan_name, plan_id,
+       md5(member_id || '|' || strftime(run_ts, '%Y-%m-%d %H:%M:%S.%f')) AS scd_id,
+       run_ts AS updated_at, run_ts AS valid_from,
+       lead(run_ts) OVER (PARTITION BY member_id ORDER BY load_id) AS valid_to
+FROM v"""
+
+DIM_MEMBER_CURRENT = f"SELECT * FROM ({MEMBER_HISTORY_SNAPSHOT}) WHERE valid_to IS NULL"
+
+CURRENT_PROVIDER_JOIN = f"""
+SELECT f.*, c.provider_group, c.specialty
+FROM ({CLAIM_LINE_FACT_BUILD}) f JOIN ({DIM_PROVIDER_CURRENT}) c ON f.provider_id = c.provider_id"""
+
+PROVIDER_ASOF_JOIN = f"""
+SELECT f.*, h.provider_group, h.specialty, h.valid_from
+FROM ({CLAIM_LINE_FACT_BUILD}) f JOIN ({PROVIDER_HISTORY_SNAPSHOT}) h
+  ON f.provider_id = h.provider_id AND h.valid_from <= f.claim_start_date::TIMESTAMP
+ AND f.claim_start_date::TIMESTAMP < coalesce(h.valid_to, TIMESTAMP '9999-12-31 00:00:00')"""
+
+MEMBER_PLAN_ASOF_JOIN = f"""
+SELECT f.claim_id, f.line_num, f.member_id, f.claim_start_date, f.plan_id AS claim_plan_id,
+       h.plan_id AS member_plan_id,
+       coalesce(f.plan_id IS NOT NULL AND h.plan_id IS NOT NULL AND f.plan_id = h.plan_id, false)
+         AS plan_matches
+FROM ({CLAIM_LINE_FACT_BUILD}) f JOIN ({MEMBER_HISTORY_SNAPSHOT}) h
+  ON f.member_id = h.member_id AND h.valid_from <= f.claim_start_date::TIMESTAMP
+ AND f.claim_start_date::TIMESTAMP < coalesce(h.valid_to, TIMESTAMP '9999-12-31 00:00:00')"""
+
+DEFAULT_PAYERS = f"""
+SELECT payer_type FROM (SELECT DISTINCT payer_type FROM ({CLAIM_LINE_FACT_BUILD}))
+ORDER BY payer_type NULLS LAST LIMIT 3"""
+
+_SELECTED = f"payer_type IN (SELECT payer_type FROM ({DEFAULT_PAYERS}) WHERE payer_type IS NOT NULL)"
+
+REPORT_KPIS = f"SELECT * FROM ({MART_FINANCIAL_KPIS}) WHERE {_SELECTED}"
+
+REPORT_MONTHLY = f"""
+SELECT month, payer_type, claims, allowed_sum, paid_sum FROM ({MART_MONTHLY_TRENDS})
+WHERE {_SELECTED}"""
+
+REPORT_UTILIZATION = f"SELECT * FROM ({MART_UTILIZATION_BY_PAYER}) WHERE {_SELECTED}"
+
+REPORT_SPECIALTY_MIX = f"""
+SELECT provider_group, specialty, payer_type, claims, allowed_sum FROM ({MART_PROVIDER_SPECIALTY_MIX})
+WHERE {_SELECTED}
+ORDER BY allowed_sum DESC NULLS FIRST, provider_group NULLS LAST, specialty NULLS LAST,
+         payer_type NULLS LAST
+LIMIT 500"""
+
+REPORT_DRG = f"""
+SELECT * FROM ({MART_IP_DRG_SUMMARY}) WHERE {_SELECTED}
+ORDER BY allowed_sum DESC NULLS FIRST, payer_type NULLS LAST, drg_code NULLS LAST,
+         drg_description NULLS LAST
+LIMIT 200"""
+
+EXECUTIVE_SUMMARY = f"""
+WITH r AS ({REPORT_KPIS}),
+t AS (SELECT count(*) AS n, coalesce(sum(claims), 0)::BIGINT AS total_claims,
+             coalesce(sum(members), 0)::BIGINT AS total_members,
+             coalesce(sum(allowed_sum::DECIMAL(20,2)), 0)::DOUBLE AS total_allowed,
+             coalesce(sum(paid_sum::DECIMAL(20,2)), 0)::DOUBLE AS total_paid FROM r)
+SELECT total_claims, total_members, total_allowed, total_paid,
+       CASE WHEN total_allowed = 0 THEN 0.0 ELSE total_paid / total_allowed END AS paid_to_allowed,
+       CASE WHEN total_claims = 0 THEN 0.0 ELSE total_allowed / total_claims END
+         AS allowed_per_claim,
+       CASE WHEN total_claims = 0 THEN 0.0 ELSE total_paid / total_claims END AS paid_per_claim
+FROM t WHERE n > 0"""
+
+PAYER_AMOUNTS_LONG = f"""
+SELECT payer_type, 'Allowed' AS metric, allowed_sum AS amount FROM ({REPORT_KPIS})
+UNION ALL
+SELECT payer_type, 'Paid' AS metric, paid_sum AS amount FROM ({REPORT_KPIS})"""
+
+REIMBURSEMENT_RANKING = f"SELECT payer_type, paid_to_allowed_ratio FROM ({REPORT_KPIS})"
+
+COST_VS_UTILIZATION = f"SELECT payer_type, claims, allowed_sum, members FROM ({REPORT_KPIS})"
+
+MONTHLY_TOTALS = f"""
+SELECT month, coalesce(sum(allowed_sum::DECIMAL(20,2)), 0)::DOUBLE AS allowed_total,
+       coalesce(sum(paid_sum::DECIMAL(20,2)), 0)::DOUBLE AS paid_total
+FROM ({REPORT_MONTHLY}) WHERE month IS NOT NULL GROUP BY month"""
+
+PAYER_TREND = f"""
+SELECT month, payer_type, coalesce(sum(allowed_sum::DECIMAL(20,2)), 0)::DOUBLE AS allowed_total
+FROM ({REPORT_MONTHLY}) WHERE month IS NOT NULL GROUP BY month, payer_type"""
+
+TOP_DRGS = f"""
+SELECT payer_type, drg_code, drg_description,
+       concat_ws(' - ', drg_code, drg_description) AS drg_label, ip_stays, allowed_sum
+FROM ({REPORT_DRG})
+ORDER BY allowed_sum DESC NULLS LAST, payer_type NULLS LAST, drg_code NULLS LAST,
+         drg_description NULLS LAST
+LIMIT 15"""
+
+SPECIALTY_HIERARCHY = f"""
+WITH r AS (SELECT * FROM ({REPORT_SPECIALTY_MIX})
+           ORDER BY allowed_sum DESC NULLS FIRST, provider_group NULLS LAST,
+                    specialty NULLS LAST, payer_type NULLS LAST LIMIT 200)
+SELECT 'group' AS level, provider_group, NULL::VARCHAR AS specialty,
+       coalesce(sum(allowed_sum::DECIMAL(20,2)), 0)::DOUBLE AS allowed_total
+FROM r GROUP BY provider_group
+UNION ALL
+SELECT 'specialty' AS level, provider_group, specialty,
+       coalesce(sum(allowed_sum::DECIMAL(20,2)), 0)::DOUBLE AS allowed_total
+FROM r GROUP BY provider_group, specialty"""
+
+_NEWEST = "(SELECT max(load_id) FROM raw_claims_header)"
+
+_EARLIER_FACT = (CLAIM_LINE_FACT_BUILD
+                 .replace("FROM raw_claims_header", f"FROM raw_claims_header WHERE load_id < {_NEWEST}")
+                 .replace("FROM raw_claims_line", f"FROM raw_claims_line WHERE load_id < {_NEWEST}"))
+
+_NEWEST_BATCH = f"""
+SELECT DISTINCT l.claim_id, l.line_num, h.member_id, h.provider_id, h.claim_start_date,
+       h.claim_end_date, h.place_of_service, h.payer_type, h.insurance_name, h.plan_name,
+       h.plan_id, l.cpt, l.modifier_1, l.modifier_2, l.icd10, l.units, l.charge_amount,
+       l.allowed_amount, l.paid_amount, l.charge_amount - l.allowed_amount AS contractual_adjustment,
+       l.allowed_amount - l.paid_amount AS member_or_other_responsibility
+FROM (SELECT * FROM ({STAGE_CLAIMS_LINE}) WHERE load_id = {_NEWEST}) l
+JOIN (SELECT * FROM ({STAGE_CLAIMS_HEADER}) WHERE load_id = {_NEWEST}) h ON l.claim_id = h.claim_id"""
+
+LOOKBACK_FILTER = f"""
+WITH b AS ({_NEWEST_BATCH}), m AS (SELECT max(claim_start_date) AS top FROM ({_EARLIER_FACT}))
+SELECT b.* FROM b, m
+WHERE m.top IS NULL OR b.claim_start_date >= m.top - INTERVAL 7 DAY"""
+
+FACT_UPSERT = f"""
+WITH b AS ({_NEWEST_BATCH}), t AS ({_EARLIER_FACT})
+SELECT t.* FROM t
+WHERE NOT EXISTS (SELECT 1 FROM b WHERE b.claim_id = t.claim_id AND b.line_num = t.line_num)
+UNION ALL
+SELECT * FROM b"""
+
+FACT_SCHEMA_SYNC = f"""
+SELECT claim_id, line_num, member_id, provider_id, claim_start_date, claim_end_date,
+       place_of_service, payer_type, insurance_name, plan_name, plan_id, cpt,
+       CASE WHEN src = 't' THEN NULL ELSE modifier_1 END AS modifier_1, modifier_2, icd10, units,
+       charge_amount, allowed_amount, paid_amount, contractual_adjustment,
+       member_or_other_responsibility
+FROM (
+  WITH b AS ({_NEWEST_BATCH}), t AS ({_EARLIER_FACT})
+  SELECT t.*, 't' AS src FROM t
+  WHERE NOT EXISTS (SELECT 1 FROM b WHERE b.claim_id = t.claim_id AND b.line_num = t.line_num)
+  UNION ALL
+  SELECT b.*, 'b' AS src FROM b)"""
+
+READMISSION_30_DAY = f"""
+WITH s AS (SELECT * FROM ({IP_CLAIM_FACT_BUILD})
+           WHERE member_id IS NOT NULL AND admit_date IS NOT NULL AND discharge_date IS NOT NULL),
+p AS (SELECT a.ip_claim_id, a.member_id, a.discharge_date, b.ip_claim_id AS readmit_claim_id,
+             b.admit_date AS readmit_date,
+             row_number() OVER (PARTITION BY a.ip_claim_id, a.member_id, a.admit_date,
+                                             a.discharge_date
+                                ORDER BY b.admit_date, b.ip_claim_id) AS rn
+      FROM s a JOIN s b ON a.member_id = b.member_id AND a.ip_claim_id <> b.ip_claim_id
+       AND b.admit_date >= a.discharge_date AND b.admit_date <= a.discharge_date + INTERVAL 30 DAY)
+SELECT ip_claim_id, member_id, discharge_date, readmit_claim_id, readmit_date,
+       date_diff('day', discharge_date, readmit_date)::INTEGER AS days_between
+FROM p WHERE rn = 1"""
+
+ROLLING_12_MONTH_ALLOWED = f"""
+WITH m AS (SELECT payer_type, month, sum(allowed_sum::DECIMAL(20,2)) AS a
+           FROM ({MART_MONTHLY_TRENDS}) WHERE month IS NOT NULL GROUP BY ALL)
+SELECT x.payer_type, x.month, x.a::DOUBLE AS month_allowed,
+       (SELECT sum(y.a) FROM m y WHERE y.payer_type IS NOT DISTINCT FROM x.payer_type
+          AND y.month > x.month - INTERVAL 12 MONTH AND y.month <= x.month)::DOUBLE
+         AS rolling_allowed
+FROM m x"""
+
+PROVIDER_RANK_IN_SPECIALTY = f"""
+WITH a AS (SELECT specialty, provider_id, count(DISTINCT claim_id) AS claims,
+                  {_money('allowed_amount')} AS allowed_sum
+           FROM ({CURRENT_PROVIDER_JOIN}) GROUP BY ALL)
+SELECT specialty, provider_id, rank::INTEGER AS rank, claims, allowed_sum FROM (
+  SELECT *, row_number() OVER (PARTITION BY specialty ORDER BY allowed_sum DESC NULLS LAST,
+                               provider_id) AS rank FROM a) WHERE rank <= 5"""
+
+DUPLICATE_BILLING_SUSPECTS = f"""
+SELECT member_id, provider_id, claim_start_date, cpt, charge_amount,
+       count(DISTINCT claim_id) AS claims, list_sort(list_distinct(list(claim_id))) AS claim_ids
+FROM ({CLAIM_LINE_FACT_BUILD})
+WHERE member_id IS NOT NULL AND provider_id IS NOT NULL AND claim_start_date IS NOT NULL
+  AND cpt IS NOT NULL AND charge_amount IS NOT NULL
+GROUP BY ALL HAVING count(DISTINCT claim_id) >= 2"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name -> DuckDB statement."""
     return {
@@ -348,4 +548,30 @@ def oracle_queries() -> dict[str, str]:
         "dim_provider_current": DIM_PROVIDER_CURRENT,
         "mart_provider_specialty_mix": MART_PROVIDER_SPECIALTY_MIX,
         "mart_provider_group_asof": MART_PROVIDER_GROUP_ASOF,
+        "member_history_snapshot": MEMBER_HISTORY_SNAPSHOT,
+        "dim_member_current": DIM_MEMBER_CURRENT,
+        "current_provider_join": CURRENT_PROVIDER_JOIN,
+        "provider_asof_join": PROVIDER_ASOF_JOIN,
+        "member_plan_asof_join": MEMBER_PLAN_ASOF_JOIN,
+        "default_payers": DEFAULT_PAYERS,
+        "report_kpis": REPORT_KPIS,
+        "report_monthly": REPORT_MONTHLY,
+        "report_utilization": REPORT_UTILIZATION,
+        "report_specialty_mix": REPORT_SPECIALTY_MIX,
+        "report_drg": REPORT_DRG,
+        "executive_summary": EXECUTIVE_SUMMARY,
+        "payer_amounts_long": PAYER_AMOUNTS_LONG,
+        "reimbursement_ranking": REIMBURSEMENT_RANKING,
+        "cost_vs_utilization": COST_VS_UTILIZATION,
+        "monthly_totals": MONTHLY_TOTALS,
+        "payer_trend": PAYER_TREND,
+        "top_drgs": TOP_DRGS,
+        "specialty_hierarchy": SPECIALTY_HIERARCHY,
+        "lookback_filter": LOOKBACK_FILTER,
+        "fact_upsert": FACT_UPSERT,
+        "fact_schema_sync": FACT_SCHEMA_SYNC,
+        "readmission_30_day": READMISSION_30_DAY,
+        "rolling_12_month_allowed": ROLLING_12_MONTH_ALLOWED,
+        "provider_rank_in_specialty": PROVIDER_RANK_IN_SPECIALTY,
+        "duplicate_billing_suspects": DUPLICATE_BILLING_SUSPECTS,
     }

@@ -40,16 +40,49 @@ JOBS = {
     "dim_provider_current": core.dim_provider_current,
     "mart_provider_specialty_mix": core.mart_provider_specialty_mix,
     "mart_provider_group_asof": core.mart_provider_group_asof,
+    "member_history_snapshot": core.member_history_snapshot,
+    "dim_member_current": core.dim_member_current,
+    "current_provider_join": core.current_provider_join,
+    "provider_asof_join": core.provider_asof_join,
+    "member_plan_asof_join": analysis.member_plan_asof_join,
+    "default_payers": dashboard.default_payers,
+    "report_kpis": dashboard.report_kpis,
+    "report_monthly": dashboard.report_monthly,
+    "report_utilization": dashboard.report_utilization,
+    "report_specialty_mix": dashboard.report_specialty_mix,
+    "report_drg": dashboard.report_drg,
+    "executive_summary": dashboard.executive_summary,
+    "payer_amounts_long": dashboard.payer_amounts_long,
+    "reimbursement_ranking": dashboard.reimbursement_ranking,
+    "cost_vs_utilization": dashboard.cost_vs_utilization,
+    "monthly_totals": dashboard.monthly_totals,
+    "payer_trend": dashboard.payer_trend,
+    "top_drgs": dashboard.top_drgs,
+    "specialty_hierarchy": dashboard.specialty_hierarchy,
+    "lookback_filter": incremental.lookback_filter,
+    "fact_upsert": incremental.fact_upsert,
+    "fact_schema_sync": incremental.fact_schema_sync,
+    "readmission_30_day": analysis.readmission_30_day,
+    "rolling_12_month_allowed": analysis.rolling_12_month_allowed,
+    "provider_rank_in_specialty": analysis.provider_rank_in_specialty,
+    "duplicate_billing_suspects": analysis.duplicate_billing_suspects,
 }
 
 # Jobs checked on the tables with nulls, repeats and conflicting keys too.
 ODD = ["claim_line_fact_build", "ip_claim_fact_build", "dim_member", "mart_financial_kpis",
-       "mart_provider_group_asof", "claim_version_history", "member_annual_cost"]
+       "mart_provider_group_asof", "claim_version_history", "member_annual_cost",
+       "member_history_snapshot", "readmission_30_day", "specialty_hierarchy"]
 
 
 def test_every_statement_has_a_job():
     assert set(oracle_queries()) == set(JOBS)
-    assert incremental  # replays are checked against a reference run in test_incremental
+
+
+def test_upsert_rejects_a_batch_with_conflicting_rows(spark, odd_dir):
+    # The newest load of the odd tables holds two different rows for one line key.
+    from claimspark.operators.incremental import BatchConflict
+    with pytest.raises(BatchConflict):
+        incremental.fact_upsert(spark, odd_dir).collect()
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
