@@ -310,11 +310,8 @@ def heavy_hitter_cpt_codes(fact: DataFrame, share: float = 0.01) -> DataFrame:
     """
     per = (fact.where(F.col("cpt").isNotNull()).groupBy("cpt")
            .agg(F.count(F.lit(1)).alias("lines_estimate")))
-    # The per-code table is bounded by the number of procedure codes.
-    total = F.sum("lines_estimate").over(Window.partitionBy())
-    return (per.withColumn("_n", total)
-            .where(F.col("lines_estimate") >= F.lit(share) * F.col("_n"))
-            .select("cpt", "lines_estimate"))
+    n = per.agg(F.sum("lines_estimate").alias("n")).first()["n"] or 0
+    return per.where(F.col("lines_estimate") >= F.lit(share * n)).select("cpt", "lines_estimate")
 
 
 def stratified_sample(pairs: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:

@@ -58,7 +58,8 @@ def snapshot_inputs(feed: DataFrame, key: str, columns: list[str],
     key still has two different rows fails as a whole: it is returned in the
     second frame and its rows are left out of the first.
     """
-    base = feed.select(*columns, "load_id", "loaded_at").dropDuplicates()
+    # One hash partitioning on the key serves the distinct and every window.
+    base = feed.select(*columns, "load_id", "loaded_at").repartition(key).dropDuplicates()
     if latest_within_load:
         w = Window.partitionBy(key, "load_id")
         base = (base.withColumn("_top", F.max(latest_within_load).over(w))

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Provider dimensions are bounded by the directory size, not by claim volume.
-# Up to this many rows a side is broadcast; beyond it the join stays a
-# sort-merge join whose hot keys adaptive execution splits.
-BROADCAST_MAX_ROWS = 2_000_000
+# Up to this many rows (a few columns each, well under 100 MB) a side is
+# broadcast; beyond it the join stays a sort-merge join whose hot keys
+# adaptive execution splits.
+BROADCAST_MAX_ROWS = 1_000_000
 
 OPEN_END = "9999-12-31 00:00:00"
 
