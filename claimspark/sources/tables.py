@@ -38,6 +38,31 @@ def write_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def materialize(df: DataFrame, name: str, kind: str = "view", root: str | None = None,
+                date_col: str | None = None) -> DataFrame:
+    """Publish ``df`` under ``name``.
+
+    ``view`` registers a temporary view over the lazy plan (staging);
+    ``table`` writes ``<root>/<name>`` whole (partitioned by service month when
+    ``date_col`` is given), registers a view over the written files and
+    returns them read back (dimensions, facts, marts).
+    """
+    spark = df.sparkSession
+    if kind == "view":
+        df.createOrReplaceTempView(name)
+        return df
+    if kind != "table" or not root:
+        raise ValueError("kind must be 'view', or 'table' with a root folder")
+    path = f"{root.rstrip('/')}/{name}"
+    if date_col:
+        out = write_fact(spark, df, path, date_col)
+    else:
+        write_table(df, path)
+        out = spark.read.parquet(path).select(*df.columns)
+    out.createOrReplaceTempView(name)
+    return out
+
+
 def seed_load(spark: SparkSession, source_path: str, table_path: str) -> DataFrame:
     """Load the latest provider directory extract into a table, replacing it.
 
