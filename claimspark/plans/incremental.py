@@ -12,7 +12,6 @@ finds nothing pending and leaves the fact as it is.
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

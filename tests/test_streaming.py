@@ -31,3 +31,16 @@ def test_line_fact_stream_restarts_without_repeats(spark, small_dir, tmp_path):
     build = ClaimsModel(spark, small_dir).fct_claim_line
     # Lines that always arrive with their claim's header agree with the full build.
     assert first.count() > 0.95 * build.count()
+
+
+def test_late_monitor_agrees_with_batch_profile(spark, small_dir):
+    from claimspark.operators.analytics import late_arrival_profile
+    got = {r["load_id"]: (r["claims"], r["late_claims"])
+           for r in S.streaming_late_line_monitor(spark, small_dir).collect()}
+    prof = late_arrival_profile(ClaimsModel(spark, small_dir).stg_claims_header)
+    exp = (prof.where(F.col("lag_band") != "unknown").groupBy("load_id")
+           .agg(F.sum("claims").alias("claims"),
+                F.sum(F.when(F.col("lag_band").isin("91-365", "366+"), F.col("claims"))
+                      .otherwise(0)).alias("late")).collect())
+    assert {r["load_id"]: (r["claims"], r["late"]) for r in exp} == {
+        k: v for k, v in got.items() if v[0] > 0}
