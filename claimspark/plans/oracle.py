@@ -512,6 +512,142 @@ WHERE member_id IS NOT NULL AND provider_id IS NOT NULL AND claim_start_date IS
 GROUP BY ALL HAVING count(DISTINCT claim_id) >= 2"""
 
 
+MEMBER_CARE_EPISODES = f"""
+WITH f AS (SELECT * FROM ({CLAIM_LINE_FACT_BUILD})
+           WHERE member_id IS NOT NULL AND claim_start_date IS NOT NULL),
+d AS (SELECT DISTINCT member_id, claim_start_date FROM f),
+g AS (SELECT *, CASE WHEN date_diff('day', lag(claim_start_date) OVER w, claim_start_date) > 30
+                     THEN 1 ELSE 0 END AS brk
+      FROM d WINDOW w AS (PARTITION BY member_id ORDER BY claim_start_date)),
+e AS (SELECT member_id, claim_start_date,
+             sum(brk) OVER (PARTITION BY member_id ORDER BY claim_start_date) AS ep FROM g)
+SELECT f.member_id, min(f.claim_start_date) AS episode_start,
+       max(f.claim_start_date) AS episode_end, count(DISTINCT f.claim_id) AS claims,
+       {_money('f.allowed_amount')} AS allowed_sum
+FROM f JOIN e USING (member_id, claim_start_date) GROUP BY f.member_id, e.ep"""
+
+PROVIDER_GROUP_DRIFT = f"""
+WITH a AS ({PROVIDER_ASOF_JOIN}), c AS ({DIM_PROVIDER_CURRENT})
+SELECT a.provider_group AS asof_group, c.provider_group AS current_group, count(*) AS claim_lines,
+       {_money('a.allowed_amount')} AS allowed_sum
+FROM a JOIN c ON a.provider_id = c.provider_id
+WHERE a.provider_group IS DISTINCT FROM c.provider_group GROUP BY ALL"""
+
+PROVIDER_COST_OUTLIERS = f"""
+WITH l AS (SELECT * FROM ({CURRENT_PROVIDER_JOIN})
+           WHERE allowed_amount IS NOT NULL AND NOT isnan(allowed_amount)),
+p AS (SELECT provider_id, specialty, count(*) AS lines,
+             {_money('allowed_amount')} / count(*) AS mean_allowed
+      FROM l GROUP BY ALL HAVING count(*) >= 20),
+s AS (SELECT specialty, avg(mean_allowed) AS spec_mean, stddev_samp(mean_allowed) AS spec_sd
+      FROM p GROUP BY specialty),
+z AS (SELECT p.*, s.spec_mean, s.spec_sd,
+             CASE WHEN s.spec_sd IS NULL OR s.spec_sd = 0 THEN NULL
+                  ELSE (p.mean_allowed - s.spec_mean) / s.spec_sd END AS z
+      FROM p JOIN s ON p.specialty IS NOT DISTINCT FROM s.specialty)
+SELECT * FROM z WHERE z > 3"""
+
+_CAST_CHECKS = [
+    ("raw_claims_header", "claim_start_date", _date), ("raw_claims_header", "claim_end_date", _date),
+    ("raw_claims_line", "line_num", _int), ("raw_claims_line", "units", _int),
+    ("raw_claims_line", "charge_amount", _dbl), ("raw_claims_line", "allowed_amount", _dbl),
+    ("raw_claims_line", "paid_amount", _dbl),
+    ("raw_ip_claims", "admit_date", _date), ("raw_ip_claims", "discharge_date", _date),
+    ("raw_ip_claims", "length_of_stay", _int), ("raw_ip_claims", "charge_amount", _dbl),
+    ("raw_ip_claims", "allowed_amount", _dbl), ("raw_ip_claims", "paid_amount", _dbl),
+    ("raw_members", "dob", _date),
+    ("raw_providers", "is_physician", _bool), ("raw_providers", "is_active", _bool),
+]
+
+STAGING_CAST_FAILURES = "\nUNION ALL\n".join(f"""
+SELECT '{t}' AS table_name, '{c}' AS column_name, load_id,
+       count(CASE WHEN {c} IS NOT NULL AND ({fn(c)}) IS NULL THEN 1 END) AS failures,
+       count({c}) AS raw_values,
+       list_sort(list_distinct(list({c}) FILTER (WHERE {c} IS NOT NULL AND ({fn(c)}) IS NULL)))[1:3]
+         AS examples
+FROM {t} GROUP BY load_id
+HAVING count(CASE WHEN {c} IS NOT NULL AND ({fn(c)}) IS NULL THEN 1 END) > 0"""
+                                        for t, c, fn in _CAST_CHECKS)
+
+STREAMING_LOAD_TOTALS = f"""
+WITH l AS ({STAGE_CLAIMS_LINE})
+SELECT load_id, min(loaded_at) AS window_start, count(*) AS lines,
+       count(DISTINCT claim_id) AS distinct_claims, {_money('charge_amount')} AS charge_sum,
+       {_money('allowed_amount')} AS allowed_sum, {_money('paid_amount')} AS paid_sum
+FROM l GROUP BY load_id"""
+
+STREAMING_LATE_LINE_MONITOR = f"""
+WITH h AS (SELECT DISTINCT * FROM ({STAGE_CLAIMS_HEADER})),
+d AS (SELECT load_id, date_diff('day', claim_start_date, loaded_at::DATE) AS delay FROM h)
+SELECT load_id, count(delay) AS claims, count(CASE WHEN delay > 90 THEN 1 END) AS late_claims,
+       max(delay)::INTEGER AS max_delay_days
+FROM d GROUP BY load_id"""
+
+STREAMING_CLAIM_LINE_INGEST = f"""
+WITH h AS (SELECT DISTINCT * EXCLUDE (loaded_at) FROM ({STAGE_CLAIMS_HEADER})),
+l AS (SELECT DISTINCT * EXCLUDE (loaded_at) FROM ({STAGE_CLAIMS_LINE})),
+j AS (SELECT DISTINCT l.claim_id, l.line_num, h.member_id, h.provider_id, h.claim_start_date,
+             h.claim_end_date, h.place_of_service, h.payer_type, h.insurance_name, h.plan_name,
+             h.plan_id, l.cpt, l.modifier_1, l.modifier_2, l.icd10, l.units, l.charge_amount,
+             l.allowed_amount, l.paid_amount,
+             l.charge_amount - l.allowed_amount AS contractual_adjustment,
+             l.allowed_amount - l.paid_amount AS member_or_other_responsibility, l.load_id
+      FROM l JOIN h ON l.claim_id = h.claim_id AND l.load_id = h.load_id)
+SELECT DISTINCT {FACT_COLUMNS} FROM j
+QUALIFY claim_id IS NULL OR line_num IS NULL
+     OR load_id = max(load_id) OVER (PARTITION BY claim_id, line_num)"""
+
+BI_VIEWS = f"""
+SELECT 'pbi_financial_kpis' AS view_name, (SELECT count(*) FROM ({MART_FINANCIAL_KPIS})) AS n_rows
+UNION ALL SELECT 'pbi_monthly_trends', (SELECT count(*) FROM ({MART_MONTHLY_TRENDS}))
+UNION ALL SELECT 'pbi_utilization_by_payer', (SELECT count(*) FROM ({MART_UTILIZATION_BY_PAYER}))
+UNION ALL SELECT 'pbi_ip_drg_summary', (SELECT count(*) FROM ({MART_IP_DRG_SUMMARY}))
+UNION ALL SELECT 'pbi_provider_specialty_mix',
+                 (SELECT count(*) FROM ({MART_PROVIDER_SPECIALTY_MIX}))
+UNION ALL SELECT 'pbi_provider_group_asof', (SELECT count(*) FROM ({MART_PROVIDER_GROUP_ASOF}))"""
+
+
+def _nn(table_sql: str, table: str, col: str) -> str:
+    return (f"SELECT '{table}' AS table_name, '{col}' AS column_name, 'not_null' AS check_name, "
+            f"(SELECT count(*) FROM ({table_sql}) WHERE {col} IS NULL) AS failures")
+
+
+def _uq(table_sql: str, table: str, col: str) -> str:
+    return (f"SELECT '{table}', '{col}', 'unique', (SELECT count(*) FROM (SELECT {col} "
+            f"FROM ({table_sql}) WHERE {col} IS NOT NULL GROUP BY {col} HAVING count(*) > 1))")
+
+
+def _rel(child_sql: str, child: str, col: str, parent_sql: str) -> str:
+    return (f"SELECT '{child}', '{col}', 'relationships', (SELECT count(*) FROM ({child_sql}) c "
+            f"WHERE c.{col} IS NOT NULL AND c.{col} NOT IN "
+            f"(SELECT {col} FROM ({parent_sql}) WHERE {col} IS NOT NULL))")
+
+
+DATA_QUALITY_REPORT = "SELECT *, failures = 0 AS passed FROM (\n" + "\nUNION ALL\n".join([
+    _nn(DIM_MEMBER, "dim_member", "member_id"), _uq(DIM_MEMBER, "dim_member", "member_id"),
+    _nn(DIM_MEMBER_CURRENT, "dim_member_current", "member_id"),
+    _uq(DIM_MEMBER_CURRENT, "dim_member_current", "member_id"),
+    _nn(DIM_PROVIDER, "dim_provider", "provider_id"),
+    _uq(DIM_PROVIDER, "dim_provider", "provider_id"),
+    _nn(DIM_PROVIDER_CURRENT, "dim_provider_current", "provider_id"),
+    _uq(DIM_PROVIDER_CURRENT, "dim_provider_current", "provider_id"),
+    _nn(IP_CLAIM_FACT_BUILD, "fct_ip_claim", "ip_claim_id"),
+    _uq(IP_CLAIM_FACT_BUILD, "fct_ip_claim", "ip_claim_id"),
+    _nn(CLAIM_LINE_FACT_BUILD, "fct_claim_line", "claim_id"),
+    _nn(CLAIM_LINE_FACT_BUILD, "fct_claim_line", "line_num"),
+    _nn(CLAIM_LINE_FACT_BUILD, "fct_claim_line", "member_id"),
+    _nn(CLAIM_LINE_FACT_BUILD, "fct_claim_line", "provider_id"),
+    _rel(CLAIM_LINE_FACT_BUILD, "fct_claim_line", "member_id", DIM_MEMBER),
+    _rel(IP_CLAIM_FACT_BUILD, "fct_ip_claim", "member_id", DIM_MEMBER),
+    _rel(CLAIM_LINE_FACT_BUILD, "fct_claim_line", "provider_id", DIM_PROVIDER),
+    _rel(IP_CLAIM_FACT_BUILD, "fct_ip_claim", "provider_id", DIM_PROVIDER),
+    f"SELECT 'fct_claim_line', 'payer_type', 'accepted_values', "
+    f"(SELECT coalesce(sum(n_records), 0) FROM ({CHECK_ACCEPTED_VALUES}))",
+    _nn(MART_FINANCIAL_KPIS, "mart_financial_kpis", "payer_type"),
+    _nn(MART_MONTHLY_TRENDS, "mart_monthly_trends", "month"),
+]) + "\n)"
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name -> DuckDB statement."""
     return {
@@ -574,4 +710,13 @@ def oracle_queries() -> dict[str, str]:
         "rolling_12_month_allowed": ROLLING_12_MONTH_ALLOWED,
         "provider_rank_in_specialty": PROVIDER_RANK_IN_SPECIALTY,
         "duplicate_billing_suspects": DUPLICATE_BILLING_SUSPECTS,
+        "member_care_episodes": MEMBER_CARE_EPISODES,
+        "provider_group_drift": PROVIDER_GROUP_DRIFT,
+        "provider_cost_outliers": PROVIDER_COST_OUTLIERS,
+        "staging_cast_failures": STAGING_CAST_FAILURES,
+        "streaming_load_totals": STREAMING_LOAD_TOTALS,
+        "streaming_late_line_monitor": STREAMING_LATE_LINE_MONITOR,
+        "streaming_claim_line_ingest": STREAMING_CLAIM_LINE_INGEST,
+        "bi_views": BI_VIEWS,
+        "data_quality_report": DATA_QUALITY_REPORT,
     }

@@ -4,6 +4,7 @@ import pytest
 
 from claimspark.plans import analysis, core, dashboard, incremental, warehouse
 from claimspark.plans.oracle import oracle_queries
+from claimspark.streaming import jobs as streaming
 from compare import diff, duck
 
 JOBS = {
@@ -66,12 +67,22 @@ JOBS = {
     "rolling_12_month_allowed": analysis.rolling_12_month_allowed,
     "provider_rank_in_specialty": analysis.provider_rank_in_specialty,
     "duplicate_billing_suspects": analysis.duplicate_billing_suspects,
+    "member_care_episodes": analysis.member_care_episodes,
+    "provider_group_drift": analysis.provider_group_drift,
+    "provider_cost_outliers": analysis.provider_cost_outliers,
+    "staging_cast_failures": analysis.staging_cast_failures,
+    "streaming_load_totals": streaming.streaming_load_totals,
+    "streaming_late_line_monitor": streaming.streaming_late_line_monitor,
+    "streaming_claim_line_ingest": streaming.streaming_claim_line_ingest,
+    "bi_views": warehouse.bi_views,
+    "data_quality_report": warehouse.data_quality_report,
 }
 
 # Jobs checked on the tables with nulls, repeats and conflicting keys too.
 ODD = ["claim_line_fact_build", "ip_claim_fact_build", "dim_member", "mart_financial_kpis",
        "mart_provider_group_asof", "claim_version_history", "member_annual_cost",
-       "member_history_snapshot", "readmission_30_day", "specialty_hierarchy"]
+       "member_history_snapshot", "readmission_30_day", "specialty_hierarchy",
+       "data_quality_report", "staging_cast_failures", "streaming_claim_line_ingest"]
 
 
 def test_every_statement_has_a_job():
