@@ -648,6 +648,27 @@ DATA_QUALITY_REPORT = "SELECT *, failures = 0 AS passed FROM (\n" + "\nUNION ALL
 ]) + "\n)"
 
 
+def _cur(c: str) -> str:
+    return f"'$' || format('{{:,.2f}}', {c})"
+
+
+FORMAT_REPORT = f"""
+SELECT payer_type, format('{{:,}}', members) AS members, format('{{:,}}', claims) AS claims,
+       {_cur('charge_sum')} AS charge_sum, {_cur('allowed_sum')} AS allowed_sum,
+       {_cur('paid_sum')} AS paid_sum,
+       format('{{:.1f}}', allowed_to_charge_ratio * 100) || '%' AS allowed_to_charge_ratio,
+       format('{{:.1f}}', paid_to_allowed_ratio * 100) || '%' AS paid_to_allowed_ratio,
+       {_cur('allowed_per_member')} AS allowed_per_member,
+       {_cur('paid_per_member')} AS paid_per_member
+FROM ({REPORT_KPIS})"""
+
+CSV_EXPORT = f"""
+SELECT payer_type, drg_code, drg_description, ip_stays::VARCHAR AS ip_stays,
+       avg_los::VARCHAR AS avg_los, allowed_sum::VARCHAR AS allowed_sum,
+       paid_sum::VARCHAR AS paid_sum
+FROM ({REPORT_DRG})"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name -> DuckDB statement."""
     return {
@@ -719,4 +740,6 @@ def oracle_queries() -> dict[str, str]:
         "streaming_claim_line_ingest": STREAMING_CLAIM_LINE_INGEST,
         "bi_views": BI_VIEWS,
         "data_quality_report": DATA_QUALITY_REPORT,
+        "format_report": FORMAT_REPORT,
+        "csv_export": CSV_EXPORT,
     }
