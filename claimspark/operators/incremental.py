@@ -130,10 +130,12 @@ def _bounds_from_latest(runs: list, latest_before: dict, days: int) -> dict:
 def replay(spark: SparkSession, batches: DataFrame, keys: list[str], date_col: str,
            columns: list[str], days: int = LOOKBACK_DAYS,
            initial: DataFrame | None = None, max_passes: int | None = None,
-           work_dir: str | None = None) -> ReplayResult:
+           work_dir: str | None = None, floor=None) -> ReplayResult:
     """Apply every load of ``batches`` (fact columns plus ``load_id``) in order.
 
-    ``initial`` is the target before the first load (None for an empty one).
+    ``initial`` is the target before the first load (None for an empty one),
+    or only its rows whose keys the loads may replace; ``floor`` is then the
+    latest date among the other target rows, which stay live throughout.
     Loads with conflicting rows are rejected and leave the target unchanged.
     With ``work_dir`` the batches are written there once, since the replay
     reads them several times.
@@ -147,7 +149,7 @@ def replay(spark: SparkSession, batches: DataFrame, keys: list[str], date_col: s
     per_run = good.groupBy("load_id").agg(F.max(date_col).alias("mx")).collect()
     runs = sorted(r["load_id"] for r in per_run)
     run_max = {r["load_id"]: r["mx"] for r in per_run}
-    m0 = latest_date(initial, date_col) if initial is not None else None
+    m0 = _max_or_none(floor, latest_date(initial, date_col) if initial is not None else None)
 
     # First guess: the latest date only grows.
     latest_before, m = {}, m0
@@ -178,7 +180,7 @@ def replay(spark: SparkSession, batches: DataFrame, keys: list[str], date_col: s
         new_before, prev = {}, m0
         for r in runs:
             new_before[r] = prev
-            prev = latest.get(r)
+            prev = _max_or_none(floor, latest.get(r))
         new_bounds = _bounds_from_latest(runs, new_before, days)
         if new_bounds == bounds or (max_passes and passes >= max_passes):
             break
@@ -188,6 +190,12 @@ def replay(spark: SparkSession, batches: DataFrame, keys: list[str], date_col: s
                         batches=good)
 
 
+def _max_or_none(a, b):
+    if a is None:
+        return b
+    return a if b is None else max(a, b)
+
+
 def _latest_after_each_run(spark: SparkSession, rows: DataFrame, runs: list,
                            date_col: str) -> dict:
     """Latest date of the target after each run, from kept rows and their lifetimes."""

@@ -13,6 +13,7 @@ finds nothing pending and leaves the fact as it is.
 from __future__ import annotations
 
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,11 +21,14 @@ from claimspark.operators import incremental as inc
 from claimspark.operators.facts import (FACT_IP_COLUMNS, FACT_LINE_COLUMNS, IP_KEYS, LINE_KEYS,
                                         claim_line_fact, join_lines_to_headers)
 from claimspark.operators.staging import HEADER_COLUMNS, IP_COLUMNS, LINE_COLUMNS
+from claimspark.operators.versions import all_not_null
 from claimspark.plans.model import ClaimsModel
 from claimspark.session import job_dir
 from claimspark.sources.tables import PARTITION_COLUMN, with_month_partition
 
-STATE_SCHEMA = "step bigint, last_load_id bigint, version string, rejected array<bigint>"
+STATE_SCHEMA = ("step bigint, last_load_id bigint, rejected array<bigint>, "
+                "months array<struct<month:string,path:string>>")
+NULL_MONTH = "__HIVE_DEFAULT_PARTITION__"
 
 
 def line_batches(lines_staged: DataFrame, headers_staged: DataFrame) -> DataFrame:
@@ -40,7 +44,16 @@ def stay_batches(stays_staged: DataFrame) -> DataFrame:
 
 
 class IncrementalFact:
-    """A fact maintained load by load under ``root``."""
+    """A fact maintained load by load under ``root``.
+
+    The fact is stored by service month.  Each committed step records which
+    version folder holds each month; a step rewrites only the months whose
+    rows change (months of replaced rows and months receiving rows) into its
+    own folder and keeps pointing at older folders for the rest, so a weekly
+    load costs a scan of key and date columns plus the rewrite of the months
+    it touches.  Nothing is deleted: a month left without rows simply drops
+    out of the manifest.
+    """
 
     def __init__(self, spark: SparkSession, root: str, keys: list[str], date_col: str,
                  columns: list[str], days: int = inc.LOOKBACK_DAYS, on_conflict: str = "skip"):
@@ -52,6 +65,7 @@ class IncrementalFact:
         self.days = days
         self.on_conflict = on_conflict
         self.last_result: inc.ReplayResult | None = None
+        self._rewritten: list = []
 
     @property
     def state_path(self) -> str:
@@ -64,19 +78,53 @@ class IncrementalFact:
                     .orderBy(F.col("step").desc()).limit(1).collect())
         except Exception:
             return None
-        return rows[0].asDict() if rows else None
+        return rows[0].asDict(recursive=True) if rows else None
+
+    @staticmethod
+    def _manifest(st: dict | None) -> dict:
+        if not st:
+            return {}
+        return {(None if m["month"] == NULL_MONTH else m["month"]): m["path"]
+                for m in st["months"]}
+
+    def _read_months(self, manifest: dict, months=None) -> DataFrame | None:
+        """Rows of the given months (all when None), with the month column."""
+        wanted = manifest if months is None else {m: manifest[m] for m in months
+                                                   if m in manifest}
+        if not wanted:
+            return None
+        parts = []
+        for month, path in wanted.items():
+            folder = f"{path}/{PARTITION_COLUMN}={NULL_MONTH if month is None else month}"
+            parts.append(self.spark.read.parquet(folder).withColumn(
+                PARTITION_COLUMN, F.lit(month).cast("string")))
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p, allowMissingColumns=True)
+        return out
 
     def current(self) -> DataFrame | None:
-        st = self.state()
-        if st is None or st["version"] is None:
-            return None
-        return self.spark.read.parquet(st["version"]).drop(PARTITION_COLUMN)
+        df = self._read_months(self._manifest(self.state()))
+        return None if df is None else df.drop(PARTITION_COLUMN)
+
+    def _months_of(self, df: DataFrame) -> list:
+        """Distinct months of ``df`` as text (partition discovery reads them as dates)."""
+        col = F.col(PARTITION_COLUMN).cast("string")
+        return [r[0] for r in df.select(col).distinct().collect()]
+
+    def _written_months(self, version: str) -> set:
+        """Months a step wrote; none when its output had no rows (no data files)."""
+        try:
+            return set(self._months_of(self.spark.read.parquet(version)))
+        except AnalysisException:
+            return set()
 
     def load(self, batches: DataFrame, loads_per_step: int | None = None) -> DataFrame:
         """Apply every load of ``batches`` newer than the last applied one."""
         st = self.state()
         last = st["last_load_id"] if st else None
         step = st["step"] if st else 0
+        manifest = self._manifest(st)
         pending = batches if last is None else batches.where(F.col("load_id") > F.lit(last))
         # The pending loads are read several times: write them once.
         work = f"{self.root}/_work/pending{step + 1:06d}"
@@ -84,29 +132,69 @@ class IncrementalFact:
         pending = self.spark.read.parquet(work).select(*batches.columns)
         loads = sorted(r["load_id"] for r in pending.select("load_id").distinct().collect())
         chunk = loads_per_step or max(len(loads), 1)
+        schema = batches.select(*self.columns).schema
         for i in range(0, len(loads), chunk):
             part = loads[i:i + chunk]
             step_batches = pending.where(F.col("load_id").between(part[0], part[-1]))
-            target = self.current()
-            if target is not None:
-                target = inc.sync_columns(target, step_batches.select(*self.columns).schema)
-            result = inc.replay(self.spark, step_batches, self.keys, self.date_col,
-                                self.columns, self.days, initial=target)
-            if result.rejected and self.on_conflict == "raise":
-                raise inc.BatchConflict(f"loads with conflicting rows: {result.rejected}")
-            self.last_result = result
             step += 1
             version = f"{self.root}/v{step:06d}"
-            (with_month_partition(result.final, self.date_col)
-                .repartition(PARTITION_COLUMN)
-                .write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(version))
-            state = self.spark.createDataFrame(
-                [(step, part[-1], version, result.rejected)], STATE_SCHEMA)
-            state.coalesce(1).write.mode("append").parquet(self.state_path)
+            out, rejected = self._step(step_batches, manifest, schema)
+            if rejected and self.on_conflict == "raise":
+                raise inc.BatchConflict(f"loads with conflicting rows: {rejected}")
+            out.write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(version)
+            written = self._written_months(version)
+            for month in self._rewritten:
+                if month in written:
+                    manifest[month] = version
+                else:
+                    manifest.pop(month, None)
+            months = [(NULL_MONTH if m is None else m, p) for m, p in sorted(
+                manifest.items(), key=lambda kv: (kv[0] is None, kv[0] or ""))]
+            self.spark.createDataFrame([(step, part[-1], rejected, months)], STATE_SCHEMA) \
+                .coalesce(1).write.mode("append").parquet(self.state_path)
         out = self.current()
         if out is None:
-            return self.spark.createDataFrame([], batches.select(*self.columns).schema)
-        return out.select(*self.columns)
+            return self.spark.createDataFrame([], schema)
+        return inc.sync_columns(out, schema)
+
+    def _step(self, step_batches: DataFrame, manifest: dict, schema) -> tuple[DataFrame, list]:
+        """Rows to write for one step and the loads it rejected.
+
+        Sets ``self._rewritten`` to the months the step replaces.
+        """
+        keys, date_col = self.keys, self.date_col
+        target = self._read_months(manifest)
+        if target is None:
+            result = inc.replay(self.spark, step_batches, keys, date_col, self.columns,
+                                self.days)
+            self.last_result = result
+            out = with_month_partition(result.final, date_col)
+            self._rewritten = self._months_of(out)
+            return out.repartition(PARTITION_COLUMN), result.rejected
+        batch_keys = (step_batches.where(all_not_null(keys)).select(*keys).distinct()
+                      .withColumn("_hit", F.lit(True)))
+        # Key and date columns of the whole fact: which months the loads touch,
+        # and the latest date among rows they cannot replace.
+        kd = target.select(*keys, date_col, PARTITION_COLUMN).join(batch_keys, keys, "left")
+        touched_months = self._months_of(kd.where(F.col("_hit")))
+        floor = kd.where(F.col("_hit").isNull()).agg(F.max(date_col).alias("m")).first()["m"]
+        touched_part = self._read_months(manifest, touched_months)
+        touched = None
+        if touched_part is not None:
+            touched = inc.sync_columns(
+                touched_part.join(batch_keys.drop("_hit"), keys, "left_semi"), schema)
+        result = inc.replay(self.spark, step_batches, keys, date_col, self.columns, self.days,
+                            initial=touched, floor=floor)
+        self.last_result = result
+        final = with_month_partition(result.final, date_col)
+        rewrite = set(touched_months) | set(self._months_of(final))
+        self._rewritten = list(rewrite)
+        kept = self._read_months(manifest, [m for m in rewrite if m in manifest])
+        if kept is not None:
+            kept = kept.join(batch_keys.drop("_hit"), keys, "left_anti")
+            kept = inc.sync_columns(kept.drop(PARTITION_COLUMN), schema)
+            final = final.unionByName(with_month_partition(kept, date_col))
+        return final.repartition(PARTITION_COLUMN), result.rejected
 
 
 def _line_loader(spark, root=None) -> IncrementalFact:

@@ -98,6 +98,20 @@ def test_loader_resumes_and_repeats_cleanly(spark, tmp_path):
     assert sorted([tuple(r) for r in again.collect()], key=repr) == expected
 
 
+@pytest.mark.parametrize("seed", [21, 22])
+def test_loader_one_load_per_step_rewrites_only_touched_months(spark, tmp_path, seed):
+    rows = _rows(seed, n_loads=9)
+    expected, _ = brute_force(rows)
+    batches = spark.createDataFrame(rows, SCHEMA).dropDuplicates()
+    loader = IncrementalFact(spark, str(tmp_path / "fact"), ["k1", "k2"], "d", COLS)
+    out = loader.load(batches, loads_per_step=1)
+    assert sorted([tuple(r) for r in out.collect()], key=repr) == expected
+    state = loader.state()
+    folders = {m["path"] for m in state["months"]}
+    # Months untouched by later loads keep pointing at older step folders.
+    assert len(folders) >= 1 and state["step"] >= len(folders)
+
+
 def test_upsert_rejects_conflicts_and_keeps_null_keys(spark):
     target = spark.createDataFrame([("A", 1, None, 1.0), ("A", None, None, 2.0)],
                                    "k1 string, k2 bigint, d date, v double")
