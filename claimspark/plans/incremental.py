@@ -93,11 +93,14 @@ class IncrementalFact:
                                                    if m in manifest}
         if not wanted:
             return None
-        parts = []
+        by_version: dict = {}
         for month, path in wanted.items():
             folder = f"{path}/{PARTITION_COLUMN}={NULL_MONTH if month is None else month}"
-            parts.append(self.spark.read.parquet(folder).withColumn(
-                PARTITION_COLUMN, F.lit(month).cast("string")))
+            by_version.setdefault(path, []).append(folder)
+        # One scan per version folder, listing only the months it holds.
+        parts = [self.spark.read.option("basePath", path).parquet(*folders)
+                 .withColumn(PARTITION_COLUMN, F.col(PARTITION_COLUMN).cast("string"))
+                 for path, folders in sorted(by_version.items())]
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p, allowMissingColumns=True)
@@ -138,11 +141,13 @@ class IncrementalFact:
             step_batches = pending.where(F.col("load_id").between(part[0], part[-1]))
             step += 1
             version = f"{self.root}/v{step:06d}"
-            out, rejected = self._step(step_batches, manifest, schema)
+            out, rejected = self._step(step_batches, manifest, schema, step)
             if rejected and self.on_conflict == "raise":
                 raise inc.BatchConflict(f"loads with conflicting rows: {rejected}")
             out.write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(version)
             written = self._written_months(version)
+            if self._rewritten is None:
+                self._rewritten = list(written)
             for month in self._rewritten:
                 if month in written:
                     manifest[month] = version
@@ -157,10 +162,12 @@ class IncrementalFact:
             return self.spark.createDataFrame([], schema)
         return inc.sync_columns(out, schema)
 
-    def _step(self, step_batches: DataFrame, manifest: dict, schema) -> tuple[DataFrame, list]:
+    def _step(self, step_batches: DataFrame, manifest: dict, schema,
+              step: int) -> tuple[DataFrame, list]:
         """Rows to write for one step and the loads it rejected.
 
-        Sets ``self._rewritten`` to the months the step replaces.
+        Sets ``self._rewritten`` to the months the step replaces (None on the
+        first step: every month it writes).
         """
         keys, date_col = self.keys, self.date_col
         target = self._read_months(manifest)
@@ -168,8 +175,8 @@ class IncrementalFact:
             result = inc.replay(self.spark, step_batches, keys, date_col, self.columns,
                                 self.days)
             self.last_result = result
+            self._rewritten = None
             out = with_month_partition(result.final, date_col)
-            self._rewritten = self._months_of(out)
             return out.repartition(PARTITION_COLUMN), result.rejected
         batch_keys = (step_batches.where(all_not_null(keys)).select(*keys).distinct()
                       .withColumn("_hit", F.lit(True)))
@@ -186,7 +193,11 @@ class IncrementalFact:
         result = inc.replay(self.spark, step_batches, keys, date_col, self.columns, self.days,
                             initial=touched, floor=floor)
         self.last_result = result
-        final = with_month_partition(result.final, date_col)
+        # The step's own rows (touched keys and kept load rows) are read twice:
+        # once to list their months, once to write them.  Write them once.
+        path = f"{self.root}/_work/final{step:06d}"
+        with_month_partition(result.final, date_col).write.mode("overwrite").parquet(path)
+        final = self.spark.read.parquet(path)
         rewrite = set(touched_months) | set(self._months_of(final))
         self._rewritten = list(rewrite)
         kept = self._read_months(manifest, [m for m in rewrite if m in manifest])
