@@ -43,29 +43,18 @@ def stay_batches(stays_staged: DataFrame) -> DataFrame:
     return stays_staged.select(*IP_COLUMNS, "load_id").dropDuplicates()
 
 
-class IncrementalFact:
-    """A fact maintained load by load under ``root``.
-
-    The fact is stored by service month.  Each committed step records which
-    version folder holds each month; a step rewrites only the months whose
-    rows change (months of replaced rows and months receiving rows) into its
-    own folder and keeps pointing at older folders for the rest, so a weekly
-    load costs a scan of key and date columns plus the rewrite of the months
-    it touches.  Nothing is deleted: a month left without rows simply drops
-    out of the manifest.
+class MonthlyTable:
+    """A table stored by service month under ``root`` with a month manifest.
+
+    Each committed step records which version folder holds each month.  A
+    step writes only the months whose rows change into its own folder and
+    keeps pointing at older folders for the rest.  Nothing is deleted: a month
+    left without rows simply drops out of the manifest.
     """
 
-    def __init__(self, spark: SparkSession, root: str, keys: list[str], date_col: str,
-                 columns: list[str], days: int = inc.LOOKBACK_DAYS, on_conflict: str = "skip"):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.keys = keys
-        self.date_col = date_col
-        self.columns = columns
-        self.days = days
-        self.on_conflict = on_conflict
-        self.last_result: inc.ReplayResult | None = None
-        self._rewritten: list = []
 
     @property
     def state_path(self) -> str:
@@ -122,6 +111,42 @@ class IncrementalFact:
         except AnalysisException:
             return set()
 
+    def commit(self, version: str, rewritten, manifest: dict, step: int, last_load,
+               rejected: list) -> None:
+        """Point the rewritten months at ``version`` and append the step's state row.
+
+        ``rewritten`` None means every month the step wrote.
+        """
+        written = self._written_months(version)
+        for month in (written if rewritten is None else rewritten):
+            if month in written:
+                manifest[month] = version
+            else:
+                manifest.pop(month, None)
+        months = [(NULL_MONTH if m is None else m, p) for m, p in sorted(
+            manifest.items(), key=lambda kv: (kv[0] is None, kv[0] or ""))]
+        self.spark.createDataFrame([(step, last_load, rejected, months)], STATE_SCHEMA) \
+            .coalesce(1).write.mode("append").parquet(self.state_path)
+
+
+class IncrementalFact(MonthlyTable):
+    """A fact maintained load by load under ``root``, stored by service month.
+
+    A weekly load costs a scan of key and date columns plus the rewrite of the
+    months it touches (months of replaced rows and months receiving rows).
+    """
+
+    def __init__(self, spark: SparkSession, root: str, keys: list[str], date_col: str,
+                 columns: list[str], days: int = inc.LOOKBACK_DAYS, on_conflict: str = "skip"):
+        super().__init__(spark, root)
+        self.keys = keys
+        self.date_col = date_col
+        self.columns = columns
+        self.days = days
+        self.on_conflict = on_conflict
+        self.last_result: inc.ReplayResult | None = None
+        self._rewritten: list | None = []
+
     def load(self, batches: DataFrame, loads_per_step: int | None = None) -> DataFrame:
         """Apply every load of ``batches`` newer than the last applied one."""
         st = self.state()
@@ -145,18 +170,7 @@ class IncrementalFact:
             if rejected and self.on_conflict == "raise":
                 raise inc.BatchConflict(f"loads with conflicting rows: {rejected}")
             out.write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(version)
-            written = self._written_months(version)
-            if self._rewritten is None:
-                self._rewritten = list(written)
-            for month in self._rewritten:
-                if month in written:
-                    manifest[month] = version
-                else:
-                    manifest.pop(month, None)
-            months = [(NULL_MONTH if m is None else m, p) for m, p in sorted(
-                manifest.items(), key=lambda kv: (kv[0] is None, kv[0] or ""))]
-            self.spark.createDataFrame([(step, part[-1], rejected, months)], STATE_SCHEMA) \
-                .coalesce(1).write.mode("append").parquet(self.state_path)
+            self.commit(version, self._rewritten, manifest, step, part[-1], rejected)
         out = self.current()
         if out is None:
             return self.spark.createDataFrame([], schema)

@@ -20,6 +20,8 @@ from claimspark.operators.facts import FACT_LINE_COLUMNS, LINE_KEYS
 from claimspark.operators.staging import (HEADER_COLUMNS, LINE_COLUMNS, stg_claims_header,
                                           stg_claims_line)
 from claimspark.operators.versions import all_not_null, latest_version
+from claimspark.plans.incremental import MonthlyTable
+from claimspark.sources.tables import PARTITION_COLUMN, with_month_partition
 from claimspark.operators.analytics import arrival_delay_days
 from claimspark.session import job_dir
 from claimspark.sources.raw import raw_schema
@@ -44,7 +46,7 @@ def run_available(df: DataFrame, handler, checkpoint: str) -> None:
     q.awaitTermination()
 
 
-class StreamingLineFact:
+class StreamingLineFact(MonthlyTable):
     """The claim-line fact maintained from header and line streams.
 
     Lines join the header of the same claim arriving in the same load (a
@@ -54,33 +56,22 @@ class StreamingLineFact:
     rows: per (claim_id, line_num) the rows of the greatest load win, exact
     repeats count once, rows with a NULL key part are kept once per distinct
     row.  There is no lookback, so late and corrected lines are never missed.
+    The fact is stored by service month; a micro-batch rewrites only the
+    months of its own rows and of stored rows with the same keys.
     """
 
-    def __init__(self, spark: SparkSession, root: str, watermark: str = "7 days"):
-        self.spark = spark
-        self.root = root.rstrip("/")
+    def __init__(self, spark: SparkSession, root: str, watermark: str = "7 days",
+                 files_per_batch: int | None = None):
+        super().__init__(spark, root)
         self.watermark = watermark
-
-    @property
-    def table_path(self) -> str:
-        return f"{self.root}/fact"
-
-    def _pointer(self) -> str | None:
-        try:
-            rows = (self.spark.read.parquet(f"{self.root}/_commits")
-                    .orderBy(F.col("batch_id").desc()).limit(1).collect())
-        except Exception:
-            return None
-        return rows[0]["version"] if rows else None
-
-    def current(self) -> DataFrame | None:
-        v = self._pointer()
-        return None if v is None else self.spark.read.parquet(v)
+        self.files_per_batch = files_per_batch
 
     def joined_stream(self, header_path: str, line_path: str) -> DataFrame:
-        heads = stg_claims_header(stream_source(self.spark, "raw_claims_header", header_path))
-        lines = stg_claims_line(stream_source(self.spark, "raw_claims_line", line_path))
-        h = (heads.select(*HEADER_COLUMNS, "load_id", F.col("loaded_at").cast("timestamp").alias("h_at"))
+        n = self.files_per_batch
+        heads = stg_claims_header(stream_source(self.spark, "raw_claims_header", header_path, n))
+        lines = stg_claims_line(stream_source(self.spark, "raw_claims_line", line_path, n))
+        h = (heads.select(*HEADER_COLUMNS, "load_id",
+                          F.col("loaded_at").cast("timestamp").alias("h_at"))
              .withWatermark("h_at", self.watermark))
         l = (lines.select(*LINE_COLUMNS, F.col("load_id").alias("l_load"),
                           F.col("loaded_at").cast("timestamp").alias("l_at"))
@@ -106,27 +97,34 @@ class StreamingLineFact:
             "load_id")
 
     def upsert_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Merge one micro-batch into the fact and commit a new version.
+        """Merge one micro-batch into the fact and commit the months it changes.
 
         Empty batches (such as the one that only advances the watermark)
-        change nothing and commit nothing.
+        change nothing and commit nothing.  A replayed batch id rewrites the
+        same months with the same rows.
         """
         if batch.isEmpty():
             return
-        spark = batch.sparkSession
-        rows = batch.select(*FACT_LINE_COLUMNS, "load_id")
-        current = self.current()
-        merged = rows if current is None else current.unionByName(rows)
-        merged = merged.repartition("claim_id")
-        nxt = latest_version(merged, LINE_KEYS)
-        keyed = nxt.where(all_not_null(LINE_KEYS))
-        # Rows without a full key count once per distinct row whatever their load.
-        loose = (nxt.where(~all_not_null(LINE_KEYS))
-                 .groupBy(*FACT_LINE_COLUMNS).agg(F.max("load_id").alias("load_id")))
-        version = f"{self.table_path}/v{batch_id:09d}"
-        keyed.unionByName(loose).write.mode("overwrite").parquet(version)
-        spark.createDataFrame([(batch_id, version)], "batch_id bigint, version string") \
-            .write.mode("append").parquet(f"{self.root}/_commits")
+        st = self.state()
+        manifest = self._manifest(st)
+        step = (st["step"] if st else 0) + 1
+        # The micro-batch is read several times: write it once.
+        work = f"{self.root}/_work/batch{batch_id:09d}"
+        with_month_partition(batch.select(*FACT_LINE_COLUMNS, "load_id"), "claim_start_date") \
+            .write.mode("overwrite").parquet(work)
+        rows = self.spark.read.parquet(work)
+        months = set(self._months_of(rows))
+        if manifest:
+            keys = rows.where(all_not_null(LINE_KEYS)).select(*LINE_KEYS).distinct()
+            stored_keys = self._read_months(manifest).select(*LINE_KEYS, PARTITION_COLUMN)
+            months |= set(self._months_of(stored_keys.join(keys, LINE_KEYS, "left_semi")))
+        stored = self._read_months(manifest, [m for m in months if m in manifest])
+        merged = rows if stored is None else stored.unionByName(rows)
+        out = latest_version(merged.repartition("claim_id"), LINE_KEYS)
+        version = f"{self.root}/fact/v{batch_id:09d}"
+        out.repartition(PARTITION_COLUMN).write.mode("overwrite") \
+            .partitionBy(PARTITION_COLUMN).parquet(version)
+        self.commit(version, list(months), manifest, step, None, [])
 
     def run(self, header_path: str, line_path: str) -> DataFrame:
         stream = self.joined_stream(header_path, line_path)

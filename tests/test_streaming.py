@@ -44,3 +44,26 @@ def test_late_monitor_agrees_with_batch_profile(spark, small_dir):
                       .otherwise(0)).alias("late")).collect())
     assert {r["load_id"]: (r["claims"], r["late"]) for r in exp} == {
         k: v for k, v in got.items() if v[0] > 0}
+
+
+def test_line_fact_stream_in_several_batches(spark, small_dir, tmp_path):
+    """Extracts split into files by load range, one file per micro-batch."""
+    from claimspark.sources.raw import RawTables
+    raw = RawTables(spark, small_dir)
+    bounds = [0, 60, 120, 180, 10_000]
+    for name in ("raw_claims_header", "raw_claims_line"):
+        for i in range(len(bounds) - 1):
+            part = raw.read(name).where(F.col("load_id").between(bounds[i] + 1, bounds[i + 1]))
+            # File names sort in load order, the order the stream picks them up.
+            part.coalesce(1).write.parquet(str(tmp_path / "src" / name / f"part{i}"))
+        for i in range(len(bounds) - 1):
+            folder = tmp_path / "src" / name / f"part{i}"
+            for f in folder.iterdir():
+                if f.suffix == ".parquet":
+                    f.rename(tmp_path / "src" / name / f"{i:03d}.parquet")
+    split = S.StreamingLineFact(spark, str(tmp_path / "split"), files_per_batch=1).run(
+        str(tmp_path / "src" / "raw_claims_header"), str(tmp_path / "src" / "raw_claims_line"))
+    whole = S.StreamingLineFact(spark, str(tmp_path / "whole")).run(
+        f"{small_dir}/raw_claims_header.parquet", f"{small_dir}/raw_claims_line.parquet")
+    assert sorted(map(repr, split.collect())) == sorted(map(repr, whole.collect()))
+    assert S.StreamingLineFact(spark, str(tmp_path / "split")).state()["step"] >= 2
