@@ -1,4 +1,4 @@
-"""The declarative replay against a load-by-load reference run in plain Python."""
+"""The declarative replay against a load-by-load run in plain Python."""
 
 import datetime as dt
 import random

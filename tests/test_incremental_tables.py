@@ -1,8 +1,8 @@
 """Incremental jobs on the extract tables against a load-by-load run in Python.
 
 The per-load batches come from DuckDB (staging statements of the oracle
-module); the reference then applies the loads one by one exactly as the
-incremental contract describes.
+module); the plain-Python run then applies the loads one by one: lookback
+bound, rejection of conflicting loads, keyed replacement.
 """
 
 import datetime as dt
