@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from claimspark.operators import quality
@@ -75,8 +77,12 @@ def member_history_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def seed_provider_directory(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Replace the provider table with the latest typed directory extract."""
-    target = f"{job_dir(spark, 'seed')}/raw_providers"
+    """Replace the provider table with the latest typed directory extract.
+
+    The table lives in one folder per source folder, so each load replaces it.
+    """
+    tag = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
+    target = f"{job_dir(spark, 'seed', run_id=tag)}/raw_providers"
     return seed_load(spark, f"{source_dir.rstrip('/')}/raw_providers.parquet", target)
 
 
