@@ -29,3 +29,12 @@ def test_marts_over_a_written_fact_read_only_needed_columns(spark, small_dir):
     scan = [line for line in p.split("\n") if "FileScan" in line][0]
     columns = scan.split("[", 1)[1].split("]", 1)[0]
     assert "discharge_date" not in columns and "allowed_amount" in columns
+
+
+def test_fact_build_shuffles_each_side_once_on_claim_id(spark, small_dir):
+    # Distinct, version window and join all reuse one partitioning per side.
+    m = model.ClaimsModel(spark, small_dir)
+    p = m.fct_claim_line._jdf.queryExecution().executedPlan().toString()
+    exchanges = [line for line in p.split("\n") if "Exchange hashpartitioning" in line]
+    assert len(exchanges) == 2
+    assert all("hashpartitioning(claim_id" in line for line in exchanges)
