@@ -71,3 +71,11 @@ def test_latest_row_within_a_load_wins(spark):
     feed = spark.createDataFrame(rows, SCHEMA)
     out = H.scd2_replay(feed, "pid", ["spec", "grp"], COLS, latest_within_load="loaded_at")
     assert [r["spec"] for r in out.collect()] == ["PL2"]
+
+
+def test_single_run_rejects_two_rows_for_one_key(spark):
+    import pytest
+    batch = spark.createDataFrame([("P1", "a", "Card", "G1", 1, _ts(1)),
+                                   ("P1", "a", "Card", "G2", 1, _ts(1))], SCHEMA)
+    with pytest.raises(H.SnapshotConflict):
+        H.scd2_run(None, batch, "pid", ["spec", "grp"], COLS, _ts(1))

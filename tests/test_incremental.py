@@ -142,3 +142,21 @@ def test_lookback_filter_bounds(spark):
     assert [r[0] for r in inc.lookback_filter(src, bound, "d").collect()] == [d(2024, 1, 3)]
     empty = spark.createDataFrame([], "d date")
     assert inc.lookback_filter(src, inc.lookback_bound(empty, "d"), "d").count() == 3
+
+
+def test_upsert_twice_equals_once(spark):
+    rows = _rows(31)
+    target = spark.createDataFrame([r[:-1] for r in rows if r[-1] <= 6],
+                                   "k1 string, k2 bigint, d date, v double").dropDuplicates()
+    batch = spark.createDataFrame([r[:-1] for r in rows if r[-1] == 7],
+                                  "k1 string, k2 bigint, d date, v double").dropDuplicates()
+    try:
+        once = inc.upsert(target, batch, ["k1", "k2"])
+    except inc.BatchConflict:
+        pytest.skip("the generated load holds conflicting rows")
+    twice = inc.upsert(once, batch, ["k1", "k2"])
+    key = repr
+    # NULL keys never match, so their batch rows are inserted again on the second pass.
+    unkeyed = [tuple(r) for r in batch.collect() if r[0] is None or r[1] is None]
+    assert sorted(map(tuple, twice.collect()), key=key) == sorted(
+        [tuple(r) for r in once.collect()] + unkeyed, key=key)
