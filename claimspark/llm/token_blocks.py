@@ -15,6 +15,7 @@ start (64 each); per exception the place in its block (8) and the high bits
 from __future__ import annotations
 
 import os
+import re
 import uuid
 from functools import lru_cache
 from typing import Iterator, NamedTuple
@@ -163,6 +164,15 @@ def from_bytes(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return parts[7], parts[6], unpack(Packed(*parts[:6], payload), n_ids)
 
 
+def _opened(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path or URI, and the path in it.
+
+    Local URIs may have one slash after the scheme, as Hadoop writes them.
+    """
+    local = re.sub("^file:/*(?=/)", "", path)
+    return fs.FileSystem.from_uri(local if "://" in local else "file://" + local)
+
+
 def write_blocks(df: DataFrame, tokenizer: str, end_id: int, folder: str,
                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Encode every text and write packed files under ``folder``.
@@ -181,7 +191,7 @@ def write_blocks(df: DataFrame, tokenizer: str, end_id: int, folder: str,
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model, end = encoder(tokenizer), np.array([end_id], "<u4").tobytes()
-        store, base = fs.FileSystem.from_uri(folder if "://" in folder else "file://" + folder)
+        store, base = _opened(folder)
         store.create_dir(base, recursive=True)
         docs: list[int] = []
         found: list[bytes] = []
@@ -225,7 +235,7 @@ def read_blocks(files: DataFrame) -> DataFrame:
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for path, start in zip(batch["path"], batch["start"]):
-                store, name = fs.FileSystem.from_uri(path if "://" in path else "file://" + path)
+                store, name = _opened(path)
                 with store.open_input_stream(name) as file:
                     docs, places, ids = from_bytes(file.read())
                 ends = np.append(places[1:], len(ids))

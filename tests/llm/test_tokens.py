@@ -46,7 +46,7 @@ def test_packed_ids_round_trip(ids):
 
 
 def test_files_hold_all_ids_in_order(texts, library, tmp_path):
-    files = token_blocks.write_blocks(texts, BYTES, 2, str(tmp_path / "ids"))
+    files = token_blocks.write_blocks(texts, BYTES, 2, f"file:{tmp_path}/ids")
     rows = sorted(token_blocks.read_blocks(files).collect(), key=lambda r: r.start)
     wanted = sorted((r.doc_id, r.text or "") for r in texts.collect())
     start = 0
