@@ -18,35 +18,39 @@ from claimspark.llm.byte_words import PRETOKEN, byte_symbols, read_model, specia
 from claimspark.llm.common import Memo
 
 # Entries kept per Python worker, about 100 bytes each.
-WORDS_KEPT, PRETOKENS_KEPT = 400_000, 800_000
+WORDS_KEPT, PRETOKENS_KEPT = 900_000, 200_000
+
+
+SENTENCE_SIGNS = tuple(".,;:!?")
 
 
 def merged_length(symbols: list[str], ranks: dict[tuple[str, str], int]) -> int:
     """How many symbols are left after all merges."""
-    n = len(symbols)
+    n, rank_of = len(symbols), ranks.get
     after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-    heap = [(ranks[pair], i, pair) for i, pair in enumerate(zip(symbols, symbols[1:]))
-            if pair in ranks]
+    heap = [(rank, i, pair) for i, pair in enumerate(zip(symbols, symbols[1:]))
+            if (rank := rank_of(pair)) is not None]
     heapify(heap)
     merges = 0
     while heap:
         _, i, pair = heappop(heap)
         j = after[i]
-        if j >= n or (symbols[i], symbols[j]) != pair:
+        if j >= n or symbols[i] != pair[0] or symbols[j] != pair[1]:
             continue  # one of the two was merged meanwhile
-        symbols[i], symbols[j] = pair[0] + pair[1], None
+        merged = pair[0] + pair[1]
+        symbols[i], symbols[j] = merged, None
         after[i] = k = after[j]
         merges += 1
         if k < n:
             before[k] = i
-            new = (symbols[i], symbols[k])
-            if new in ranks:
-                heappush(heap, (ranks[new], i, new))
+            new = merged, symbols[k]
+            if (rank := rank_of(new)) is not None:
+                heappush(heap, (rank, i, new))
         h = before[i]
         if h >= 0:
-            new = (symbols[h], symbols[i])
-            if new in ranks:
-                heappush(heap, (ranks[new], h, new))
+            new = symbols[h], merged
+            if (rank := rank_of(new)) is not None:
+                heappush(heap, (rank, h, new))
     return n - merges
 
 
@@ -60,12 +64,21 @@ class TokenCounter:
         self.special = special_pattern(spec)
         self.symbols = dict(enumerate(byte_symbols()))
         self.pretokens = Memo(self._pretoken, PRETOKENS_KEPT)
-        self.words = Memo(lambda word: self._plain(" " + word), WORDS_KEPT)
+        self.words = Memo(self._word, WORDS_KEPT)
 
     def _pretoken(self, pretoken: str) -> int:
         shown = pretoken.encode().decode("latin-1").translate(self.symbols)
         return merged_length(list(shown), self.ranks)
 
+    def _word(self, word: str) -> int:
+        """Tokens of a word after a space.  Letters alone are one pretoken, and a
+        sentence sign behind them is a token of its own."""
+        if word.isalpha():
+            return self._pretoken(" " + word)
+        if word[-1:] in SENTENCE_SIGNS and word[:-1].isalpha():
+            return self.words[word[:-1]] + 1
+        return self._plain(" " + word)
+
     def _plain(self, text: str) -> int:
         return sum(map(self.pretokens.__getitem__, PRETOKEN.findall(text)))
 
