@@ -12,6 +12,8 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from claimspark.llm.common import stored
+
 EXACT = 256  # lengths up to here are boundaries of their own
 ROWS_PER_GROUP = 50_000  # documents of a bucket that one task puts into batches
 
@@ -68,7 +70,8 @@ def length_batches(df: DataFrame, length_col: str, buckets: int = 16, budget: in
     """
     rows = df.select(F.col(id_col).alias("id"),
                      F.coalesce(F.col(length_col).cast("long"), F.lit(0)).alias("n_tokens"))
-    rows = rows.withColumn("padded", grid(F.col("n_tokens")))
+    # Written once: the lengths are read for the histogram and again for the batches.
+    rows = stored(rows, "lengths").withColumn("padded", grid(F.col("n_tokens")))
     histogram = sorted((r.padded, r["count"]) for r in rows.groupBy("padded").count().collect())
     found = best_buckets(*np.array(histogram, np.int64).reshape(-1, 2).T, buckets)
     bucket, groups, fits = (F.lit(None).cast("long") for _ in range(3))
