@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 
 # Accepted date shapes and the Spark pattern that parses each one.
 DATE_FORMATS = [
-    (r"^\d{4}-\d{2}-\d{2}$", "yyyy-MM-dd"),
-    (r"^\d{2}/\d{2}/\d{4}$", "MM/dd/yyyy"),
-    (r"^\d{2}-[A-Za-z]{3}-\d{4}$", "dd-MMM-yyyy"),
+    (r"^\d{4}-\d{2}-\d{2}\z", "yyyy-MM-dd"),
+    (r"^\d{2}/\d{2}/\d{4}\z", "MM/dd/yyyy"),
+    (r"^\d{2}-[A-Za-z]{3}-\d{4}\z", "dd-MMM-yyyy"),
 ]
 
 # A plain or exponent decimal number, optionally signed.
-NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 
 # Boolean words, compared case-insensitively.
 TRUE_WORDS = ["true", "t", "yes", "y", "on", "1"]

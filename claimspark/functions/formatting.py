@@ -37,10 +37,13 @@ def plain_number_text(c) -> Column:
     """A double as plain decimal text without exponent: 1234.5, 4.0, -0.25.
 
     The digits are those of the shortest decimal that reads back as the same
-    double (via DECIMAL, whose conversion starts from that shortest form);
-    trailing zeros are dropped, keeping one digit after the point.
+    double.  Where Spark writes that with an exponent, DECIMAL spells it out.
+    Trailing zeros are dropped, keeping one digit after the point.
     """
-    dec = _c(c).try_cast("decimal(38,17)").cast("string")
+    shortest = _c(c).cast("string")
+    small = shortest.try_cast("decimal(38,37)").cast("string")
+    dec = (F.when(~shortest.contains("E"), shortest).when(F.abs(_c(c)) < 1, small)
+           .otherwise(shortest.try_cast("decimal(38,10)").cast("string")))
     trimmed = F.regexp_replace(F.regexp_replace(dec, r"0+$", ""), r"\.$", ".0")
     return F.when(_c(c).isNull(), F.lit(None).cast("string")).otherwise(
         F.coalesce(trimmed, _c(c).cast("string")))

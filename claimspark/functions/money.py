@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CENTS = "decimal(20,2)"
+CENTS = "decimal(28,2)"  # sums have ten digits more; an overflow raises
 
 
 def _c(c) -> Column:
@@ -21,7 +21,7 @@ def _c(c) -> Column:
 def cents(c) -> Column:
     """The amount rounded to cents as DECIMAL; NULL for NULL, NaN or infinity."""
     c = _c(c)
-    return F.when(~F.isnan(c), c).try_cast(CENTS)
+    return F.when(~F.isnan(c) & (F.abs(c) != float("inf")), c).cast(CENTS)
 
 
 def money_sum(c) -> Column:

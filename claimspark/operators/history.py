@@ -100,15 +100,19 @@ def scd2_replay(feed: DataFrame, key: str, tracked: list[str], columns: list[str
 
 
 def scd2_run(history: DataFrame | None, batch: DataFrame, key: str, tracked: list[str],
-             columns: list[str], run_ts) -> DataFrame:
+             columns: list[str], run_ts, latest_within_load: str | None = None) -> DataFrame:
     """Apply one run to a stored history and return the next history.
 
-    ``batch`` holds the run's input rows (exact repeats count once; two
-    different rows for one key raise ``SnapshotConflict``).  New keys open a
+    ``batch`` holds the run's input rows.  With ``latest_within_load``, the name
+    of a column, only a key's rows with its greatest value count.  Exact repeats
+    count once; two different rows for one key raise ``SnapshotConflict``.  New keys open a
     version at ``run_ts``; a changed tracked value closes the open version at
     ``run_ts`` and opens a new one.  Repeating a run changes nothing.
     """
     ts = F.lit(run_ts).cast("timestamp_ntz")
+    if latest_within_load:
+        latest = F.max(latest_within_load).over(Window.partitionBy(key))
+        batch = batch.withColumn("_top", latest).where(F.col(latest_within_load) == F.col("_top"))
     rows = batch.select(*columns).dropDuplicates()
     dup = rows.groupBy(key).count().where(F.col("count") > 1).limit(1).collect()
     if dup:

@@ -129,7 +129,7 @@ def _bounds_from_latest(runs: list, latest_before: dict, days: int) -> dict:
 
 def replay(spark: SparkSession, batches: DataFrame, keys: list[str], date_col: str,
            columns: list[str], days: int = LOOKBACK_DAYS,
-           initial: DataFrame | None = None, max_passes: int | None = None,
+           initial: DataFrame | None = None,
            work_dir: str | None = None, floor=None) -> ReplayResult:
     """Apply every load of ``batches`` (fact columns plus ``load_id``) in order.
 
@@ -165,9 +165,7 @@ def replay(spark: SparkSession, batches: DataFrame, keys: list[str], date_col: s
 
     has_key = all_not_null(keys)
     w_next = Window.partitionBy(*keys).orderBy("load_id").rangeBetween(1, Window.unboundedFollowing)
-    passes = 0
     while True:
-        passes += 1
         bound_df = spark.createDataFrame(
             [(r, bounds[r]) for r in runs], "load_id bigint, _bound date")
         # One row per load: bounded by the number of loads.
@@ -182,7 +180,7 @@ def replay(spark: SparkSession, batches: DataFrame, keys: list[str], date_col: s
             new_before[r] = prev
             prev = _max_or_none(floor, latest.get(r))
         new_bounds = _bounds_from_latest(runs, new_before, days)
-        if new_bounds == bounds or (max_passes and passes >= max_passes):
+        if new_bounds == bounds:
             break
         bounds = new_bounds
     final = rows.where(F.col("next_load").isNull()).select(*columns)

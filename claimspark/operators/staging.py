@@ -93,12 +93,3 @@ def stg_members(raw: DataFrame) -> DataFrame:
 def stg_providers(raw: DataFrame) -> DataFrame:
     """Provider directory with the two flags typed as booleans."""
     return _stage(raw, "raw_providers")
-
-
-STAGERS = {
-    "raw_claims_header": stg_claims_header,
-    "raw_claims_line": stg_claims_line,
-    "raw_ip_claims": stg_ip_claims,
-    "raw_members": stg_members,
-    "raw_providers": stg_providers,
-}

@@ -40,19 +40,12 @@ def latest_version(df: DataFrame, keys: list[str], order_col: str = "load_id") -
 def latest_load_rows(df: DataFrame, order_col: str = "load_id") -> DataFrame:
     """Rows of the greatest load present in the whole table, exact repeats once.
 
+    An extract that doesn't say its loads is one load as a whole.
+
     The greatest load is one scalar aggregate; the filter then reaches the
     Parquet scan, where row-group statistics skip the older loads.
     """
     top = df.agg(F.max(order_col).alias("m")).first()["m"]
     if top is None:
-        return df.limit(0)
+        return df.dropDuplicates()
     return df.where(F.col(order_col) == F.lit(top)).dropDuplicates()
-
-
-def conflicting_keys(df: DataFrame, keys: list[str], group_cols: list[str]) -> DataFrame:
-    """Keys (within ``group_cols``) that hold two or more different rows."""
-    return (df.dropDuplicates()
-              .where(all_not_null(keys))
-              .groupBy(*group_cols, *keys)
-              .agg(F.count(F.lit(1)).alias("n_rows"))
-              .where(F.col("n_rows") > 1))

@@ -13,7 +13,6 @@ finds nothing pending and leaves the fact as it is.
 from __future__ import annotations
 
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,18 +22,19 @@ from claimspark.operators.facts import (FACT_IP_COLUMNS, FACT_LINE_COLUMNS, IP_K
 from claimspark.operators.staging import HEADER_COLUMNS, IP_COLUMNS, LINE_COLUMNS
 from claimspark.operators.versions import all_not_null
 from claimspark.plans.model import ClaimsModel
-from claimspark.session import job_dir
-from claimspark.sources.tables import PARTITION_COLUMN, with_month_partition
+from claimspark.session import job_dir, source_job_dir
+from claimspark.sources.tables import PARTITION_COLUMN, read_written, with_month_partition
 
 STATE_SCHEMA = ("step bigint, last_load_id bigint, rejected array<bigint>, "
                 "months array<struct<month:string,path:string>>")
+LOADS_PER_STEP = 80  # a stop loses the work of one step at most
 NULL_MONTH = "__HIVE_DEFAULT_PARTITION__"
 
 
 def line_batches(lines_staged: DataFrame, headers_staged: DataFrame) -> DataFrame:
     """Per load: its lines joined to its headers, exact repeats once, with load_id."""
-    lines = lines_staged.select(*LINE_COLUMNS, "load_id").repartition("claim_id").dropDuplicates()
-    heads = headers_staged.select(*HEADER_COLUMNS, "load_id").repartition("claim_id").dropDuplicates()
+    lines = lines_staged.select(*LINE_COLUMNS, "load_id").repartition("claim_id", "load_id").dropDuplicates()
+    heads = headers_staged.select(*HEADER_COLUMNS, "load_id").repartition("claim_id", "load_id").dropDuplicates()
     return join_lines_to_headers(lines, heads, extra_keys=["load_id"]).dropDuplicates()
 
 
@@ -62,11 +62,8 @@ class MonthlyTable:
 
     def state(self) -> dict | None:
         """The last committed step, or None before the first."""
-        try:
-            rows = (self.spark.read.schema(STATE_SCHEMA).parquet(self.state_path)
-                    .orderBy(F.col("step").desc()).limit(1).collect())
-        except Exception:
-            return None
+        steps = read_written(self.spark, self.state_path, STATE_SCHEMA)
+        rows = steps.orderBy(F.col("step").desc()).limit(1).collect() if steps else []
         return rows[0].asDict(recursive=True) if rows else None
 
     @staticmethod
@@ -106,10 +103,8 @@ class MonthlyTable:
 
     def _written_months(self, version: str) -> set:
         """Months a step wrote; none when its output had no rows (no data files)."""
-        try:
-            return set(self._months_of(self.spark.read.parquet(version)))
-        except AnalysisException:
-            return set()
+        rows = read_written(self.spark, version, absent=("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"))
+        return set(self._months_of(rows)) if rows else set()
 
     def commit(self, version: str, rewritten, manifest: dict, step: int, last_load,
                rejected: list) -> None:
@@ -191,7 +186,7 @@ class IncrementalFact(MonthlyTable):
             self.last_result = result
             self._rewritten = None
             out = with_month_partition(result.final, date_col)
-            return out.repartition(PARTITION_COLUMN), result.rejected
+            return out.hint("rebalance", PARTITION_COLUMN), result.rejected
         batch_keys = (step_batches.where(all_not_null(keys)).select(*keys).distinct()
                       .withColumn("_hit", F.lit(True)))
         # Key and date columns of the whole fact: which months the loads touch,
@@ -219,26 +214,26 @@ class IncrementalFact(MonthlyTable):
             kept = kept.join(batch_keys.drop("_hit"), keys, "left_anti")
             kept = inc.sync_columns(kept.drop(PARTITION_COLUMN), schema)
             final = final.unionByName(with_month_partition(kept, date_col))
-        return final.repartition(PARTITION_COLUMN), result.rejected
-
-
-def _line_loader(spark, root=None) -> IncrementalFact:
-    return IncrementalFact(spark, root or job_dir(spark, "fct_claim_line_incremental"),
-                           LINE_KEYS, "claim_start_date", FACT_LINE_COLUMNS)
+        return final.hint("rebalance", PARTITION_COLUMN), result.rejected
 
 
 def claim_line_fact_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Load the claim-line fact load by load (7-day lookback, keyed upsert)."""
+    """Load the claim-line fact load by load (7-day lookback, keyed upsert).
+
+    A run over the same source goes on after the last committed step.
+    """
     m = ClaimsModel(spark, source_dir)
-    return _line_loader(spark).load(line_batches(m.stg_claims_line, m.stg_claims_header))
+    loader = IncrementalFact(spark, source_job_dir(spark, "fct_claim_line_incremental", source_dir),
+                             LINE_KEYS, "claim_start_date", FACT_LINE_COLUMNS)
+    return loader.load(line_batches(m.stg_claims_line, m.stg_claims_header), LOADS_PER_STEP)
 
 
 def ip_claim_fact_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the stay fact load by load (7-day admit-date lookback, upsert on id)."""
     m = ClaimsModel(spark, source_dir)
-    loader = IncrementalFact(spark, job_dir(spark, "fct_ip_claim_incremental"), IP_KEYS,
+    loader = IncrementalFact(spark, source_job_dir(spark, "fct_ip_claim_incremental", source_dir), IP_KEYS,
                              "admit_date", FACT_IP_COLUMNS)
-    return loader.load(stay_batches(m.stg_ip_claims))
+    return loader.load(stay_batches(m.stg_ip_claims), LOADS_PER_STEP)
 
 
 def _newest_split(m: ClaimsModel):

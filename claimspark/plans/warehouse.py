@@ -8,7 +8,6 @@ is overwritten whole, so a rerun on the same input writes the same tables.
 
 from __future__ import annotations
 
-import hashlib
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 
 from claimspark.operators import history, joins, marts, quality
 from claimspark.plans.model import ClaimsModel
-from claimspark.session import job_dir
+from claimspark.session import source_job_dir
 from claimspark.sources.tables import PARTITION_COLUMN, with_month_partition
 
 MART_VIEWS = {
@@ -78,7 +77,7 @@ class Warehouse:
 def _write(wh: Warehouse, name: str, df: DataFrame, date_col: str | None = None) -> DataFrame:
     wh.columns[name] = list(df.columns)
     if date_col:
-        out = with_month_partition(df, date_col).repartition(PARTITION_COLUMN)
+        out = with_month_partition(df, date_col).hint("rebalance", PARTITION_COLUMN)
         out.write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(wh.path(name))
     else:
         df.write.mode("overwrite").parquet(wh.path(name))
@@ -133,8 +132,7 @@ def build_warehouse(spark: SparkSession, source_dir: str, root: str,
 
 def warehouse_root(spark: SparkSession, source_dir: str) -> str:
     """A stable warehouse folder per source folder, so a rerun rewrites it."""
-    tag = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
-    return job_dir(spark, "warehouse", run_id=tag)
+    return source_job_dir(spark, "warehouse", source_dir)
 
 
 def warehouse_build(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-import os
+import hashlib
+import re
 import tempfile
 import uuid
 
@@ -39,21 +40,16 @@ def get_session(master: str | None = None, app_name: str = "claimspark",
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for written tables and checkpoints.
 
-    It is the session's checkpoint folder (``spark.checkpoint.dir``).  Only
-    when none is configured, as in a local test run, a fresh local folder is
-    made and registered as the checkpoint folder.
+    It is the session's ``spark.checkpoint.dir``, or else its checkpoint folder.
+    Only a local session may have neither; it gets a new local folder.
     """
-    current = None
-    try:
-        current = spark.sparkContext.getCheckpointDir()
-    except Exception:
-        current = None
-    if not current:
-        current = spark.conf.get("spark.checkpoint.dir", None)
-    if not current:
-        current = tempfile.mkdtemp(prefix="claimspark-")
-        spark.sparkContext.setCheckpointDir(current)
-    return current
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not folder:
+        if not re.match(r"local(\[[^,]*\])?$", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="claimspark-")
+        spark.sparkContext.setCheckpointDir(folder)
+    return folder
 
 
 def job_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
@@ -62,14 +58,6 @@ def job_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     return f"{base}/claimspark/{job}/{run_id or uuid.uuid4().hex}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python file APIs can open a local path."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
-def is_local(path: str) -> bool:
-    return path.startswith("/") or path.startswith("file:") or os.path.isabs(path)
+def source_job_dir(spark: SparkSession, job: str, source_dir: str) -> str:
+    """The same folder for every run of a job over one source, so it can resume."""
+    return job_dir(spark, job, hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12])

@@ -8,6 +8,7 @@ without time zone).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 LOAD_COLUMNS = ["load_id", "loaded_at"]
@@ -48,17 +49,22 @@ def raw_schema(name: str, with_load: bool = True) -> T.StructType:
     return T.StructType(fields)
 
 
-def source_scan(spark: SparkSession, name: str, path: str, fmt: str | None = None) -> DataFrame:
+def source_scan(spark: SparkSession, name: str, path: str, fmt: str | None = None,
+                multi_line: bool = False) -> DataFrame:
     """Read one raw extract from Parquet or CSV with its fixed schema.
 
-    ``path`` is a file or folder.  CSV must carry a header row; quotes are
-    doubled inside quoted fields.
+    ``path`` is a file or folder.  CSV must carry a header row, whose names say
+    which column is which; absent ones, such as the load columns, are NULL.
+    Quotes are doubled inside quoted fields.  ``multi_line`` allows line breaks
+    inside them, but reads each file in one task.
     """
     schema = raw_schema(name)
     fmt = fmt or ("csv" if path.rstrip("/").endswith(".csv") else "parquet")
     reader = spark.read.schema(schema)
     if fmt == "csv":
-        return reader.csv(path, header=True, escape='"', multiLine=True, encoding="UTF-8")
+        rows = spark.read.csv(path, header=True, escape='"', multiLine=multi_line, encoding="UTF-8")
+        return rows.select(*((F.col(f"`{f.name}`") if f.name in rows.columns else F.lit(None))
+                             .cast(f.dataType).alias(f.name) for f in schema))
     return reader.parquet(path)
 
 

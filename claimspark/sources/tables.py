@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +13,22 @@ from claimspark.sources.raw import source_scan
 PARTITION_COLUMN = "service_month"
 
 
+def read_written(spark: SparkSession, path: str, schema=None,
+                 absent: tuple[str, ...] = ("PATH_NOT_FOUND",)) -> DataFrame | None:
+    """A table written earlier, or None if there is none at ``path`` yet.
+
+    Any other failure is raised, so that an unreadable table is never taken
+    for an empty one.
+    """
+    reader = spark.read.schema(schema) if schema else spark.read
+    try:
+        return reader.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() not in absent:
+            raise
+        return None
+
+
 def with_month_partition(df: DataFrame, date_col: str) -> DataFrame:
     """Add the partition column: the first day of the date's month as text."""
     return df.withColumn(PARTITION_COLUMN, F.date_format(F.trunc(F.col(date_col), "month"),
@@ -21,11 +38,11 @@ def with_month_partition(df: DataFrame, date_col: str) -> DataFrame:
 def write_fact(spark: SparkSession, df: DataFrame, path: str, date_col: str) -> DataFrame:
     """Write a fact partitioned by service month and return it read back.
 
-    Rows are clustered by month before the write so each task writes few
-    files; a month filter on the table then prunes whole folders.
+    Rows are clustered by month before the write, so a month has few files and a
+    month filter prunes whole folders; a large month is split over several tasks.
     """
     out = with_month_partition(df, date_col)
-    (out.repartition(PARTITION_COLUMN)
+    (out.hint("rebalance", PARTITION_COLUMN)
         .write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(path))
     return read_fact(spark, path, df.columns)
 
@@ -66,11 +83,11 @@ def materialize(df: DataFrame, name: str, kind: str = "view", root: str | None =
 def seed_load(spark: SparkSession, source_path: str, table_path: str) -> DataFrame:
     """Load the latest provider directory extract into a table, replacing it.
 
-    The extract is read with the fixed all-text schema (CSV or Parquet), the
-    rows of its greatest load are staged, exact repeats count once, and the
+    The extract is read as text (CSV or Parquet), the rows of its greatest load
+    are staged (all rows if it has no loads), exact repeats count once, and the
     table's previous contents are overwritten.  NPIs keep leading zeros.
     """
-    raw = source_scan(spark, "raw_providers", source_path)
+    raw = source_scan(spark, "raw_providers", source_path, multi_line=True)
     rows = latest_load_rows(stg_providers(raw).select(*PROVIDER_COLUMNS, "load_id"))
     rows.select(*PROVIDER_COLUMNS).dropDuplicates().write.mode("overwrite").parquet(table_path)
     return spark.read.parquet(table_path).select(*PROVIDER_COLUMNS)

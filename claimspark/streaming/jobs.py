@@ -4,14 +4,15 @@ Extracts are read with ``readStream`` (one file or folder per extract, new
 files picked up as they land, oldest first).  Each job checkpoints its
 progress, so a restart resumes after the last committed micro-batch without
 losing or repeating a load.  Micro-batches write through ``foreachBatch``
-into tables on the shared folder; every write is keyed by the batch id, so a
-batch replayed after a failure overwrites its own earlier output instead of
-adding to it.  Results are computed from those tables and do not depend on
+into tables on the shared folder, so that a batch replayed after a failure
+counts once.  Results are computed from those tables and do not depend on
 how the input was split into batches.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,10 +21,10 @@ from claimspark.operators.facts import FACT_LINE_COLUMNS, LINE_KEYS
 from claimspark.operators.staging import (HEADER_COLUMNS, LINE_COLUMNS, stg_claims_header,
                                           stg_claims_line)
 from claimspark.operators.versions import all_not_null, latest_version
-from claimspark.plans.incremental import MonthlyTable
-from claimspark.sources.tables import PARTITION_COLUMN, with_month_partition
+from claimspark.plans.incremental import MonthlyTable, line_batches
+from claimspark.sources.tables import PARTITION_COLUMN, read_written, with_month_partition
 from claimspark.operators.analytics import arrival_delay_days
-from claimspark.session import job_dir
+from claimspark.session import source_job_dir
 from claimspark.sources.raw import raw_schema
 
 
@@ -49,71 +50,52 @@ def run_available(df: DataFrame, handler, checkpoint: str) -> None:
 class StreamingLineFact(MonthlyTable):
     """The claim-line fact maintained from header and line streams.
 
-    Lines join the header of the same claim arriving in the same load (a
-    stream-stream join on claim and load; both sides carry a watermark on
-    ``loaded_at`` and the rows of one load share a day, so join state is
-    released once a load is complete).  Each micro-batch upserts its joined
-    rows: per (claim_id, line_num) the rows of the greatest load win, exact
-    repeats count once, rows with a NULL key part are kept once per distinct
-    row.  There is no lookback, so late and corrected lines are never missed.
-    The fact is stored by service month; a micro-batch rewrites only the
-    months of its own rows and of stored rows with the same keys.
+    Every micro-batch of either stream is first added to a landing table kept by
+    load.  Then the loads that it touched are joined from both landing tables,
+    lines to the header of the same claim and load, and upserted: per (claim_id,
+    line_num) the rows of the greatest load win, exact repeats count once, rows
+    with a NULL key part are kept once per distinct row.  So it doesn't matter
+    how late a load arrives, or which of its files arrives first.  The fact is
+    stored by service month; a micro-batch rewrites only the months of its own
+    rows and of stored rows with the same keys.
     """
 
-    def __init__(self, spark: SparkSession, root: str, watermark: str = "7 days",
-                 files_per_batch: int | None = None):
+    def __init__(self, spark: SparkSession, root: str, files_per_batch: int | None = None):
         super().__init__(spark, root)
-        self.watermark = watermark
         self.files_per_batch = files_per_batch
 
-    def joined_stream(self, header_path: str, line_path: str) -> DataFrame:
-        n = self.files_per_batch
-        heads = stg_claims_header(stream_source(self.spark, "raw_claims_header", header_path, n))
-        lines = stg_claims_line(stream_source(self.spark, "raw_claims_line", line_path, n))
-        h = (heads.select(*HEADER_COLUMNS, "load_id",
-                          F.col("loaded_at").cast("timestamp").alias("h_at"))
-             .withWatermark("h_at", self.watermark))
-        l = (lines.select(*LINE_COLUMNS, F.col("load_id").alias("l_load"),
-                          F.col("loaded_at").cast("timestamp").alias("l_at"))
-             .withWatermark("l_at", self.watermark))
-        cond = ((l["claim_id"] == h["claim_id"]) & (l["l_load"] == h["load_id"])
-                & (l["l_at"] >= h["h_at"] - F.expr("INTERVAL 1 DAY"))
-                & (l["l_at"] <= h["h_at"] + F.expr("INTERVAL 1 DAY")))
-        joined = l.join(h, cond, "inner").select(
-            l["claim_id"], *[l[c] for c in LINE_COLUMNS if c != "claim_id"],
-            *[h[c] for c in HEADER_COLUMNS if c != "claim_id"], h["load_id"])
-        return self._shape(joined)
-
-    @staticmethod
-    def _shape(joined: DataFrame) -> DataFrame:
-        return joined.select(
-            "claim_id", "line_num", "member_id", "provider_id", "claim_start_date",
-            "claim_end_date", "place_of_service", "payer_type", "insurance_name", "plan_name",
-            "plan_id", "cpt", "modifier_1", "modifier_2", "icd10", "units", "charge_amount",
-            "allowed_amount", "paid_amount",
-            (F.col("charge_amount") - F.col("allowed_amount")).alias("contractual_adjustment"),
-            (F.col("allowed_amount") - F.col("paid_amount")).alias(
-                "member_or_other_responsibility"),
-            "load_id")
-
-    def upsert_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Merge one micro-batch into the fact and commit the months it changes.
-
-        Empty batches (such as the one that only advances the watermark)
-        change nothing and commit nothing.  A replayed batch id rewrites the
-        same months with the same rows.
+    def _arrived(self, name: str, batch: DataFrame) -> None:
+        """Land a micro-batch and bring the fact up to date with its loads.
+
+        A batch that comes twice is landed twice, and its rows still count once.
         """
-        if batch.isEmpty():
+        loads = [r["load_id"] for r in batch.select("load_id").distinct().collect()]
+        if not loads:
             return
+        batch.hint("rebalance", "load_id").write.mode("append").partitionBy("load_id").parquet(
+            f"{self.root}/landed/{name}")
+        sides = [read_written(self.spark, f"{self.root}/landed/{side}", schema)
+                 for side, schema in (("lines", self.line_schema), ("headers", self.header_schema))]
+        if all(sides):
+            self._upsert(line_batches(*(s.where(F.col("load_id").isin(loads)) for s in sides)))
+
+    def _upsert(self, batch: DataFrame) -> None:
+        """Merge joined rows into the fact and commit the months they change.
+
+        Every attempt writes folders of its own, so committed ones stay whole.
+        """
         st = self.state()
         manifest = self._manifest(st)
         step = (st["step"] if st else 0) + 1
-        # The micro-batch is read several times: write it once.
-        work = f"{self.root}/_work/batch{batch_id:09d}"
+        # The rows are read several times: write them once.
+        attempt = f"{step:09d}-{uuid.uuid4().hex}"
+        work = f"{self.root}/_work/{attempt}"
         with_month_partition(batch.select(*FACT_LINE_COLUMNS, "load_id"), "claim_start_date") \
-            .write.mode("overwrite").parquet(work)
+            .write.parquet(work)
         rows = self.spark.read.parquet(work)
         months = set(self._months_of(rows))
+        if not months:
+            return
         if manifest:
             keys = rows.where(all_not_null(LINE_KEYS)).select(*LINE_KEYS).distinct()
             stored_keys = self._read_months(manifest).select(*LINE_KEYS, PARTITION_COLUMN)
@@ -121,24 +103,31 @@ class StreamingLineFact(MonthlyTable):
         stored = self._read_months(manifest, [m for m in months if m in manifest])
         merged = rows if stored is None else stored.unionByName(rows)
         out = latest_version(merged.repartition("claim_id"), LINE_KEYS)
-        version = f"{self.root}/fact/v{batch_id:09d}"
-        out.repartition(PARTITION_COLUMN).write.mode("overwrite") \
-            .partitionBy(PARTITION_COLUMN).parquet(version)
+        version = f"{self.root}/fact/{attempt}"
+        out.hint("rebalance", PARTITION_COLUMN).write.partitionBy(PARTITION_COLUMN).parquet(version)
         self.commit(version, list(months), manifest, step, None, [])
 
     def run(self, header_path: str, line_path: str) -> DataFrame:
-        stream = self.joined_stream(header_path, line_path)
-        run_available(stream, self.upsert_batch, f"{self.root}/_checkpoint")
+        n = self.files_per_batch
+        lines = stg_claims_line(stream_source(self.spark, "raw_claims_line", line_path, n)).select(
+            *LINE_COLUMNS, "load_id")
+        headers = stg_claims_header(stream_source(self.spark, "raw_claims_header", header_path, n)).select(
+            *HEADER_COLUMNS, "load_id")
+        self.line_schema, self.header_schema = lines.schema, headers.schema
+        for name, stream in (("lines", lines), ("headers", headers)):
+            run_available(stream, lambda batch, _, name=name: self._arrived(name, batch),
+                          f"{self.root}/_checkpoint/{name}")
         cur = self.current()
         if cur is None:
-            return self.spark.createDataFrame([], stream.select(*FACT_LINE_COLUMNS).schema)
+            empty = [self.spark.createDataFrame([], schema) for schema in (self.line_schema, self.header_schema)]
+            return line_batches(*empty).select(*FACT_LINE_COLUMNS)
         return cur.select(*FACT_LINE_COLUMNS)
 
 
 def streaming_claim_line_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Maintain the claim-line fact from header and line streams; return it."""
     base = source_dir.rstrip("/")
-    job = StreamingLineFact(spark, job_dir(spark, "streaming_line_fact"))
+    job = StreamingLineFact(spark, source_job_dir(spark, "streaming_line_fact", source_dir))
     return job.run(f"{base}/raw_claims_header.parquet", f"{base}/raw_claims_line.parquet")
 
 
@@ -157,19 +146,17 @@ class BatchPartials:
         df.write.mode("overwrite").parquet(f"{self.root}/{name}/batch_id={batch_id}")
 
     def read(self, name: str, schema: str) -> DataFrame:
-        try:
-            return self.spark.read.parquet(f"{self.root}/{name}")
-        except Exception:
-            return self.spark.createDataFrame([], schema)
+        rows = read_written(self.spark, f"{self.root}/{name}")
+        return self.spark.createDataFrame([], schema) if rows is None else rows
 
 
 LOAD_TOTALS_SCHEMA = ("load_id bigint, window_start timestamp_ntz, lines bigint, "
-                      "charge decimal(30,2), allowed decimal(30,2), paid decimal(30,2)")
+                      "charge decimal(38,2), allowed decimal(38,2), paid decimal(38,2)")
 
 
 def streaming_load_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per weekly load: lines, distinct claims and money totals of arriving lines."""
-    root = job_dir(spark, "streaming_load_totals")
+    root = source_job_dir(spark, "streaming_load_totals", source_dir)
     parts = BatchPartials(spark, root)
     lines = stg_claims_line(stream_source(
         spark, "raw_claims_line", f"{source_dir.rstrip('/')}/raw_claims_line.parquet"))
@@ -205,7 +192,7 @@ def streaming_late_line_monitor(spark: SparkSession, source_dir: str,
                                 late_days: int = 90) -> DataFrame:
     """Per load over the header stream: claim versions more than ``late_days``
     after service, and the longest delay."""
-    root = job_dir(spark, "streaming_late_monitor")
+    root = source_job_dir(spark, "streaming_late_monitor", source_dir)
     parts = BatchPartials(spark, root)
     heads = stg_claims_header(stream_source(
         spark, "raw_claims_header", f"{source_dir.rstrip('/')}/raw_claims_header.parquet"))

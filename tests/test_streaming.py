@@ -1,5 +1,8 @@
 """Streaming jobs agree with batch computations and survive restarts."""
 
+import os
+
+import pytest
 from pyspark.sql import functions as F
 
 from claimspark.functions.money import money_sum
@@ -29,7 +32,7 @@ def test_line_fact_stream_restarts_without_repeats(spark, small_dir, tmp_path):
         f"{base}/raw_claims_header.parquet", f"{base}/raw_claims_line.parquet")
     assert sorted(map(repr, again.collect())) == rows
     build = ClaimsModel(spark, small_dir).fct_claim_line
-    # Lines that always arrive with their claim's header agree with the full build.
+    # Only lines whose latest version has its header in another load differ.
     assert first.count() > 0.95 * build.count()
 
 
@@ -47,23 +50,32 @@ def test_late_monitor_agrees_with_batch_profile(spark, small_dir):
 
 
 def test_line_fact_stream_in_several_batches(spark, small_dir, tmp_path):
-    """Extracts split into files by load range, one file per micro-batch."""
+    """One file per micro-batch and load range, the oldest range last."""
     from claimspark.sources.raw import RawTables
     raw = RawTables(spark, small_dir)
     bounds = [0, 60, 120, 180, 10_000]
     for name in ("raw_claims_header", "raw_claims_line"):
         for i in range(len(bounds) - 1):
             part = raw.read(name).where(F.col("load_id").between(bounds[i] + 1, bounds[i + 1]))
-            # File names sort in load order, the order the stream picks them up.
             part.coalesce(1).write.parquet(str(tmp_path / "src" / name / f"part{i}"))
         for i in range(len(bounds) - 1):
             folder = tmp_path / "src" / name / f"part{i}"
             for f in folder.iterdir():
                 if f.suffix == ".parquet":
                     f.rename(tmp_path / "src" / name / f"{i:03d}.parquet")
+                    os.utime(tmp_path / "src" / name / f"{i:03d}.parquet", (10**9 - i, 10**9 - i))
     split = S.StreamingLineFact(spark, str(tmp_path / "split"), files_per_batch=1).run(
         str(tmp_path / "src" / "raw_claims_header"), str(tmp_path / "src" / "raw_claims_line"))
     whole = S.StreamingLineFact(spark, str(tmp_path / "whole")).run(
         f"{small_dir}/raw_claims_header.parquet", f"{small_dir}/raw_claims_line.parquet")
     assert sorted(map(repr, split.collect())) == sorted(map(repr, whole.collect()))
     assert S.StreamingLineFact(spark, str(tmp_path / "split")).state()["step"] >= 2
+
+
+def test_unreadable_state_is_not_taken_for_none(spark, tmp_path):
+    fact = S.StreamingLineFact(spark, str(tmp_path))
+    assert fact.state() is None
+    (tmp_path / "_state").mkdir()
+    (tmp_path / "_state" / "part-0.parquet").write_bytes(b"made up for the test: no Parquet")
+    with pytest.raises(Exception):
+        fact.state()
