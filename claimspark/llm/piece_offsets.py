@@ -149,10 +149,15 @@ class OffsetEncoder:
         return "".join(parts), np.concatenate([*origin, starts[-1:]])
 
     def _cut(self, text: str) -> list[str]:
-        """Parts that no piece reaches across."""
-        if not self.words_apart:
-            return [text]
-        return re.findall(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+", text)
+        """Parts that no piece reaches across, without the space sign before them.
+
+        A part that has none before it is marked by a blank, which normalised
+        text doesn't hold.
+        """
+        if self.words_apart and text[:1] == SPACE and SPACE * 2 not in text:
+            return text[1:].split(SPACE)
+        parts = re.findall(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+", text) if self.words_apart else [text]
+        return [part[1:] if part[:1] == SPACE else " " + part for part in parts]
 
     def encode(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Per text: ids and the source bytes [start, end) of each; no begin or end id.
@@ -164,7 +169,8 @@ class OffsetEncoder:
         if len(self.words) > WORDS_KEPT:
             self.words.clear()
         new = list(set().union(*parts).difference(self.words))
-        for word, ids in zip(new, self.merger.encode(new, num_threads=1)):
+        spelled = [word[1:] if word[:1] == " " else SPACE + word for word in new]
+        for word, ids in zip(new, self.merger.encode(spelled, num_threads=1)):
             self.words[word] = struct.pack(f"<{len(ids)}i", *ids)
         found = []
         for (_, origin), words in zip(normal, parts):
