@@ -15,7 +15,7 @@ from pyspark.sql import Column, functions as F
 from pyspark.sql.functions import pandas_udf
 
 from claimspark.llm.byte_words import PRETOKEN, byte_symbols, read_model, special_pattern, words
-from claimspark.llm.common import Memo
+from claimspark.llm.common import Memo, Numbers
 
 # Entries kept per Python worker, about 100 bytes each.
 WORDS_KEPT, PRETOKENS_KEPT = 900_000, 200_000
@@ -24,33 +24,42 @@ WORDS_KEPT, PRETOKENS_KEPT = 900_000, 200_000
 SENTENCE_SIGNS = tuple(".,;:!?")
 
 
-def merged_length(symbols: list[str], ranks: dict[tuple[str, str], int]) -> int:
-    """How many symbols are left after all merges."""
+def merged_length(symbols: list[int], ranks: dict[int, int], results: list[int]) -> int:
+    """How many symbols are left after all merges.
+
+    ``ranks`` has the rank of each pair that merges, under ``a << 32 | b``, and
+    ``results`` the symbol that the merge of each rank gives.
+    """
     n, rank_of = len(symbols), ranks.get
-    after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-    heap = [(rank, i, pair) for i, pair in enumerate(zip(symbols, symbols[1:]))
-            if (rank := rank_of(pair)) is not None]
+    # The rank of the pair that starts at each place; -1 if it doesn't merge.
+    now = [rank_of(a << 32 | b, -1) for a, b in zip(symbols, symbols[1:])]
+    heap = [rank << 32 | i for i, rank in enumerate(now) if rank >= 0]
+    if not heap:
+        return n
     heapify(heap)
+    now.append(-1)
+    after, before = list(range(1, n + 1)), list(range(-1, n - 1))
     merges = 0
     while heap:
-        _, i, pair = heappop(heap)
-        j = after[i]
-        if j >= n or symbols[i] != pair[0] or symbols[j] != pair[1]:
+        entry = heappop(heap)
+        rank, i = entry >> 32, entry & 0xFFFFFFFF
+        if now[i] != rank:
             continue  # one of the two was merged meanwhile
-        merged = pair[0] + pair[1]
-        symbols[i], symbols[j] = merged, None
+        j = after[i]
+        symbols[i] = merged = results[rank]
         after[i] = k = after[j]
+        now[i] = now[j] = -1
         merges += 1
         if k < n:
             before[k] = i
-            new = merged, symbols[k]
-            if (rank := rank_of(new)) is not None:
-                heappush(heap, (rank, i, new))
+            now[i] = rank = rank_of(merged << 32 | symbols[k], -1)
+            if rank >= 0:
+                heappush(heap, rank << 32 | i)
         h = before[i]
         if h >= 0:
-            new = symbols[h], merged
-            if (rank := rank_of(new)) is not None:
-                heappush(heap, (rank, h, new))
+            now[h] = rank = rank_of(symbols[h] << 32 | merged, -1)
+            if rank >= 0:
+                heappush(heap, rank << 32 | h)
     return n - merges
 
 
@@ -60,15 +69,17 @@ class TokenCounter:
     def __init__(self, path: str):
         spec = read_model(path)
         merges = (m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"])
-        self.ranks = {tuple(pair): rank for rank, pair in enumerate(merges)}
+        number = Numbers(zip(byte_symbols(), range(256)))  # a byte's symbol has its value
+        self.ranks, self.results = {}, []
+        for rank, (a, b) in enumerate(merges):
+            self.ranks[number[a] << 32 | number[b]] = rank
+            self.results.append(number[a + b])
         self.special = special_pattern(spec)
-        self.symbols = dict(enumerate(byte_symbols()))
         self.pretokens = Memo(self._pretoken, PRETOKENS_KEPT)
         self.words = Memo(self._word, WORDS_KEPT)
 
     def _pretoken(self, pretoken: str) -> int:
-        shown = pretoken.encode().decode("latin-1").translate(self.symbols)
-        return merged_length(list(shown), self.ranks)
+        return merged_length(list(pretoken.encode()), self.ranks, self.results)
 
     def _word(self, word: str) -> int:
         """Tokens of a word after a space.  Letters alone are one pretoken, and a

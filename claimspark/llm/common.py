@@ -48,3 +48,11 @@ class Memo(dict):
             self.clear()
         self[key] = value
         return value
+
+
+class Numbers(dict):
+    """Numbers its keys in the order in which they are first looked up."""
+
+    def __missing__(self, key):
+        self[key] = number = len(self)
+        return number

@@ -31,9 +31,12 @@ def test_counts_equal_the_library(texts, library):
 
 
 def test_merging_takes_the_lowest_rank_first():
-    ranks = {("b", "c"): 0, ("a", "b"): 1, ("a", "bc"): 2, ("c", "a"): 3}
-    assert bpe_counts.merged_length(list("abcabc"), ranks) == 2
-    assert bpe_counts.merged_length(list("a"), ranks) == 1
+    number = {"a": 1, "b": 2, "c": 3, "bc": 4, "ab": 5, "abc": 6, "ca": 7}
+    merges = [("b", "c"), ("a", "b"), ("a", "bc"), ("c", "a")]
+    ranks = {number[a] << 32 | number[b]: rank for rank, (a, b) in enumerate(merges)}
+    results = [number[a + b] for a, b in merges]
+    length = lambda text: bpe_counts.merged_length([number[x] for x in text], ranks, results)
+    assert [length("abcabc"), length("ab"), length("a"), length("")] == [2, 1, 1, 0]
 
 
 @pytest.mark.parametrize("ids", [[], [5], [0, 2**32 - 1] * 100, [7] * 128, list(range(300)),
