@@ -14,14 +14,14 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from itertools import chain
-from typing import Iterator, NamedTuple
+from itertools import islice
+from typing import Iterable, Iterator, NamedTuple
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
-from claimspark.llm.common import whole_text
+from claimspark.llm.common import Numbers, whole_text
 
 WORD = re.compile(r"[^\W\d_]+")
 UNKNOWN = "und"
@@ -31,6 +31,7 @@ STEPS, RATE, SHRINK = 40, 0.15, 1e-3
 LEAST_USES = 3  # of a feature in the training texts
 WORDS_KEPT = 600_000  # per Python worker, about 130 bytes each
 WORDS_AT_ONCE = 400_000
+LEARNT_AT_ONCE = 50_000
 
 
 def features(word: str) -> list[str]:
@@ -141,30 +142,44 @@ class Labeller:
     """Labels the words of texts; a word's features are looked up once."""
 
     def __init__(self, model: Field):
-        self.model, self.words = model, {}
+        self.model, self.words = model, Numbers()
         self.fit = np.zeros((0, len(model.languages)), np.float32)
 
-    def _learn(self, new: list[str]) -> None:
+    def _learn(self, new: list[str]) -> np.ndarray:
+        """How well each word fits each language."""
         numbers, none = self.model.numbers, len(self.model.numbers)
         own = [[numbers[f] for f in features(w) if f in numbers] or [none] for w in new]
         sizes = np.array(list(map(len, own)))
         score = np.add.reduceat(self.model.weights[np.concatenate(own)], np.cumsum(sizes) - sizes)
-        fit = np.exp(np.maximum(score - score.max(axis=1, keepdims=True), -30)).astype(np.float32)
-        self.words.update(zip(new, range(len(self.fit), len(self.fit) + len(new))))
-        self.fit = np.concatenate([self.fit, fit])
+        return np.exp(np.maximum(score - score.max(axis=1, keepdims=True), -30)).astype(np.float32)
 
-    def label(self, texts: list[list[str]]) -> list[np.ndarray]:
-        """Per text, a row of language probabilities for each of its words."""
+    def _read(self, text: str) -> np.ndarray:
+        """The numbers of a text's words, which take far less memory than the words."""
+        words = WORD.findall(text.lower())
+        return np.fromiter(map(self.words.__getitem__, words), np.int32, len(words))
+
+    def label(self, texts: Iterable[str]) -> Iterator[tuple[int, np.ndarray]]:
+        """For each text with a word, in any order: its place among ``texts`` and a
+        row of language probabilities for each of its words."""
         if len(self.words) > WORDS_KEPT:
-            self.words, self.fit = {}, self.fit[:0]
-        new = list(set().union(*texts).difference(self.words))
-        if new:
-            self._learn(new)
-        lengths = np.array(list(map(len, texts)), np.int64)
-        index = np.fromiter(map(self.words.__getitem__, chain.from_iterable(texts)),
-                            np.int64, int(lengths.sum()))
-        chance = forward_backward(self.fit[index], self.model.moves.astype(np.float32), lengths[lengths > 0])
-        return np.split(chance, np.cumsum(lengths)[:-1])
+            self.words, self.fit = Numbers(), self.fit[:0]
+        read = [self._read(text) for text in texts]
+        new = list(islice(self.words, len(self.fit), None))
+        self.fit = np.concatenate([self.fit, *(self._learn(new[i:i + LEARNT_AT_ONCE])
+                                               for i in range(0, len(new), LEARNT_AT_ONCE))])
+        moves = self.model.moves.astype(np.float32)
+        # Long texts go together, so that few steps are taken for single ones.
+        order, start = sorted((i for i, x in enumerate(read) if len(x)), key=lambda i: -len(read[i])), 0
+        while start < len(order):
+            end, size = start, 0
+            while end < len(order) and (end == start or size < WORDS_AT_ONCE):
+                size += len(read[order[end]])
+                end += 1
+            places = order[start:end]
+            lengths = np.array([len(read[i]) for i in places], np.int64)
+            chance = forward_backward(self.fit[np.concatenate([read[i] for i in places])], moves, lengths)
+            yield from zip(places, np.split(chance, np.cumsum(lengths)[:-1]))
+            start = end
 
 
 def fit_languages(df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -201,20 +216,11 @@ def text_languages(df: DataFrame, model: Field, id_col: str = "doc_id",
     def label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         labeller = shared.value
         for batch in batches:
-            texts = [WORD.findall(text.lower()) for text in batch["body"]] if model.languages else [[]] * len(batch)
-            # Long texts go together, so that few steps are taken for single ones.
-            order, start = sorted(range(len(texts)), key=lambda i: -len(texts[i])), 0
-            found: list = [(UNKNOWN, 0.0, 0)] * len(texts)
-            while start < len(order) and texts[order[start]]:
-                end, size = start, 0
-                while end < len(order) and texts[order[end]] and (end == start or size < WORDS_AT_ONCE):
-                    size += len(texts[order[end]])
-                    end += 1
-                for i, chance in zip(order[start:end], labeller.label([texts[i] for i in order[start:end]])):
-                    mean, best = chance.mean(axis=0, dtype=np.float64), chance.argmax(axis=1)
-                    found[i] = (model.languages[mean.argmax()], min(1.0, float(mean.max())),
-                                int((best[1:] != best[:-1]).sum()))
-                start = end
+            found: list = [(UNKNOWN, 0.0, 0)] * len(batch)
+            for i, chance in labeller.label(batch["body"]) if model.languages else ():
+                mean, best = chance.mean(axis=0, dtype=np.float64), chance.argmax(axis=1)
+                found[i] = (model.languages[mean.argmax()], min(1.0, float(mean.max())),
+                            int((best[1:] != best[:-1]).sum()))
             yield pd.DataFrame(found, columns=["lang_pred", "score", "switches"]).assign(id=batch["id"].array)
 
     kind = rows.schema["id"].dataType.simpleString()

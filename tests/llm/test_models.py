@@ -32,7 +32,8 @@ def test_mixed_text_is_labelled_word_by_word():
     a, b = lambda: word(["ka", "to", "mi", "ra"]), lambda: word(["sch", "ung", "ster", "elb"])
     model = language_crf.train([" ".join(f() for _ in range(80)) for f in (a, b) * 12], ["aa", "bb"] * 12)
     mixed = [a() for _ in range(12)] + [b() for _ in range(12)] + [a() for _ in range(12)]
-    chance = language_crf.Labeller(model).label([mixed])[0]
+    (place, chance), = language_crf.Labeller(model).label(["", " ".join(mixed)])
+    assert place == 1
     assert [model.languages[i] for i in chance.argmax(axis=1)] == ["aa"] * 12 + ["bb"] * 12 + ["aa"] * 12
 
 
