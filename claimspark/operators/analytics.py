@@ -323,3 +323,68 @@ def stratified_sample(pairs: DataFrame, fraction: float = 0.01, seed: int = 42)
     buckets = 1_000_000
     h = F.pmod(F.xxhash64(*[F.col(c) for c in pairs.columns], F.lit(seed)), F.lit(buckets))
     return pairs.where(h < F.lit(int(round(fraction * buckets))))
+
+
+def payer_member_months(members: DataFrame) -> DataFrame:
+    """Members enrolled per payer and month, over the months of the member feed.
+
+    A member counts from the month of their first row onwards, under the payer of
+    their latest row (by load, then time) that had arrived by that month.  Of
+    different payers in rows of one time, the least that is not NULL counts.
+    Rows without a member id or load time count nobody.
+    """
+    month = F.trunc(F.to_date("loaded_at"), "month")
+    last_month = members.select(F.max(month)).scalar()
+    # One partitioning on the member serves both aggregations and the windows.
+    rows = (members.select("member_id", "payer_type", "load_id", "loaded_at", month.alias("month"))
+            .where("member_id is not null and month is not null").repartition("member_id"))
+    latest = (rows.groupBy("member_id", "month", "load_id", "loaded_at")
+              .agg(F.min("payer_type").alias("payer_type"))
+              .groupBy("member_id", "month")
+              .agg(F.max(F.struct("load_id", "loaded_at", "payer_type")).alias("row")))
+    by_month = Window.partitionBy("member_id").orderBy("month")
+    so_far = latest.select("member_id", "month", F.max("row").over(
+        by_month.rowsBetween(Window.unboundedPreceding, 0)).alias("row"))
+    moves = so_far.select("month", "row", F.lag("row").over(by_month).alias("before"))
+    # A member adds one to the new payer and takes one from the payer before.
+    come = moves.select(F.col("row.payer_type"), "month", F.lit(1).alias("change"))
+    gone = moves.where("before is not null").select(
+        F.col("before.payer_type"), "month", F.lit(-1).alias("change"))
+    changes = come.unionByName(gone).groupBy("payer_type", "month").agg(F.sum("change").alias("change"))
+    by_payer = Window.partitionBy("payer_type").orderBy("month")
+    return (changes.select(
+        "payer_type", "month", F.sum("change").over(by_payer).alias("member_months"),
+        F.coalesce(F.add_months(F.lead("month").over(by_payer), -1), last_month).alias("until"))
+        .where("member_months > 0")
+        .select("payer_type", F.explode(F.expr("sequence(month, until, interval 1 month)")).alias("month"),
+                "member_months"))
+
+
+def provider_directory_changes(providers: DataFrame) -> DataFrame:
+    """Providers that joined, left or changed specialty or group between one
+    directory extract and the next.
+
+    Repeated rows count once.  If an extract has different rows for a provider,
+    the least by specialty and group counts; rows without a provider id are left out.
+    """
+    order = Window.orderBy("load_id")  # over one row per extract
+    extracts = providers.where("load_id is not null").select("load_id").distinct().select(
+        "load_id", F.lag("load_id").over(order).alias("extract_before"),
+        F.lead("load_id").over(order).alias("extract_after"))
+    rows = (providers.where("provider_id is not null").groupBy("provider_id", "load_id")
+            .agg(F.min(F.struct("specialty", "provider_group")).alias("now")).join(extracts, "load_id"))
+    own = Window.partitionBy("provider_id").orderBy("load_id")
+    rows = rows.withColumns({
+        "before": F.when(F.lag("load_id").over(own) == F.col("extract_before"), F.lag("now").over(own)),
+        "left": ~F.lead("load_id").over(own).eqNullSafe(F.col("extract_after"))})
+    nothing = F.lit(None).cast(rows.schema["now"].dataType)
+    came = rows.where("extract_before is not null").select(
+        "load_id", "provider_id", F.when(F.col("before").isNull(), "joined").otherwise("changed").alias("change"),
+        F.col("before").alias("old"), F.col("now").alias("new")).where(~F.col("old").eqNullSafe(F.col("new")))
+    left = rows.where("left and extract_after is not null").select(
+        F.col("extract_after").alias("load_id"), "provider_id", F.lit("left").alias("change"),
+        F.col("now").alias("old"), nothing.alias("new"))
+    return came.unionByName(left).select(
+        "load_id", "provider_id", "change", F.col("old.specialty").alias("old_specialty"),
+        F.col("new.specialty").alias("new_specialty"), F.col("old.provider_group").alias("old_group"),
+        F.col("new.provider_group").alias("new_group"))

@@ -126,3 +126,13 @@ def stratified_claim_sample(spark: SparkSession, source_dir: str, seed: int = 42
     fact = ClaimsModel(spark, source_dir).fct_claim_line
     pairs = fact.where(F.col("claim_id").isNotNull()).select("claim_id", "payer_type").distinct()
     return A.stratified_sample(pairs, 0.01, seed)
+
+
+def payer_member_months(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Member months of enrolment, the denominator of per-member-per-month cost."""
+    return A.payer_member_months(ClaimsModel(spark, source_dir).raw.members)
+
+
+def provider_directory_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What changed in the provider directory from extract to extract."""
+    return A.provider_directory_changes(ClaimsModel(spark, source_dir).raw.providers)

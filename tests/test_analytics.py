@@ -94,3 +94,48 @@ def test_cast_failures_examples(spark):
     assert out[("units", 1)] == (1, 3, ["1,000"])
     assert out[("allowed_amount", 1)] == (1, 3, ["x"])
     assert ("paid_amount", 2) not in out
+
+
+def test_member_months_match_brute_force(spark):
+    rnd = random.Random(7)
+    rows = []
+    for _ in range(70):
+        load = rnd.randint(1, 12)
+        rows.append((rnd.choice(["M1", "M2", "M3", "m3", "M4"]), rnd.choice(["A", "B", "b ", None]), load,
+                     dt.datetime(2021 + load // 9, load % 9 + 2, rnd.randint(1, 3))))
+    rows += rows[:5] + [(None, "A", 3, dt.datetime(2020, 11, 5)), ("M9", "A", 20, dt.datetime(2021, 2, 1)),
+                        ("M9", "B", 2, dt.datetime(2021, 6, 1)), ("M8", "A", 5, None)]
+    feed = spark.createDataFrame(rows, "member_id string, payer_type string, load_id long, loaded_at timestamp_ntz")
+    months = [r[3].year * 12 + r[3].month - 1 for r in rows if r[3]]
+    expected = {}
+    for month in range(min(months), max(months) + 1):
+        for member in {r[0] for r in rows if r[0]}:
+            seen = [r for r in rows if r[0] == member and r[3] and r[3].year * 12 + r[3].month - 1 <= month]
+            if seen:
+                top = max(r[2:] for r in seen)
+                payer = min((r[1] for r in seen if r[2:] == top and r[1] is not None), default=None)
+                key = payer, D(month // 12, month % 12 + 1, 1)
+                expected[key] = expected.get(key, 0) + 1
+    got = A.payer_member_months(feed).collect()
+    assert len(got) == len(expected) and {(r[0], r[1]): r[2] for r in got} == expected
+    assert A.payer_member_months(feed.limit(0)).count() == 0
+
+
+def test_directory_changes_match_brute_force(spark):
+    rnd = random.Random(9)
+    extracts = {load: {p: (rnd.choice(["x", "X", None]), rnd.choice(["g", None]))
+                       for p in "PQRSTU" if rnd.random() < 0.7} for load in (1, 27, 53, 79, 80)}
+    rows = [(load, p, *values) for load, own in extracts.items() for p, values in own.items()]
+    directory = spark.createDataFrame(rows + rows[:4] + [(53, None, "x", "g")],
+                                      "load_id long, provider_id string, specialty string, provider_group string")
+    expected = set()
+    for before, load in zip(list(extracts), list(extracts)[1:]):
+        for p in "PQRSTU":
+            old, new = extracts[before].get(p), extracts[load].get(p)
+            if old != new:
+                change = "joined" if old is None else "left" if new is None else "changed"
+                (a, b), (c, d) = old or (None, None), new or (None, None)
+                expected.add((load, p, change, a, c, b, d))
+    got = [tuple(r) for r in A.provider_directory_changes(directory).collect()]
+    assert len(got) == len(expected) and set(got) == expected
+    assert {r[2] for r in got} == {"joined", "left", "changed"}
