@@ -62,7 +62,8 @@ class Dashboard:
 
 
 def _dash(spark: SparkSession, source_dir: str, payers=None) -> Dashboard:
-    return Dashboard(ClaimsModel(spark, source_dir, materialize=True), payers)
+    """For one report: only the small KPI mart is written, never a fact."""
+    return Dashboard(ClaimsModel(spark, source_dir), payers)
 
 
 def payer_filter(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -147,7 +148,8 @@ def csv_export(spark: SparkSession, source_dir: str) -> DataFrame:
 def dashboard_refresh_export(spark: SparkSession, source_dir: str) -> DataFrame:
     """Export every non-empty dataset of the default selection; one row per dataset
     with the export folder (NULL when skipped) and the rows written."""
-    dash = _dash(spark, source_dir)
+    # Five datasets read the facts, so these are written once.
+    dash = Dashboard(ClaimsModel(spark, source_dir, materialize=True))
     base = job_dir(spark, "dashboard")
 
     def export(item):
