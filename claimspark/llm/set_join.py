@@ -11,7 +11,8 @@ pairs that straddle it.  For each band a cost estimate chooses how many segments
 there are and how many of them are indexed with deletions: small sets use a few
 large segments with deletions, large sets many plain ones.  Segments of fewer
 than two shingles match too much and are skipped; a set that needs them to
-reach H + 1 is matched over its skipped segments with other such sets only.
+reach H + 1, with H for the largest partner it can have, is matched over its
+skipped segments with other such sets only.
 
 Candidates are compared exactly.  Large groups of near copies are first linked
 through one member per segment, so that only members which are still apart are
@@ -62,51 +63,65 @@ def shingles(text: str, size: int) -> np.ndarray:
     return np.unique(total)
 
 
-class Band(NamedTuple):
-    """Set sizes from low to high, and how their sets are cut."""
+class Sizes(NamedTuple):
+    """Set sizes from low to high.  Sets of ``edge`` and more look for smaller ones only."""
 
-    number: int
     low: int
     high: int
-    differences: int
+    edge: int
+
+    def differences(self, size: int, percent: int) -> int:
+        """In how many shingles a set may differ from any that it links with here."""
+        partner = min(size * 100 // percent, self.high if size < self.edge else self.edge - 1)
+        return (100 - percent) * (size + partner) // (100 + percent)
+
+
+class Band(NamedTuple):
+    """A range of sizes, and how its sets are cut."""
+
+    number: int
+    sizes: Sizes
     segments: int
     deletions: int  # so many of the segments are indexed with deletions
 
 
-def _layout(low: int, high: int, differences: int) -> tuple[int, int]:
+def _layout(sizes: Sizes, percent: int) -> tuple[int, int]:
     """Segments and those with deletions: fewest index entries that suffice."""
+    typical = {sizes.low, (sizes.low + sizes.high) // 2, sizes.high}
+    needs = {size: sizes.differences(size, percent) + 1 for size in typical}
+    most = max(needs.values())
     best = (math.inf, 0, 0)
-    need = differences + 1
-    for segments in sorted({math.ceil(need * share / 50) for share in range(25, 101)}):
-        mean = low / segments
-        chance = [math.exp(-mean) * mean**k / math.factorial(k) for k in range(SKIPPED + 2)]
-        skipped, single = sum(chance[:-1]), chance[-1]
-        for deletions in {0, segments // 4, segments // 2, segments}:
-            if segments + deletions < need:
+    for segments in sorted({math.ceil(most * share / 50) for share in range(25, 101)}):
+        for deletions in {0, segments // 8, segments // 4, segments // 2, segments}:
+            if segments + deletions < max(most, sizes.differences(sizes.edge - 1, percent) + 1):
                 continue
-            worth = segments * (1 - skipped) + deletions * (1 - skipped - single)
-            short = max(0.0, need + SPARE * math.sqrt(segments * skipped + 0.01) - worth)
-            entries = segments + deletions * high / segments
-            best = min(best, (entries + high * short, segments, deletions))
+            cost = 0.0
+            for size, need in needs.items():
+                mean = size / segments
+                chance = [math.exp(-mean) * mean**k / math.factorial(k) for k in range(SKIPPED + 2)]
+                skipped, single = sum(chance[:-1]), chance[-1]
+                worth = segments * (1 - skipped) + deletions * (1 - skipped - single)
+                short = max(0.0, need + SPARE * math.sqrt(segments * skipped + 0.01) - worth)
+                cost += segments + deletions * mean + size * short
+            best = min(best, (cost, segments, deletions))
     return best[1], best[2]
 
 
 @lru_cache(maxsize=4)
 def bands(percent: int) -> list[Band]:
     """Bands of sizes up to 2**31 for a similarity of ``percent`` / 100."""
-    def band(low: int, high: int, total: int) -> None:
-        differences = (100 - percent) * total // (100 + percent)
-        if differences:  # else only equal sets can link
-            found.append(Band(len(found), low, high, differences, *_layout(low, high, differences)))
+    def band(sizes: Sizes) -> None:
+        if sizes.differences(sizes.edge - 1, percent):  # else only equal sets can link
+            found.append(Band(len(found), sizes, *_layout(sizes, percent)))
 
     found: list[Band] = []
     low = 1
     while low < 2**31:
         high = max(low + 1, int(low * BAND_RATIO))
-        band(low, high - 1, 2 * (high - 1))
+        band(Sizes(low, high - 1, high))
         reach = (high - 1) * 100 // percent
         if reach >= high:
-            band(-(-high * percent // 100), reach, high - 1 + reach)
+            band(Sizes(-(-high * percent // 100), reach, high))
         low = high
     return found
 
@@ -115,9 +130,10 @@ def index_keys(items: np.ndarray, percent: int) -> np.ndarray:
     """The index entries of a set; sets that link share at least one."""
     keys = [np.zeros(0, np.uint64)]
     for b in bands(percent):
-        if b.low > len(items):
+        if b.sizes.low > len(items):
             break
-        if len(items) > b.high:
+        differences = b.sizes.differences(len(items), percent)
+        if len(items) > b.sizes.high or not differences:
             continue
         spot = (_mix(items + np.uint64(b.number)) >> np.uint64(32)) * np.uint64(b.segments)
         segment = (spot >> np.uint64(32)).astype(np.int64)
@@ -133,7 +149,7 @@ def index_keys(items: np.ndarray, percent: int) -> np.ndarray:
         less_salt, less_size = salt[segment[inside]], size[segment[inside]] - 1
         keys += [_mix(content + salt)[size > SKIPPED], _mix(less + less_salt)[less_size > SKIPPED]]
         worth = (size > SKIPPED).sum() + (size[:b.deletions] > SKIPPED + 1).sum()
-        if worth <= b.differences:
+        if worth <= differences:
             apart = np.uint64(0x5851F42D4C957F2D)  # seen by other such sets only
             keys += [_mix(content + salt + apart)[size <= SKIPPED],
                      _mix(less + less_salt + apart)[less_size <= SKIPPED]]
@@ -154,25 +170,46 @@ def _reaches(both: Column, sizes: Column, percent: int) -> Column:
     return 100 * both >= percent * (sizes - both)
 
 
-def shingle_classes(df: DataFrame, size: int, percent: int, id_col: str = "doc_id",
-                    text_col: str = "text") -> DataFrame:
-    """Per row: ``id_col``, ``n_shingles``, ``class`` (equal for equal sets; null
-    for an empty one) and ``keys``, its index entries."""
+def _class(items: np.ndarray) -> int | None:
+    """Equal for equal sets; None for an empty one."""
+    if not len(items):
+        return None
+    return int(_mix(_mix(items).sum(dtype=np.uint64, keepdims=True)).view(np.int64)[0])
+
+
+def shingle_classes(texts: DataFrame, size: int) -> DataFrame:
+    """Per row of (id, body): ``id``, ``n_shingles`` and the ``class`` of its set."""
+    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = []
+            for text in batch["body"]:
+                items = shingles(text, size)
+                found.append((len(items), _class(items)))
+            yield pd.DataFrame({"id": batch["id"].array, "n_shingles": [n for n, _ in found],
+                                "class": pd.array([c for _, c in found], "Int64")})
+
+    kind = texts.schema["id"].dataType.simpleString()
+    return texts.mapInPandas(scan, f"id {kind}, n_shingles long, class long")
+
+
+def index_entries(texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """The rows (class, key) of the index.
+
+    They take several times the room of the texts, so they go straight into the
+    shuffle that brings equal keys together and are never written as a table.
+    """
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for at in range(0, len(batch), 512):
-                part = batch.iloc[at:at + 512]
-                sets = [shingles(text, size) for text in part["body"]]
-                yield pd.DataFrame({
-                    "id": part["id"].array, "n_shingles": [len(s) for s in sets],
-                    "class": pd.array([int(_mix(_mix(s).sum(dtype=np.uint64, keepdims=True))
-                                           .view(np.int64)[0]) if len(s) else None
-                                       for s in sets], "Int64"),
-                    "keys": [index_keys(s, percent).view(np.int64) for s in sets]})
+                sets = [shingles(text, size) for text in batch["body"].iloc[at:at + 512]]
+                sets = [items for items in sets if len(items)]
+                keys = [index_keys(items, percent).view(np.int64) for items in sets]
+                if keys:
+                    classes = np.array([_class(items) for items in sets], np.int64)
+                    yield pd.DataFrame({"class": np.repeat(classes, [len(k) for k in keys]),
+                                        "key": np.concatenate(keys)})
 
-    rows = df.select(F.col(id_col).alias("id"), whole_text(text_col).alias("body"))
-    kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInPandas(scan, f"id {kind}, n_shingles long, class long, keys array<long>")
+    return texts.select("body").mapInPandas(scan, "class long, key long")
 
 
 def _class_sets(df: DataFrame, classes: DataFrame, size: int) -> DataFrame:
@@ -252,15 +289,15 @@ def similar_components(df: DataFrame, size: int = 5, percent: int = 80, id_col:
     nothing.  Rows with one id are taken each; a null id stays null unless the
     row is linked.  Equal 64-bit hashes are taken for equal words and sets.
     """
-    rows = stored(shingle_classes(df, size, percent, id_col, text_col), "classes")
-    entries = rows.where("class is not null").select("class", F.explode("keys").alias("key"))
+    texts = df.select(F.col(id_col).alias("id"), whole_text(text_col).alias("body"))
+    rows = stored(shingle_classes(texts, size), "classes")
+    entries = index_entries(texts, size, percent)
     key = Window.partitionBy("key")
     shared = stored(
         entries.withColumns({"low": F.min("class").over(key), "top": F.max("class").over(key)})
         .where("low < top").select("key", "class").distinct(), "shared")
     members = rows.where("class is not null").groupBy("class").agg(F.min("id").alias("id"))
     wanted = members.join(shared.select("class").distinct(), "class", "left_semi")
-    texts = df.select(F.col(id_col).alias("id"), whole_text(text_col).alias("body"))
     sets = stored(_class_sets(texts, wanted, size).dropDuplicates(["class"]), "sets")
     roots = components(class_links(shared, sets, percent))
     least = (members.join(roots.withColumnRenamed("node", "class"), "class", "left")
