@@ -66,7 +66,7 @@ def provider_group_drift(asof_lines: DataFrame, current: DataFrame) -> DataFrame
     """Allowed totals that move between groups: group on the service date vs now."""
     cur = current.select("provider_id", F.col("provider_group").alias("current_group"))
     paired = asof_lines.withColumnRenamed("provider_group", "asof_group").join(
-        F.broadcast(cur), on="provider_id", how="inner")
+        cur, on="provider_id", how="inner")
     return (paired.where(~F.col("asof_group").eqNullSafe(F.col("current_group")))
             .groupBy("asof_group", "current_group")
             .agg(F.count(F.lit(1)).alias("claim_lines"),
@@ -90,15 +90,17 @@ def readmission_30_day(stays: DataFrame, days: int = 30) -> DataFrame:
                           F.col("ip_claim_id").alias("ord"),
                           F.lit(None).cast("string").alias("ip_claim_id"),
                           F.lit(None).cast("date").alias("discharge_date"), adm.alias("adm"))
-    events = discharges.unionByName(admissions)
-    w = (Window.partitionBy("member_id").orderBy("t", "kind", "ord")
-         .rowsBetween(1, Window.unboundedFollowing))
-    nxt = events.select(
-        "*", *[F.nth_value("adm", i, ignoreNulls=True).over(w).alias(f"_c{i}") for i in (1, 2, 3)])
-    idx = nxt.where(F.col("kind") == 0)
-    pick = F.coalesce(*[F.when(F.col(f"_c{i}.id") != F.col("ip_claim_id"), F.col(f"_c{i}"))
-                        for i in (1, 2, 3)])
-    out = idx.select("ip_claim_id", "member_id", "discharge_date", pick.alias("_r"))
+    events = discharges.unionByName(admissions.where("adm.id is not null"))
+    # Read backwards, what follows an event is a running value.
+    later = (Window.partitionBy("member_id").orderBy(F.desc("t"), F.desc("kind"), F.desc("ord"))
+             .rowsBetween(Window.unboundedPreceding, -1))
+    events = events.withColumn("_next", F.last("adm", ignorenulls=True).over(later))
+    # The next admission of another stay, kept at the last admission before it.
+    events = events.withColumn("_turn", F.when(F.col("_next.id") != F.col("adm.id"), F.col("_next")))
+    events = events.withColumn("_other", F.last("_turn", ignorenulls=True).over(later))
+    pick = F.when(F.col("_next.id") != F.col("ip_claim_id"), F.col("_next")).otherwise(F.col("_other"))
+    out = events.where("kind = 0 and ip_claim_id is not null").select(
+        "ip_claim_id", "member_id", "discharge_date", pick.alias("_r"))
     out = out.where(F.col("_r").isNotNull()
                     & (F.col("_r.d") <= F.date_add(F.col("discharge_date"), days)))
     return out.select(

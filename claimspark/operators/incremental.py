@@ -196,16 +196,33 @@ def _max_or_none(a, b):
 
 def _latest_after_each_run(spark: SparkSession, rows: DataFrame, runs: list,
                            date_col: str) -> dict:
-    """Latest date of the target after each run, from kept rows and their lifetimes."""
+    """Latest date of the target after each run, from kept rows and their lifetimes.
+
+    A lifetime is a range of runs.  Two blocks of 2^level runs cover it, so n runs
+    leave at most n log n blocks, whose dates are then handed down to single runs.
+    """
     if not runs:
         return {}
     spans = rows.groupBy("load_id", "next_load").agg(F.max(date_col).alias("mx"))
-    run_df = spark.createDataFrame([(r,) for r in runs], "run bigint")
-    live = spans.join(F.broadcast(run_df),
-                      (F.col("load_id") <= F.col("run"))
-                      & (F.col("next_load").isNull() | (F.col("run") < F.col("next_load"))))
-    out = live.groupBy("run").agg(F.max("mx").alias("m")).collect()
-    return {r["run"]: r["m"] for r in out}
+    # One row per load.
+    place = spark.createDataFrame(list(zip(runs, range(len(runs)))), "run bigint, place int")
+    begin = F.broadcast(place.select(F.col("run").alias("load_id"), F.col("place").alias("begin")))
+    end = F.broadcast(place.select(F.col("run").alias("next_load"), F.col("place").alias("end")))
+    spans = spans.join(begin, "load_id", "left").join(end, "next_load", "left").select(
+        "mx", F.coalesce("begin", F.lit(0)).alias("begin"),
+        F.coalesce("end", F.lit(len(runs))).alias("end"))
+    level = F.length(F.bin(F.col("end") - F.col("begin"))) - 1
+    blocks = (spans.where("begin < end").withColumn("level", level)
+              .select("level", "mx", F.explode(F.expr("array(begin, end - shiftleft(1, level))")).alias("begin"))
+              .groupBy("level", "begin").agg(F.max("mx").alias("mx")).collect())
+    latest = {(b["level"], b["begin"]): b["mx"] for b in blocks}
+    for level in range(len(runs).bit_length() - 1, 0, -1):
+        for begin in range(len(runs)):
+            top = latest.get((level, begin))
+            for half in (begin, begin + 2 ** (level - 1)):
+                if top is not None:
+                    latest[level - 1, half] = _max_or_none(latest.get((level - 1, half)), top)
+    return {run: latest.get((0, at)) for at, run in enumerate(runs)}
 
 
 def missed_by_lookback(result: ReplayResult, keys: list[str], date_col: str,

@@ -1,58 +1,40 @@
-"""Provider attribution joins: present version and version valid on a date."""
+"""Provider attribution joins: present version and version valid on a date.
+
+Spark broadcasts a side that is below its size threshold, also when it learns the
+size only at run time; beyond it, adaptive execution splits hot keys.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Provider dimensions are bounded by the directory size, not by claim volume.
-# Up to this many rows (a few columns each, well under 100 MB) a side is
-# broadcast; beyond it the join stays a sort-merge join whose hot keys
-# adaptive execution splits.
-BROADCAST_MAX_ROWS = 1_000_000
-
 OPEN_END = "9999-12-31 00:00:00"
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
-                      bound: DataFrame | None = None) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking that it is small enough.
-
-    ``bound`` is a cheaper frame with at least as many rows as ``df`` (such as
-    the raw extract a history is derived from); it is counted instead.
-    """
-    n = (bound if bound is not None else df).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-def current_provider_join(fact: DataFrame, current: DataFrame,
-                          max_broadcast_rows: int = BROADCAST_MAX_ROWS,
-                          bound: DataFrame | None = None) -> DataFrame:
+def current_provider_join(fact: DataFrame, current: DataFrame) -> DataFrame:
     """Each line with its provider's present group and specialty.
 
     ``current`` holds one open version per provider.  Inner join on the exact
     ``provider_id`` text, so lines with a NULL or unknown provider vanish.
     """
     cur = current.select("provider_id", "provider_group", "specialty")
-    cur = bounded_broadcast(cur, max_broadcast_rows, bound)
     return fact.join(cur, on="provider_id", how="inner").select(
         *fact.columns, "provider_group", "specialty")
 
 
-def provider_asof_join(fact: DataFrame, history: DataFrame, date_col: str = "claim_start_date",
-                       max_broadcast_rows: int = BROADCAST_MAX_ROWS,
-                       bound: DataFrame | None = None) -> DataFrame:
+def provider_asof_join(fact: DataFrame, history: DataFrame,
+                       date_col: str = "claim_start_date") -> DataFrame:
     """Each line with the provider version valid on its service date.
 
     A version matches when ``valid_from <= date < valid_to``; the date reads as
     midnight and an open ``valid_to`` as 9999-12-31.  Versions of one provider
     never overlap, so a line matches at most once.  The equality on
-    ``provider_id`` makes this a hash join with a range residual.
+    ``provider_id`` makes this an equality join with a range residual.
     """
     hist = history.select(
         F.col("provider_id").alias("_pid"), "provider_group", "specialty", "valid_from",
         F.coalesce(F.col("valid_to"), F.lit(OPEN_END).cast("timestamp_ntz")).alias("_valid_to"))
-    hist = bounded_broadcast(hist, max_broadcast_rows, bound)
     at = F.col(date_col).cast("timestamp_ntz")
     cond = ((F.col("provider_id") == F.col("_pid")) & (F.col("valid_from") <= at)
             & (at < F.col("_valid_to")))
@@ -60,19 +42,12 @@ def provider_asof_join(fact: DataFrame, history: DataFrame, date_col: str = "cla
         *fact.columns, "provider_group", "specialty", "valid_from")
 
 
-def member_plan_asof_join(fact: DataFrame, history: DataFrame,
-                          max_broadcast_rows: int = BROADCAST_MAX_ROWS,
-                          bound: DataFrame | None = None) -> DataFrame:
-    """Each line with the member's plan recorded in history on its service date.
-
-    Member history grows with the membership, so it is joined as a sort-merge
-    join on ``member_id`` with a range residual unless it is small.
-    """
+def member_plan_asof_join(fact: DataFrame, history: DataFrame) -> DataFrame:
+    """Each line with the member's plan recorded in history on its service date."""
     hist = history.select(
         F.col("member_id").alias("_mid"), F.col("plan_id").alias("member_plan_id"),
         "valid_from",
         F.coalesce(F.col("valid_to"), F.lit(OPEN_END).cast("timestamp_ntz")).alias("_valid_to"))
-    hist = bounded_broadcast(hist, max_broadcast_rows, bound)
     at = F.col("claim_start_date").cast("timestamp_ntz")
     cond = ((F.col("member_id") == F.col("_mid")) & (F.col("valid_from") <= at)
             & (at < F.col("_valid_to")))

@@ -1,6 +1,6 @@
 """Lazy composition of the warehouse over one folder of raw extracts.
 
-Nothing here triggers Spark work except the size checks behind broadcasts;
+Nothing here triggers Spark work unless the model materializes its tables;
 each property is a DataFrame whose plan Catalyst optimizes as a whole, so a
 mart that needs three columns of the fact reads three columns of the raw
 extracts.
@@ -105,15 +105,12 @@ class ClaimsModel:
     # joins
     @cached_property
     def lines_with_current_provider(self) -> DataFrame:
-        # Versions come from directory rows, so the raw directory bounds their number.
         return joins.current_provider_join(
-            self.fct_claim_line, history.open_versions(self.provider_history_table),
-            bound=self.raw.providers)
+            self.fct_claim_line, history.open_versions(self.provider_history_table))
 
     @cached_property
     def lines_with_asof_provider(self) -> DataFrame:
-        return joins.provider_asof_join(self.fct_claim_line, self.provider_history_table,
-                                        bound=self.raw.providers)
+        return joins.provider_asof_join(self.fct_claim_line, self.provider_history_table)
 
     # marts
     @cached_property

@@ -38,3 +38,12 @@ def test_fact_build_shuffles_each_side_once_on_claim_id(spark, small_dir):
     exchanges = [line for line in p.split("\n") if "Exchange hashpartitioning" in line]
     assert len(exchanges) == 2
     assert all("hashpartitioning(claim_id" in line for line in exchanges)
+
+
+def test_marts_keep_their_stated_order(spark, small_dir):
+    m = model.ClaimsModel(spark, small_dir)
+    paid = [r.paid_sum for r in m.mart_financial_kpis.collect() if r.paid_sum is not None]
+    assert paid and paid == sorted(paid, reverse=True)
+    months = [tuple((r[k] is None, r[k]) for k in marts.MONTHLY_KEYS) for r in m.mart_monthly_trends.collect()]
+    plain = [key for key in months if not any(missing for missing, _ in key)]
+    assert plain and plain == sorted(plain)
