@@ -25,11 +25,13 @@ from claimspark.llm.common import stored, whole_text
 
 SYMBOLS = "#*$%&|<>"
 VECTOR = ["word_length", "symbol_share", "repeated_lines", "repeated_words"]
-SPREAD = [0.08, 0.08, 0.12, 0.12]  # least standard deviation that a group is given
+# Least standard deviation that a group is given: what chance alone leaves in a text of about
+# 100 words on six lines.  Most texts repeat nothing, so the nearer half shows no spread there.
+SPREAD = [0.05, 0.02, 0.2, 0.12]
 GROUP = ["group_lang", "group_source"]
 TURNS = 4
 LEAST_ROWS = 50  # smaller groups have no estimate, so they reject nothing
-OUTSIDE = 1e-6  # share of normally distributed texts that would be rejected
+OUTSIDE = 1e-3  # share of normally distributed texts that would be rejected
 
 
 def chi_square(p: float, k: int) -> float:

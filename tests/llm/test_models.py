@@ -105,6 +105,14 @@ def test_outliers_are_rejected_and_ordinary_texts_kept(spark):
     assert not kept[2000] and not kept[2001] and kept[2002]  # the last has no group to compare with
 
 
+def test_distance_rejects_bad_documents_and_keeps_good_ones(spark, corpus):
+    docs = spark.read.parquet(f"{corpus}/documents.parquet").withColumn("source", F.lit("web"))
+    labels = spark.read.parquet(f"{corpus}/labels.parquet")  # the method never sees them
+    rows = outliers.quality_rules(docs).where("not base_failed").join(labels, "doc_id").collect()
+    good, bad = [r.kept for r in rows if r.quality == 1], [r.kept for r in rows if r.quality == 0]
+    assert len(bad) > 20 and np.mean(good) > 0.97 and np.mean(bad) < 0.05
+
+
 def test_odd_texts_are_judged(texts, no_texts):
     rows = outliers.quality_rules(texts).collect()
     assert len(rows) == texts.count() and all(r.kept is not None for r in rows)
