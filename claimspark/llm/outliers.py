@@ -6,7 +6,8 @@ statistics of ordinary texts of one language and source spread: starting from
 medians, it fits a mean and covariance to the half of the texts that lie
 closest, and repeats this until the half settles.  Texts far from that centre by
 Mahalanobis distance are rejected.  Outliers thus can't hide by widening the
-spread themselves.
+spread themselves.  Where a language and source have few texts, these are compared
+with all of their language, or with all texts if that has few as well.
 """
 
 from __future__ import annotations
@@ -25,12 +26,12 @@ from claimspark.llm.common import stored, whole_text
 
 SYMBOLS = "#*$%&|<>"
 VECTOR = ["word_length", "symbol_share", "repeated_lines", "repeated_words"]
-# Least standard deviation that a group is given: what chance alone leaves in a text of about
+# Least standard deviation of an estimate: what chance alone leaves in a text of about
 # 100 words on six lines.  Most texts repeat nothing, so the nearer half shows no spread there.
 SPREAD = [0.05, 0.02, 0.2, 0.12]
 GROUP = ["group_lang", "group_source"]
 TURNS = 4
-LEAST_ROWS = 50  # smaller groups have no estimate, so they reject nothing
+LEAST_ROWS = 50  # smaller groups are compared with a wider one
 OUTSIDE = 1e-3  # share of normally distributed texts that would be rejected
 
 
@@ -89,17 +90,37 @@ def _vector() -> list[Column]:
 
 
 def _distance() -> Column:
-    """Squared Mahalanobis distance from the joined group's centre."""
+    """Squared Mahalanobis distance from the joined estimate's centre."""
     off = [F.col(v) - F.col("centre")[i] for i, v in enumerate(VECTOR)]
     k = len(VECTOR)
     return sum((off[i] * off[j] * F.col("inverse")[i * k + j] for i in range(k) for j in range(k)),
                F.lit(0.0))
 
 
+def _scopes(rows: DataFrame) -> DataFrame:
+    """Which texts each group is compared with, as ``scope``: those of its language
+    and source (an array of both), of its language (an array of one) or all (an
+    empty array), whichever is the first with ``LEAST_ROWS`` that pass the rules."""
+    sizes = stored(rows.groupBy(*GROUP).agg(F.count_if(~F.col("base_failed")).alias("n")), "sizes")
+    languages = sizes.groupBy(GROUP[0]).agg(F.sum("n").alias("n_lang"))
+    return stored(sizes.join(languages, GROUP[0]).select(
+        *GROUP, F.when(F.col("n") >= LEAST_ROWS, F.array(*GROUP))
+        .when(F.col("n_lang") >= LEAST_ROWS, F.array(GROUP[0]))
+        .otherwise(F.array().cast("array<string>")).alias("scope")), "scopes")
+
+
+def _compared(rows: DataFrame, scopes: DataFrame) -> DataFrame:
+    """The vectors of every scope in use; a text may belong to up to three."""
+    wider = F.explode(F.array(F.array(*GROUP), F.array(GROUP[0]), F.array().cast("array<string>")))
+    members = scopes.select(*GROUP, wider.alias("scope")).join(
+        scopes.select("scope").distinct(), "scope", "left_semi")
+    return stored(rows.join(members, GROUP).select("scope", *VECTOR), "compared")
+
+
 def _fitted(rows: DataFrame) -> DataFrame:
-    """Mean and inverse covariance of each group's rows."""
+    """Mean and inverse covariance of each scope's rows."""
     pairs = list(combinations_with_replacement(range(len(VECTOR)), 2))
-    sums = rows.groupBy(*GROUP).agg(
+    sums = rows.groupBy("scope").agg(
         F.array(*(F.avg(v) for v in VECTOR)).alias("centre"),
         F.array(*(F.covar_pop(VECTOR[i], VECTOR[j]) for i, j in pairs)).alias("spread"))
 
@@ -111,48 +132,52 @@ def _fitted(rows: DataFrame) -> DataFrame:
                 for (i, j), value in zip(pairs, spread):
                     table[i, j] = table[j, i] = value
                 inverses.append(np.linalg.inv(table + np.diag(np.square(SPREAD))).ravel())
-            yield batch[[*GROUP, "centre"]].assign(inverse=inverses)
+            yield batch[["scope", "centre"]].assign(inverse=inverses)
 
-    return sums.mapInPandas(invert, "group_lang string, group_source string, "
-                                    "centre array<double>, inverse array<double>")
+    return sums.mapInPandas(invert, "scope array<string>, centre array<double>, inverse array<double>")
 
 
 def _near_half(measured: DataFrame) -> DataFrame:
-    """The rows whose distance is at most their group's median."""
-    middle = measured.groupBy(*GROUP).agg(F.percentile_approx("distance", 0.5, 10_000).alias("middle"))
-    return measured.join(middle, GROUP).where("distance <= middle")
+    """The rows whose distance is at most their scope's median.
+
+    Once written, the medians are known to be few, and the join needn't bring a
+    scope's rows together.
+    """
+    middle = measured.groupBy("scope").agg(F.percentile_approx("distance", 0.5, 10_000).alias("middle"))
+    return measured.join(stored(middle, "medians"), "scope").where("distance <= middle")
 
 
-def robust_groups(rows: DataFrame) -> DataFrame:
-    """Per group: ``centre``, ``inverse`` and ``middle``, the median distance.
+def robust_estimates(rows: DataFrame) -> DataFrame:
+    """Per scope: ``centre``, ``inverse`` and ``middle``, the median distance.
 
-    A group's rows are only ever summed up or compared with its estimate, so one
-    group may hold most of the table.
+    A scope's rows are only ever summed up or compared with its estimate, so one
+    scope may hold the whole table.  The nearer half must outnumber the
+    statistics, which only a table of under nine texts can fail to give.
     """
-    start = rows.groupBy(*GROUP).agg(
+    start = rows.groupBy("scope").agg(
         F.count("*").alias("n"), *(F.percentile_approx(v, 0.5, 10_000).alias(f"mid_{v}") for v in VECTOR))
-    start = start.where(F.col("n") >= LEAST_ROWS)
+    start = start.where(F.col("n") > 2 * len(VECTOR))
     plain = np.diag(1 / np.square(SPREAD)).ravel().tolist()
-    groups = start.select(*GROUP, F.array(*(f"mid_{v}" for v in VECTOR)).alias("centre"),
-                          F.array(*map(F.lit, plain)).alias("inverse"))
+    found = start.select("scope", F.array(*(f"mid_{v}" for v in VECTOR)).alias("centre"),
+                         F.array(*map(F.lit, plain)).alias("inverse"))
     for turn in range(TURNS):
-        measured = rows.join(stored(groups, f"groups_{turn}"), GROUP).withColumn("distance", _distance())
-        groups = _fitted(_near_half(measured))
-    groups = stored(groups, "groups")
-    middle = (rows.join(groups, GROUP).withColumn("distance", _distance()).groupBy(*GROUP)
+        measured = rows.join(stored(found, f"estimates_{turn}"), "scope").withColumn("distance", _distance())
+        found = _fitted(_near_half(measured))
+    found = stored(found, "last_estimates")
+    middle = (rows.join(found, "scope").withColumn("distance", _distance()).groupBy("scope")
               .agg(F.percentile_approx("distance", 0.5, 10_000).alias("middle")))
-    return stored(groups.join(middle, GROUP), "estimates")
+    return stored(found.join(middle, "scope"), "estimates")
 
 
 def quality_rules(df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   lang_col: str = "lang", source_col: str = "source") -> DataFrame:
-    """Judge every text by fixed rules, then by its distance from its group.
+    """Judge every text by fixed rules, then by its distance from texts like it.
 
     Returns ``id_col``, the statistics, ``base_failed`` (fewer than 50 words, or
-    over half of the words in repeated three-word windows), ``distance`` (null
-    without an estimate) and ``kept``.  Null texts count as empty, a null
-    language or source as the empty name; groups of fewer than 50 texts that
-    pass the rules reject none.  Rows of one id are judged each.
+    over half of the words in repeated three-word windows), ``distance`` and
+    ``kept``.  Null texts count as empty, a null language or source as the empty
+    name.  If under nine texts in all pass the rules, ``distance`` is null and
+    the rules alone decide.  Rows of one id are judged each.
     """
     rows = df.select(
         F.col(id_col).alias("id"), F.coalesce(F.col(lang_col), F.lit("")).alias(GROUP[0]),
@@ -161,11 +186,12 @@ def quality_rules(df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     rows = rows.withColumns(dict(zip(VECTOR, _vector()))).withColumn(
         "base_failed", F.expr("n_words < 50 or 100 * n_repeat_words > 50 * n_words"))
     rows = stored(rows, "statistics")
-    groups = robust_groups(rows.where("not base_failed"))
+    scopes = _scopes(rows)
+    estimates = robust_estimates(_compared(rows.where("not base_failed"), scopes))
     # The nearer half underrates the spread; the median distance sets it right.
     scale = F.greatest(F.lit(1.0), F.col("middle") / chi_square(0.5, len(VECTOR)))
     distance = (_distance() / scale).alias("distance")
-    return (rows.join(groups, GROUP, "left").select("*", distance)
+    return (rows.join(scopes.join(estimates, "scope"), GROUP, "left").select("*", distance)
             .select(F.col("id").alias(id_col), "n_words", "word_chars", "n_symbols", "n_dup_lines",
                     "n_repeat_words", "base_failed", "distance",
                     (~F.col("base_failed") & F.coalesce(

@@ -102,17 +102,32 @@ def test_outliers_are_rejected_and_ordinary_texts_kept(spark):
     kept = {r.doc_id: r.kept for r in found.collect()}
     assert len(kept) == len(rows)
     assert all(kept[i] for i in range(300)) and not any(kept[1000 + i] for i in range(60))
-    assert not kept[2000] and not kept[2001] and kept[2002]  # the last has no group to compare with
+    assert not kept[2000] and not kept[2001] and not kept[2002]  # the last is alone in its language
 
 
 def test_distance_rejects_bad_documents_and_keeps_good_ones(spark, corpus):
-    docs = spark.read.parquet(f"{corpus}/documents.parquet").withColumn("source", F.lit("web"))
+    docs = spark.read.parquet(f"{corpus}/documents.parquet")  # under 50 for each language and source
     labels = spark.read.parquet(f"{corpus}/labels.parquet")  # the method never sees them
     rows = outliers.quality_rules(docs).where("not base_failed").join(labels, "doc_id").collect()
     good, bad = [r.kept for r in rows if r.quality == 1], [r.kept for r in rows if r.quality == 0]
     assert len(bad) > 20 and np.mean(good) > 0.97 and np.mean(bad) < 0.05
 
 
+def test_small_groups_are_compared_with_their_language_then_with_all(spark):
+    pick = random.Random(3)
+    text = lambda size: " ".join("x" * (size + pick.randint(0, 4)) + str(pick.randrange(10**3)) for _ in range(120))
+    rows = [(i, text(2), "en", f"site{i % 20}") for i in range(200)]
+    rows += [(1000 + i, text(30), "de", f"site{i % 20}") for i in range(60)]
+    rows += [(2000, text(30), "en", "site1"), (2001, text(2), "de", "site1"),
+             (2002, text(2), "fr", "site1"), (2003, text(90), "fr", None)]
+    schema = "doc_id long, text string, lang string, source string"
+    found = outliers.quality_rules(spark.createDataFrame(rows, schema)).collect()
+    assert {r.doc_id for r in found if not r.kept} == {2000, 2001, 2003}
+    assert all(r.distance is not None for r in found)
+    few = outliers.quality_rules(spark.createDataFrame(rows[-4:], schema)).collect()
+    assert len(few) == 4 and all(r.kept and r.distance is None for r in few)
+
+
 def test_odd_texts_are_judged(texts, no_texts):
     rows = outliers.quality_rules(texts).collect()
     assert len(rows) == texts.count() and all(r.kept is not None for r in rows)
