@@ -4,6 +4,7 @@ A store keeps, for every line long enough to matter, which documents hold it
 (``references``) and how many they are (``counts``).  Lines are dealt over
 shards by hash, and a cuckoo filter per shard remembers the lines it has seen:
 a line that the filter doesn't know is new and needs no lookup in the counts.
+For the others the counts decide, as the filter may take a new line for known.
 Documents can be inserted in batches and deleted again; the counts stay exact,
 so what was a repeated line before a deletion may be an ordinary one after it.
 """
@@ -32,6 +33,10 @@ class CuckooFilter:
     Each hash leaves a 16-bit fingerprint in one of two buckets of four.  A
     fingerprint that finds both full moves another one to its other bucket.
     When a table is full, the filter goes on in a new one of twice the size.
+
+    Hashes that share a fingerprint and buckets in one table share them in all
+    smaller ones too.  Looking in the largest first, ``remove`` may therefore
+    take the fingerprint of another hash, but leaves one that stands for it.
     """
 
     SLOTS, MOVES = 4, 200
@@ -53,7 +58,7 @@ class CuckooFilter:
         return mark, first, first ^ (mark * 0x5BD1E995 & (buckets - 1))
 
     def _find(self, key: int) -> tuple[array, int] | None:
-        for table in self.tables:
+        for table in reversed(self.tables):
             mark, *buckets = self._places(key, table)
             for b in buckets:
                 for slot in range(4 * b, 4 * b + 4):
@@ -123,21 +128,21 @@ def new_store(spark: SparkSession, lines: int = LINES_PER_SHARD, least: int = 40
                      lines // LINES_PER_SHARD + 1, least)
 
 
-def _filtered(store: LineStore, changes: DataFrame) -> DataFrame:
-    """Tell known from new keys and bring the filters up to date.
+def _filtered(store: LineStore, changes: DataFrame, all_new: bool = False) -> DataFrame:
+    """Tell new keys from those that may be known and bring the filters up to date.
 
     ``changes`` has ``key``, ``change`` and ``gone`` (no document is left).
     Returns them with ``known``, and a row per shard that has its new filter.
+    Keys that may be known are not added, unless ``all_new`` says that they are new.
     """
     def update(changed: pd.DataFrame, kept: pd.DataFrame) -> pd.DataFrame:
         known_lines = CuckooFilter(kept["filter"].iloc[0] if len(kept) else b"")
-        known = []
-        for key, gone in zip(changed["key"], changed["gone"]):
-            short = int.from_bytes(key[:8], "little")
-            known.append(short in known_lines)
+        shorts = [int.from_bytes(key[:8], "little") for key in changed["key"]]
+        known = [short in known_lines for short in shorts]  # before any of them is added
+        for short, gone, held in zip(shorts, changed["gone"], known):
             if gone:
                 known_lines.remove(short)
-            elif not known[-1]:
+            elif all_new or not held:
                 known_lines.add(short)
         shard = int((changed if len(changed) else kept)["shard"].iloc[0])
         rows = changed[["shard", "key", "change"]].assign(known=known, filter=None)
@@ -172,10 +177,17 @@ def insert(store: LineStore, df: DataFrame, id_col: str = "doc_id",
     fresh = changes.where("not known").select("key", F.col("change").alias("n_docs"))
     known = changes.where("known").select("key", "change")
     counts = store.counts.join(known, "key", "full").select(
-        "key", (F.coalesce("n_docs", F.lit(0)) + F.coalesce("change", F.lit(0))).alias("n_docs"))
-    return store._replace(references=store.references.unionByName(added),
-                          counts=stored(counts.unionByName(fresh), "counts"),
-                          filters=changes.where("filter is not null").select("shard", "filter"))
+        "key", (F.coalesce("n_docs", F.lit(0)) + F.coalesce("change", F.lit(0))).alias("n_docs"),
+        F.col("n_docs").isNull().alias("missed"))
+    counts = stored(counts.unionByName(fresh.withColumn("missed", F.lit(False))), "counts")
+    store = store._replace(references=store.references.unionByName(added),
+                           counts=counts.select("key", "n_docs"),
+                           filters=changes.where("filter is not null").select("shard", "filter"))
+    missed = counts.where("missed").select("key", F.col("n_docs").alias("change"), F.lit(False).alias("gone"))
+    if missed.isEmpty():
+        return store
+    changes = _filtered(store, missed, all_new=True)
+    return store._replace(filters=changes.where("filter is not null").select("shard", "filter"))
 
 
 def delete(store: LineStore, ids: DataFrame, id_col: str = "doc_id") -> LineStore:

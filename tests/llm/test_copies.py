@@ -5,6 +5,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from claimspark.llm import line_store, set_join
 from claimspark.llm.links import components
@@ -108,6 +109,31 @@ def test_repeated_lines_go_and_come_back(spark, texts):
     assert counts(again) == counts(store)
 
 
+def _lines_alike_to_the_filter():
+    """Two lines with one fingerprint in the same buckets of a new filter."""
+    seen = {}
+    for i in range(10**6):
+        line = f"Line number {i} is long enough to be counted."
+        key = int.from_bytes(line_store.line_key(line, 40)[:8], "little")
+        other = seen.setdefault((key >> 48, key % 1024), line)
+        if other != line:
+            return other, line
+
+
+@pytest.mark.parametrize("batches", [[(1, 2)], [(1,), (2,)]])
+def test_lines_alike_to_the_filter_are_counted_apart(spark, batches):
+    a, b = _lines_alike_to_the_filter()
+    docs = spark.createDataFrame([(1, a), (2, b), (3, b)], "doc_id long, text string")
+    some = lambda *ids: docs.where(F.col("doc_id").isin(*ids))
+    counts = lambda s: sorted((bytes(r.key), r.n_docs) for r in s.counts.collect())
+    store = line_store.new_store(spark, 1000)
+    for ids in batches:
+        store = line_store.insert(store, some(*ids))
+    left = line_store.insert(line_store.delete(store, some(1)), some(3))
+    assert counts(left) == [(line_store.line_key(b, 40), 2)]
+    assert counts(line_store.delete(left, docs)) == counts(line_store.delete(store, docs)) == []
+
+
 def test_an_empty_store_drops_nothing(spark, texts, no_texts):
     store = line_store.insert(line_store.new_store(spark), no_texts)
     assert line_store.without_repeated_lines(store, texts).where("n_dropped > 0").count() == 0
@@ -126,3 +152,17 @@ def test_cuckoo_filter_grows_and_forgets():
         known.remove(key)
     assert all(key in known for key in keys[10_000:])
     assert sum(key in known for key in keys[:10_000]) < 60
+
+
+def test_a_grown_filter_forgets_no_other_hash():
+    pick = random.Random(5)
+    keys = list({pick.randrange(1, 40) << 48 | pick.getrandbits(15) for _ in range(20_000)})
+    known = line_store.CuckooFilter()
+    for key in keys:
+        known.add(key)
+    assert len(known.tables) > 1
+    pick.shuffle(keys)
+    while keys:
+        known.remove(keys.pop())
+        assert len(keys) % 500 or all(key in known for key in keys)
+    assert not any(map(any, known.tables))
