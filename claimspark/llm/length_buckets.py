@@ -1,59 +1,65 @@
 """Length buckets of least padding, and token-budget batches inside them.
 
 Sequences that are padded to a common length waste the difference.  The global
-histogram of lengths is small, so dynamic programming can try every choice of
-bucket boundaries and keep the one with the least padding overall.
+histogram of lengths is small, as a corpus of n tokens has at most about the root
+of 2n different ones.  Dynamic programming over it finds the bucket boundaries with
+the least padding overall.
 """
 
 from __future__ import annotations
 
+from itertools import accumulate
 from typing import NamedTuple
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from claimspark.llm.common import stored
 
-EXACT = 256  # lengths up to here are boundaries of their own
 ROWS_PER_GROUP = 50_000  # documents of a bucket that one task puts into batches
 
 
-def grid(length: Column) -> Column:
-    """Round a length up to at most 64 values for each doubling.
-
-    This bounds the histogram by the logarithm of the longest text.
-    """
-    step = F.pow(F.lit(2.0), F.greatest(F.floor(F.log2(length.cast("double"))) - 6, F.lit(0)))
-    rounded = (F.ceil(length / step) * step).cast("long")
-    return F.when(length <= EXACT, F.greatest(length, F.lit(1))).otherwise(rounded).cast("long")
-
-
 class Bucket(NamedTuple):
     longest: int  # documents are padded to this length
     rows: int
 
 
-def best_buckets(lengths: np.ndarray, rows: np.ndarray, buckets: int) -> list[Bucket]:
+def _last_starts(lengths: list[int], seen: list[int], best: list[int]) -> tuple[list[int], list[int]]:
+    """Allow one bucket more than ``best``, the least totals up to each length.
+
+    Returns the new totals and where each one's last bucket starts.  A last
+    bucket from i to j costs best[i - 1] + lengths[j] * (seen[j + 1] - seen[i]):
+    for each i a line over lengths[j], and later ones fall more steeply.  So only
+    the lower envelope is kept, and the search along it never goes back.
+    """
+    lines, at, totals, starts = [], 0, best[:1], [0]
+    for j in range(1, len(lengths)):
+        slope, base = seen[j], best[j - 1]
+        while len(lines) > 1:
+            (s1, b1, _), (s2, b2, _) = lines[-2:]
+            if (base - b1) * (s2 - s1) > (b2 - b1) * (slope - s1):
+                break
+            lines.pop()
+        lines.append((slope, base, j))
+        at, x = min(at, len(lines) - 1), lengths[j]
+        while at + 1 < len(lines) and lines[at + 1][1] - lines[at + 1][0] * x <= lines[at][1] - lines[at][0] * x:
+            at += 1
+        totals.append(lines[at][1] + x * (seen[j + 1] - lines[at][0]))
+        starts.append(lines[at][2])
+    return totals, starts
+
+
+def best_buckets(lengths: list[int], rows: list[int], buckets: int) -> list[Bucket]:
     """Boundaries that minimise the padded total of a histogram in ascending order."""
-    n = len(lengths)
-    if not n:
-        return []
-    seen = np.concatenate([[0], np.cumsum(rows)]).astype(np.float64)
-    # cost[i, j]: lengths i to j (both included) padded to the longest of them.
-    cost = lengths[None, :] * (seen[None, 1:] - seen[:-1, None])
-    cost[np.tril_indices(n, -1)] = np.inf
-    best, cuts = cost[0], []
-    for _ in range(min(buckets, n) - 1):
-        total = np.concatenate([[np.inf], best[:-1]])[:, None] + cost
-        cuts.append(total.argmin(axis=0))
-        best = np.minimum(total.min(axis=0), best)
-        cuts[-1] = np.where(total.min(axis=0) <= best, cuts[-1], -1)
-    found, j = [], n - 1
+    lengths, seen = list(map(int, lengths)), [0, *accumulate(map(int, rows))]
+    best = [length * n for length, n in zip(lengths, seen[1:])]
+    starts = [[0] * len(lengths)]
+    for _ in range(min(buckets, len(lengths)) - 1):
+        best, last = _last_starts(lengths, seen, best)
+        starts.append(last)
+    found, j = [], len(lengths) - 1
     while j >= 0:
-        i = int(cuts.pop()[j]) if cuts else 0
-        if i < 0:
-            continue  # one bucket fewer is as good
-        found.append(Bucket(int(lengths[j]), int(seen[j + 1] - seen[i])))
+        i = starts.pop()[j]
+        found.append(Bucket(lengths[j], seen[j + 1] - seen[i]))
         j = i - 1
     return found[::-1]
 
@@ -71,9 +77,9 @@ def length_batches(df: DataFrame, length_col: str, buckets: int = 16, budget: in
     rows = df.select(F.col(id_col).alias("id"),
                      F.coalesce(F.col(length_col).cast("long"), F.lit(0)).alias("n_tokens"))
     # Written once: the lengths are read for the histogram and again for the batches.
-    rows = stored(rows, "lengths").withColumn("padded", grid(F.col("n_tokens")))
+    rows = stored(rows, "lengths").withColumn("padded", F.greatest("n_tokens", F.lit(1).cast("long")))
     histogram = sorted((r.padded, r["count"]) for r in rows.groupBy("padded").count().collect())
-    found = best_buckets(*np.array(histogram, np.int64).reshape(-1, 2).T, buckets)
+    found = best_buckets([n for n, _ in histogram], [n for _, n in histogram], buckets)
     bucket, groups, fits = (F.lit(None).cast("long") for _ in range(3))
     for b in reversed(found):
         inside = F.col("padded") <= b.longest

@@ -1,6 +1,7 @@
 """Token counts, packed ids and located pieces against the tokenizer libraries."""
 
 import itertools
+import random
 import zlib
 
 import numpy as np
@@ -123,3 +124,10 @@ def test_batches_keep_the_budget_and_every_row(texts):
 
 def test_no_documents_make_no_batches(no_texts):
     assert length_buckets.length_batches(no_texts, "n_chars").count() == 0
+
+
+def test_long_documents_are_padded_to_the_longest_of_their_bucket(spark):
+    pick = random.Random(6)
+    lengths = [pick.choice([257, 1001, 1003, 5001, 70_001]) for _ in range(200)]
+    rows = length_buckets.length_batches(spark.createDataFrame(list(enumerate(lengths)), "doc_id long, n long"), "n")
+    assert all(r.bucket == r.n_tokens for r in rows.collect())
