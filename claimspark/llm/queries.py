@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from claimspark.llm import (bpe_counts, cotraining, language_crf, length_buckets, line_store,
+from claimspark.llm import (batched_bpe, bpe_counts, cotraining, language_crf, length_buckets, line_store,
                             outliers, piece_offsets, set_join, token_blocks)
 from claimspark.llm.common import documents, tokenizer_file, whole_text
 
@@ -75,3 +75,10 @@ def piece_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def byte_pair_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Byte-pair ids of every document and the text that they decode to."""
+    found = batched_bpe.encode_and_decode(documents(spark, source_dir), tokenizer_file(BYTE_BPE))
+    return found.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -10,7 +10,8 @@ import sentencepiece
 from sentencepiece import sentencepiece_model_pb2 as model_pb
 from tokenizers import Tokenizer
 
-from claimspark.llm import bpe_counts, length_buckets, piece_offsets, token_blocks
+from claimspark.llm import batched_bpe, bpe_counts, length_buckets, piece_offsets, token_blocks
+from claimspark.llm.byte_words import byte_symbols
 from claimspark.llm.common import tokenizer_file
 
 BYTES, PIECES = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
@@ -131,3 +132,36 @@ def test_long_documents_are_padded_to_the_longest_of_their_bucket(spark):
     lengths = [pick.choice([257, 1001, 1003, 5001, 70_001]) for _ in range(200)]
     rows = length_buckets.length_batches(spark.createDataFrame(list(enumerate(lengths)), "doc_id long, n long"), "n")
     assert all(r.bucket == r.n_tokens for r in rows.collect())
+
+
+def test_batched_encoding_equals_the_library(texts, no_texts, library):
+    found = batched_bpe.encode_and_decode(texts, BYTES).join(texts.select("doc_id", "text").distinct(), "doc_id")
+    rows = found.collect()
+    assert len(rows) == texts.count()
+    for r in rows:
+        ids = _ids(library, r.text)
+        assert (r.n_tokens, np.frombuffer(r.ids, "<u4").tolist()) == (len(ids), ids)
+        assert r.decoded == library.decode(ids, skip_special_tokens=False)
+    assert batched_bpe.encode_and_decode(no_texts, BYTES).count() == 0
+
+
+def test_batched_encoding_of_random_strings(library):
+    rnd, model = random.Random(2), batched_bpe.ByteBpe(BYTES)
+    parts = [*"aab  \n\t.,'sé日\U0001f600the12½", "<|endoftext|>", "  ", "'ll", "\u00a0"]
+    texts = ["".join(rnd.choices(parts, k=rnd.randrange(40))) for _ in range(3000)] + ["a" * 3001, "ab" * 4000]
+    for at in range(0, len(texts), 100):
+        some = texts[at:at + 100]
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in model.encode(some)] == [_ids(library, t) for t in some]
+    broken = _ids(library, "日")[:1]
+    assert model.decode(np.array(broken, "<u4").tobytes()) == library.decode(broken)
+
+
+def test_merges_out_of_order_go_one_by_one():
+    """A merge whose result is used by a merge of lower rank must not run ahead."""
+    letters = {s: i for i, s in enumerate(byte_symbols())}
+    names = {**letters, "ab": 300, "abc": 301, "ca": 302}
+    merger = batched_bpe.PairMerger(names, [("ab", "c"), ("c", "a"), ("a", "b")])
+    ids, at = merger.merge(b"abcabcab", np.array([0, 6]))
+    assert not merger.in_order
+    assert (ids.tolist(), at.tolist()) == ([letters["a"], letters["b"], 302, letters["b"], letters["c"], 300],
+                                           [0, 1, 2, 4, 5, 6])
