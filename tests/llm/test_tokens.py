@@ -158,10 +158,8 @@ def test_batched_encoding_of_random_strings(library):
 
 def test_merges_out_of_order_go_one_by_one():
     """A merge whose result is used by a merge of lower rank must not run ahead."""
-    letters = {s: i for i, s in enumerate(byte_symbols())}
-    names = {**letters, "ab": 300, "abc": 301, "ca": 302}
-    merger = batched_bpe.PairMerger(names, [("ab", "c"), ("c", "a"), ("a", "b")])
-    ids, at = merger.merge(b"abcabcab", np.array([0, 6]))
+    names = {**{s: i for i, s in enumerate(byte_symbols())}, "ab": 300, "aba": 301}
+    merger = batched_bpe.PairMerger(names, [("ab", "a"), ("a", "b")])
+    ids, at = merger.merge(b"ababab", np.array([0, 4]))
     assert not merger.in_order
-    assert (ids.tolist(), at.tolist()) == ([letters["a"], letters["b"], 302, letters["b"], letters["c"], 300],
-                                           [0, 1, 2, 4, 5, 6])
+    assert (ids.tolist(), at.tolist()) == ([301, ord("b"), 300], [0, 3, 4])
