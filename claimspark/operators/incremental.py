@@ -4,8 +4,9 @@ One run applies one load: rows dated on or after the target's latest date
 minus ``days`` are kept (on an empty target every row is kept; a NULL date
 never passes otherwise), a kept row replaces the target rows with the same
 key whole or is inserted, nothing is deleted, and rows with a NULL key part
-never match.  A run holding two different rows for one key is rejected and
-leaves the target unchanged.
+never match.  A run that keeps two different rows for one key is rejected and
+leaves the target unchanged; a fact may be stricter and reject a run that holds
+two such rows, kept or not.
 
 ``replay`` applies many loads at once without one Spark job per load.  The
 only sequential quantity is each run's bound, the target's latest date after
@@ -17,7 +18,8 @@ run r is the maximum over rows live at r.  Grouping kept rows by (run, next
 run) bounds that computation by the square of the number of loads.  When the
 recomputed bounds differ from the guess the step repeats with the new
 bounds; each pass fixes at least the first wrong run, and in practice the
-first guess is already exact.
+first guess is already exact.  Whether a run is rejected follows from its bound
+and one date per run, the latest on which two rows of one key are both kept.
 """
 
 from __future__ import annotations
@@ -60,11 +62,17 @@ def lookback_filter(source: DataFrame, bound, date_col: str) -> DataFrame:
     return source.where(F.col(date_col) >= F.lit(bound))
 
 
-def conflicting_loads(batches: DataFrame, keys: list[str]) -> DataFrame:
-    """Loads holding two different rows for one non-NULL key."""
-    return (batches.where(all_not_null(keys))
-                   .groupBy("load_id", *keys).agg(F.count(F.lit(1)).alias("_n"))
-                   .where(F.col("_n") > 1).select("load_id").distinct())
+def conflict_dates(batches: DataFrame, keys: list[str], date_col: str) -> dict:
+    """Loads holding different rows for one non-NULL key, with the latest date that
+    two rows of a key reach (None if a NULL date is always among them)."""
+    several = (batches.where(all_not_null(keys)).groupBy("load_id", *keys).count()
+               .where("count > 1").drop("count"))
+    second = F.row_number().over(
+        Window.partitionBy("load_id", *keys).orderBy(F.col(date_col).desc_nulls_last()))
+    rows = (batches.select("load_id", *keys, date_col).join(several, ["load_id", *keys], "left_semi")
+            .withColumn("_place", second).where(F.col("_place") == 2))
+    return {r["load_id"]: r["reach"] for r in
+            rows.groupBy("load_id").agg(F.max(date_col).alias("reach")).collect()}
 
 
 def check_batch(batch: DataFrame, keys: list[str]) -> None:
@@ -115,28 +123,21 @@ class ReplayResult:
     kept: DataFrame         # kept rows with load_id and next_load (NULL while live)
     bounds: dict            # load_id -> lookback bound (None = keep all)
     rejected: list          # loads rejected for conflicting rows
-    runs: list              # applied loads in order
-    batches: DataFrame      # the non-rejected batches that were offered
-
-
-def _bounds_from_latest(runs: list, latest_before: dict, days: int) -> dict:
-    out = {}
-    for r in runs:
-        m = latest_before.get(r)
-        out[r] = None if m is None else m - dt.timedelta(days=days)
-    return out
+    offered: dict           # load_id -> rows offered, in load order
+    batches: DataFrame      # the batches that were offered
 
 
 def replay(spark: SparkSession, batches: DataFrame, keys: list[str], date_col: str,
            columns: list[str], days: int = LOOKBACK_DAYS,
-           initial: DataFrame | None = None,
-           work_dir: str | None = None, floor=None) -> ReplayResult:
+           initial: DataFrame | None = None, work_dir: str | None = None, floor=None,
+           reject_held: bool = False) -> ReplayResult:
     """Apply every load of ``batches`` (fact columns plus ``load_id``) in order.
 
     ``initial`` is the target before the first load (None for an empty one),
     or only its rows whose keys the loads may replace; ``floor`` is then the
     latest date among the other target rows, which stay live throughout.
-    Loads with conflicting rows are rejected and leave the target unchanged.
+    Loads that keep conflicting rows are rejected and leave the target unchanged;
+    with ``reject_held`` so are loads that hold them outside the lookback.
     With ``work_dir`` the batches are written there once, since the replay
     reads them several times.
     """
@@ -144,20 +145,27 @@ def replay(spark: SparkSession, batches: DataFrame, keys: list[str], date_col: s
         path = f"{work_dir.rstrip('/')}/batches"
         batches.write.mode("overwrite").parquet(path)
         batches = spark.read.parquet(path).select(*batches.columns)
-    rejected = sorted(r["load_id"] for r in conflicting_loads(batches, keys).collect())
-    good = batches.where(~F.col("load_id").isin(rejected)) if rejected else batches
-    per_run = good.groupBy("load_id").agg(F.max(date_col).alias("mx")).collect()
-    runs = sorted(r["load_id"] for r in per_run)
-    run_max = {r["load_id"]: r["mx"] for r in per_run}
+    conflicts = conflict_dates(batches, keys, date_col)
+    per_run = {r["load_id"]: r for r in batches.groupBy("load_id").agg(
+        F.max(date_col).alias("latest"), F.count(F.lit(1)).alias("n")).collect()}
+    runs = sorted(per_run)
     m0 = _max_or_none(floor, latest_date(initial, date_col) if initial is not None else None)
 
+    def bound_after(latest):
+        return None if latest is None else latest - dt.timedelta(days=days)
+
+    def is_rejected(run, bound) -> bool:
+        if run not in conflicts:
+            return False
+        reach = conflicts[run]
+        return reject_held or bound is None or (reach is not None and reach >= bound)
+
     # First guess: the latest date only grows.
-    latest_before, m = {}, m0
+    bounds, m = {}, m0
     for r in runs:
-        latest_before[r] = m
-        if run_max[r] is not None:
-            m = run_max[r] if m is None else max(m, run_max[r])
-    bounds = _bounds_from_latest(runs, latest_before, days)
+        bounds[r] = bound_after(m)
+        if not is_rejected(r, bounds[r]):
+            m = _max_or_none(m, per_run[r]["latest"])
 
     init_rows = None
     if initial is not None:
@@ -166,26 +174,41 @@ def replay(spark: SparkSession, batches: DataFrame, keys: list[str], date_col: s
     has_key = all_not_null(keys)
     w_next = Window.partitionBy(*keys).orderBy("load_id").rangeBetween(1, Window.unboundedFollowing)
     while True:
+        rejected = [r for r in runs if is_rejected(r, bounds[r])]
         bound_df = spark.createDataFrame(
-            [(r, bounds[r]) for r in runs], "load_id bigint, _bound date")
+            [(r, bounds[r]) for r in runs if r not in set(rejected)], "load_id bigint, _bound date")
         # One row per load: bounded by the number of loads.
-        kept = (good.join(F.broadcast(bound_df), on="load_id", how="inner")
-                    .where(F.col("_bound").isNull() | (F.col(date_col) >= F.col("_bound")))
-                    .drop("_bound"))
+        kept = (batches.join(F.broadcast(bound_df), on="load_id", how="inner")
+                .where(F.col("_bound").isNull() | (F.col(date_col) >= F.col("_bound")))
+                .drop("_bound"))
         rows = kept if init_rows is None else init_rows.unionByName(kept)
         rows = rows.withColumn("next_load", F.when(has_key, F.min("load_id").over(w_next)))
         latest = _latest_after_each_run(spark, rows, runs, date_col)
-        new_before, prev = {}, m0
+        new_bounds, prev = {}, m0
         for r in runs:
-            new_before[r] = prev
+            new_bounds[r] = bound_after(prev)
             prev = _max_or_none(floor, latest.get(r))
-        new_bounds = _bounds_from_latest(runs, new_before, days)
         if new_bounds == bounds:
             break
         bounds = new_bounds
     final = rows.where(F.col("next_load").isNull()).select(*columns)
-    return ReplayResult(final=final, kept=rows, bounds=bounds, rejected=rejected, runs=runs,
-                        batches=good)
+    return ReplayResult(final=final, kept=rows, bounds=bounds, rejected=rejected,
+                        offered={r: per_run[r]["n"] for r in runs}, batches=batches)
+
+
+def run_counts(result: ReplayResult) -> dict:
+    """Per load (inserted, replaced, skipped): rows with a new key, target rows that
+    a kept row replaced, and rows outside the lookback; all 0 for a rejected load."""
+    at = F.explode(F.array(F.struct(F.col("load_id").alias("load"), F.lit(1).alias("kept")),
+                           F.struct(F.col("next_load").alias("load"), F.lit(0).alias("kept"))))
+    counts = {r["load"]: r for r in result.kept.select("load_id", "next_load").select(at.alias("x"))
+              .groupBy("x.load").agg(F.sum("x.kept").alias("kept"), F.count(F.lit(1)).alias("n")).collect()}
+    found = {}
+    for load, offered in result.offered.items():
+        kept = counts[load]["kept"] if load in counts else 0
+        replaced = counts[load]["n"] - kept if load in counts else 0
+        found[load] = (0, 0, 0) if load in result.rejected else (kept - replaced, replaced, offered - kept)
+    return found
 
 
 def _max_or_none(a, b):
@@ -227,14 +250,15 @@ def _latest_after_each_run(spark: SparkSession, rows: DataFrame, runs: list,
 
 def missed_by_lookback(result: ReplayResult, keys: list[str], date_col: str,
                        amount_col: str = "paid_amount") -> DataFrame:
-    """Per run after the first: offered rows the lookback rejected.
+    """Per run after the first: offered rows the lookback left out, also of a run
+    that was then rejected.
 
     ``missed_rows`` counts them, ``missed_corrections`` those whose key was
     already in the target, ``missed_paid`` totals their amount.
     """
     spark = result.batches.sparkSession
     bound_df = spark.createDataFrame(
-        [(r, result.bounds[r]) for r in result.runs], "load_id bigint, _bound date")
+        list(result.bounds.items()), "load_id bigint, _bound date")
     offered = result.batches.join(F.broadcast(bound_df), on="load_id", how="inner")
     missed = offered.where(F.col("_bound").isNotNull()
                            & (F.col(date_col).isNull() | (F.col(date_col) < F.col("_bound"))))

@@ -27,7 +27,7 @@ from claimspark.sources.tables import PARTITION_COLUMN, read_written, with_month
 
 STATE_SCHEMA = ("step bigint, last_load_id bigint, rejected array<bigint>, "
                 "months array<struct<month:string,path:string>>")
-LOADS_PER_STEP = 80  # a stop loses the work of one step at most
+ROWS_PER_STEP = 50_000_000  # a stop loses the work of one step at most
 NULL_MONTH = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -124,6 +124,18 @@ class MonthlyTable:
             .coalesce(1).write.mode("append").parquet(self.state_path)
 
 
+def _steps(sizes: list[tuple[int, int]], loads: int | None) -> list[list[int]]:
+    """Split loads, given with their row counts, into steps."""
+    steps, room = [], 0
+    for load, rows in sizes:
+        if not steps or (len(steps[-1]) >= loads if loads else rows > room):
+            steps.append([])
+            room = ROWS_PER_STEP
+        steps[-1].append(load)
+        room -= rows
+    return steps
+
+
 class IncrementalFact(MonthlyTable):
     """A fact maintained load by load under ``root``, stored by service month.
 
@@ -132,8 +144,11 @@ class IncrementalFact(MonthlyTable):
     """
 
     def __init__(self, spark: SparkSession, root: str, keys: list[str], date_col: str,
-                 columns: list[str], days: int = inc.LOOKBACK_DAYS, on_conflict: str = "skip"):
+                 columns: list[str], days: int = inc.LOOKBACK_DAYS, on_conflict: str = "skip",
+                 reject_held: bool = False):
+        """``reject_held`` rejects loads for conflicting rows outside the lookback too."""
         super().__init__(spark, root)
+        self.reject_held = reject_held
         self.keys = keys
         self.date_col = date_col
         self.columns = columns
@@ -143,7 +158,11 @@ class IncrementalFact(MonthlyTable):
         self._rewritten: list | None = []
 
     def load(self, batches: DataFrame, loads_per_step: int | None = None) -> DataFrame:
-        """Apply every load of ``batches`` newer than the last applied one."""
+        """Apply every load of ``batches`` newer than the last applied one.
+
+        A step takes ``loads_per_step`` loads, or else as many as have
+        ``ROWS_PER_STEP`` rows together, and one at least.
+        """
         st = self.state()
         last = st["last_load_id"] if st else None
         step = st["step"] if st else 0
@@ -153,11 +172,9 @@ class IncrementalFact(MonthlyTable):
         work = f"{self.root}/_work/pending{step + 1:06d}"
         pending.write.mode("overwrite").parquet(work)
         pending = self.spark.read.parquet(work).select(*batches.columns)
-        loads = sorted(r["load_id"] for r in pending.select("load_id").distinct().collect())
-        chunk = loads_per_step or max(len(loads), 1)
+        sizes = sorted(pending.groupBy("load_id").count().collect())
         schema = batches.select(*self.columns).schema
-        for i in range(0, len(loads), chunk):
-            part = loads[i:i + chunk]
+        for part in _steps(sizes, loads_per_step):
             step_batches = pending.where(F.col("load_id").between(part[0], part[-1]))
             step += 1
             version = f"{self.root}/v{step:06d}"
@@ -165,12 +182,16 @@ class IncrementalFact(MonthlyTable):
             if rejected and self.on_conflict == "raise":
                 raise inc.BatchConflict(f"loads with conflicting rows: {rejected}")
             out.write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(version)
+            self.before_commit(step)
             self.commit(version, self._rewritten, manifest, step, part[-1], rejected)
         out = self.current()
         if out is None:
             return self.spark.createDataFrame([], schema)
         return inc.sync_columns(out, schema)
 
+    def before_commit(self, step: int) -> None:
+        """Called with ``last_result`` set, between a step's write and its state row."""
+
     def _step(self, step_batches: DataFrame, manifest: dict, schema,
               step: int) -> tuple[DataFrame, list]:
         """Rows to write for one step and the loads it rejected.
@@ -182,7 +203,7 @@ class IncrementalFact(MonthlyTable):
         target = self._read_months(manifest)
         if target is None:
             result = inc.replay(self.spark, step_batches, keys, date_col, self.columns,
-                                self.days)
+                                self.days, reject_held=self.reject_held)
             self.last_result = result
             self._rewritten = None
             out = with_month_partition(result.final, date_col)
@@ -200,7 +221,7 @@ class IncrementalFact(MonthlyTable):
             touched = inc.sync_columns(
                 touched_part.join(batch_keys.drop("_hit"), keys, "left_semi"), schema)
         result = inc.replay(self.spark, step_batches, keys, date_col, self.columns, self.days,
-                            initial=touched, floor=floor)
+                            initial=touched, floor=floor, reject_held=self.reject_held)
         self.last_result = result
         # The step's own rows (touched keys and kept load rows) are read twice:
         # once to list their months, once to write them.  Write them once.
@@ -225,15 +246,15 @@ def claim_line_fact_incremental(spark: SparkSession, source_dir: str) -> DataFra
     m = ClaimsModel(spark, source_dir)
     loader = IncrementalFact(spark, source_job_dir(spark, "fct_claim_line_incremental", source_dir),
                              LINE_KEYS, "claim_start_date", FACT_LINE_COLUMNS)
-    return loader.load(line_batches(m.stg_claims_line, m.stg_claims_header), LOADS_PER_STEP)
+    return loader.load(line_batches(m.stg_claims_line, m.stg_claims_header))
 
 
 def ip_claim_fact_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the stay fact load by load (7-day admit-date lookback, upsert on id)."""
     m = ClaimsModel(spark, source_dir)
     loader = IncrementalFact(spark, source_job_dir(spark, "fct_ip_claim_incremental", source_dir), IP_KEYS,
-                             "admit_date", FACT_IP_COLUMNS)
-    return loader.load(stay_batches(m.stg_ip_claims), LOADS_PER_STEP)
+                             "admit_date", FACT_IP_COLUMNS, reject_held=True)
+    return loader.load(stay_batches(m.stg_ip_claims))
 
 
 def _newest_split(m: ClaimsModel):

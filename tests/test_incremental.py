@@ -13,27 +13,22 @@ COLS = ["k1", "k2", "d", "v"]
 SCHEMA = "k1 string, k2 bigint, d date, v double, load_id bigint"
 
 
-def brute_force(rows, days=7):
+def brute_force(rows, days=7, reject_held=False):
     """Apply loads one at a time exactly as described: bound, conflict, upsert."""
     target = []
     rejected = []
     for load in sorted({r[-1] for r in rows}):
-        batch = sorted({r[:-1] for r in rows if r[-1] == load}, key=repr)
-        keyed = {}
-        conflict = False
-        for r in batch:
-            if r[0] is None or r[1] is None:
-                continue
-            if (r[0], r[1]) in keyed and keyed[(r[0], r[1])] != r:
-                conflict = True
-            keyed[(r[0], r[1])] = r
-        if conflict:
-            rejected.append(load)
-            continue
+        held = sorted({r[:-1] for r in rows if r[-1] == load}, key=repr)
         dates = [r[2] for r in target if r[2] is not None]
+        batch = held
         if dates:
             bound = max(dates) - dt.timedelta(days=days)
-            batch = [r for r in batch if r[2] is not None and r[2] >= bound]
+            batch = [r for r in held if r[2] is not None and r[2] >= bound]
+        keyed = [(r[0], r[1]) for r in (held if reject_held else batch)
+                 if r[0] is not None and r[1] is not None]
+        if len(set(keyed)) < len(keyed):
+            rejected.append(load)
+            continue
         keys = {(r[0], r[1]) for r in batch if r[0] is not None and r[1] is not None}
         target = [r for r in target if (r[0], r[1]) not in keys] + batch
     return sorted(target, key=repr), rejected
@@ -58,11 +53,12 @@ def _rows(seed, n_loads=12, n_keys=8):
 
 
 @pytest.mark.parametrize("seed", range(6))
-def test_replay_matches_load_by_load(spark, seed):
+@pytest.mark.parametrize("reject_held", [False, True])
+def test_replay_matches_load_by_load(spark, seed, reject_held):
     rows = _rows(seed)
-    expected, rejected = brute_force(rows)
+    expected, rejected = brute_force(rows, reject_held=reject_held)
     batches = spark.createDataFrame(rows, SCHEMA).dropDuplicates()
-    result = inc.replay(spark, batches, ["k1", "k2"], "d", COLS)
+    result = inc.replay(spark, batches, ["k1", "k2"], "d", COLS, reject_held=reject_held)
     got = sorted([tuple(r) for r in result.final.collect()], key=repr)
     assert got == expected
     assert result.rejected == rejected

@@ -11,7 +11,8 @@ import math
 import pytest
 
 from claimspark.plans import incremental
-from claimspark.plans.oracle import STAGE_CLAIMS_HEADER, STAGE_CLAIMS_LINE, STAGE_IP_CLAIMS
+from claimspark.plans.oracle import (STAGE_CLAIMS_HEADER, STAGE_CLAIMS_LINE, STAGE_IP_CLAIMS,
+                                     oracle_queries)
 from compare import duck
 
 LINE_BATCHES = f"""
@@ -30,24 +31,26 @@ def _key(v):
     return "NaN" if isinstance(v, float) and math.isnan(v) else v
 
 
-def load_by_load(rows, key_idx, date_idx, days=7):
-    target, missed = [], {}
+def load_by_load(rows, key_idx, date_idx, days=7, reject_held=False):
+    """The final target, rows outside the lookback per load, and rejected loads."""
+    target, missed, rejected = [], {}, []
     for load in sorted({r[-1] for r in rows}):
-        batch = list({tuple(_key(v) for v in r[:-1]) for r in rows if r[-1] == load})
-        seen = {}
-        if any(seen.setdefault(tuple(r[i] for i in key_idx), r) != r
-               for r in batch if all(r[i] is not None for i in key_idx)):
-            continue  # conflicting rows: the run fails and the target stays
+        held = list({tuple(_key(v) for v in r[:-1]) for r in rows if r[-1] == load})
         dates = [r[date_idx] for r in target if r[date_idx] is not None]
+        batch = held
         if dates:
             bound = max(dates) - dt.timedelta(days=days)
-            keep = [r for r in batch if r[date_idx] is not None and r[date_idx] >= bound]
-            missed[load] = len(batch) - len(keep)
-            batch = keep
+            batch = [r for r in held if r[date_idx] is not None and r[date_idx] >= bound]
+            missed[load] = len(held) - len(batch)
+        keyed = [tuple(r[i] for i in key_idx) for r in (held if reject_held else batch)
+                 if all(r[i] is not None for i in key_idx)]
+        if len(set(keyed)) < len(keyed):
+            rejected.append(load)  # conflicting rows: the target stays
+            continue
         keys = {tuple(r[i] for i in key_idx) for r in batch
                 if all(r[i] is not None for i in key_idx)}
         target = [r for r in target if tuple(r[i] for i in key_idx) not in keys] + batch
-    return target, missed
+    return target, missed, rejected
 
 
 def _rows(df):
@@ -58,7 +61,7 @@ def _rows(df):
 def test_claim_line_fact_incremental(spark, data_dir, folder):
     path = f"{data_dir}/{folder}"
     rows = duck(path).execute(LINE_BATCHES).fetchall()
-    expected, missed = load_by_load(rows, (0, 1), 4)
+    expected, missed, _ = load_by_load(rows, (0, 1), 4)
     got = _rows(incremental.claim_line_fact_incremental(spark, path))
     assert got == sorted(expected, key=repr)
     report = {r["load_id"]: r["missed_rows"]
@@ -70,5 +73,25 @@ def test_claim_line_fact_incremental(spark, data_dir, folder):
 def test_ip_claim_fact_incremental(spark, data_dir, folder):
     path = f"{data_dir}/{folder}"
     rows = duck(path).execute(STAY_BATCHES).fetchall()
-    expected, _ = load_by_load(rows, (0,), 3)
+    expected, _, _ = load_by_load(rows, (0,), 3, reject_held=True)
     assert _rows(incremental.ip_claim_fact_incremental(spark, path)) == sorted(expected, key=repr)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_incremental_full_reconciliation(spark, data_dir, folder):
+    path = f"{data_dir}/{folder}"
+    con = duck(path)
+    loaded, _, _ = load_by_load(con.execute(LINE_BATCHES).fetchall(), (0, 1), 4)
+    sides = []
+    for rows in (loaded, con.execute(oracle_queries()["claim_line_fact_build"]).fetchall()):
+        by_key = {}
+        for r in rows:
+            if r[0] is not None and r[1] is not None:
+                by_key.setdefault(r[:2], set()).add(tuple(_key(v) for v in r))
+        sides.append(by_key)
+    a, b = sides
+    expected = {k: "missing" if k not in a else "extra" if k not in b else "stale"
+                for k in a.keys() | b.keys() if a.get(k) != b.get(k)}
+    got = incremental.incremental_full_reconciliation(spark, path).collect()
+    assert len(got) == len(expected)
+    assert {(r.claim_id, r.line_num): r.status for r in got} == expected
