@@ -6,10 +6,10 @@ instant.  Changes in other columns alone do nothing, so an open version keeps
 the untracked values of the row that opened it.  A key missing from a run
 stays open.
 
-Two entry points:
+Three entry points:
 
 * ``scd2_replay`` builds the whole history from a change feed that holds many
-  runs (one per load).  Because the open version always carries the tracked
+  runs (one per load), and ``scd2_extend`` goes on from a stored history.  Because the open version always carries the tracked
   values of the last change, a version boundary is simply a run whose tracked
   values differ from the key's previous run; the replay is one pass of
   ``lag``/``lead`` windows per key instead of one job per run.
@@ -27,6 +27,9 @@ PROVIDER_TRACKED = ["specialty", "provider_group"]
 MEMBER_TRACKED = ["insurance_name", "plan_name", "plan_id"]
 
 
+BEFORE_ALL_LOADS = -(2 ** 62)
+
+
 class SnapshotConflict(ValueError):
     """A run holds two different input rows for one key."""
 
@@ -73,30 +76,47 @@ def snapshot_inputs(feed: DataFrame, key: str, columns: list[str],
     return good, failed
 
 
-def scd2_replay(feed: DataFrame, key: str, tracked: list[str], columns: list[str],
-                latest_within_load: str | None = None) -> DataFrame:
-    """History of ``key`` over every load of a staged change feed.
+def scd2_extend(open_rows: DataFrame | None, feed: DataFrame, key: str, tracked: list[str],
+                columns: list[str], latest_within_load: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Apply every load of a staged change feed on top of a history's open versions.
 
     Each distinct ``load_id``, ascending, is one run at the load's smallest
-    ``loaded_at``.  Output: ``columns`` plus ``scd_id``, ``updated_at``,
-    ``valid_from`` and ``valid_to`` (NULL while open).
+    ``loaded_at``.  Returns the open versions as they end up together with all
+    new ones (history columns plus ``opened_load``, NULL for versions that were
+    open before, and ``closed_load``), and the loads that fail.
     """
     times = run_times(feed)
-    inputs, _failed = snapshot_inputs(feed, key, columns, latest_within_load)
+    inputs, failed = snapshot_inputs(feed, key, columns, latest_within_load)
     # One row per load: bounded by the number of loads, never by data volume.
-    inputs = inputs.join(F.broadcast(times), on="load_id", how="inner")
+    inputs = inputs.join(F.broadcast(times), on="load_id", how="inner").withColumn("opened_load", F.col("load_id"))
+    if open_rows is not None:
+        inputs = inputs.unionByName(open_rows.select(
+            *columns, F.lit(BEFORE_ALL_LOADS).alias("load_id"), F.col("valid_from").alias("run_ts"),
+            F.lit(None).cast("bigint").alias("opened_load")))
     w = Window.partitionBy(key).orderBy("load_id")
     prev = [F.lag(c).over(w).alias("_prev_" + c) for c in tracked]
     flagged = inputs.select("*", F.lag("load_id").over(w).alias("_prev_load"), *prev)
     changes = flagged.where(F.col("_prev_load").isNull() | _differs(tracked, "_prev_"))
     versions = changes.select(
-        *columns,
+        *columns, "opened_load",
         F.col("run_ts").alias("valid_from"),
         F.lead("run_ts").over(w).alias("valid_to"),
+        F.lead("load_id").over(w).alias("closed_load"),
     )
     return versions.select(
         *columns, scd_id(key).alias("scd_id"), F.col("valid_from").alias("updated_at"),
-        "valid_from", "valid_to")
+        "valid_from", "valid_to", "opened_load", "closed_load"), failed
+
+
+def scd2_replay(feed: DataFrame, key: str, tracked: list[str], columns: list[str],
+                latest_within_load: str | None = None) -> DataFrame:
+    """History of ``key`` over every load of a staged change feed.
+
+    Output: ``columns`` plus ``scd_id``, ``updated_at``, ``valid_from`` and
+    ``valid_to`` (NULL while open).
+    """
+    versions, _failed = scd2_extend(None, feed, key, tracked, columns, latest_within_load)
+    return versions.drop("opened_load", "closed_load")
 
 
 def scd2_run(history: DataFrame | None, batch: DataFrame, key: str, tracked: list[str],

@@ -112,11 +112,20 @@ def build_warehouse(spark: SparkSession, source_dir: str, root: str,
         "fct_claim_line": (m.fct_claim_line, "claim_start_date"),
         "fct_ip_claim": (m.fct_ip_claim, "admit_date"),
     }, threads)
-    fact, stays, prov_hist = first["fct_claim_line"], first["fct_ip_claim"], first["provider_history"]
+    write_marts(wh, first["fct_claim_line"], first["fct_ip_claim"], first["provider_history"],
+                first["member_history"], threads=threads)
+    return wh
+
+
+def write_marts(wh: Warehouse, fact: DataFrame, stays: DataFrame, prov_hist: DataFrame,
+                member_hist: DataFrame, others: dict | None = None, threads: int = BUILD_THREADS) -> None:
+    """Write the current dimensions, the six marts and ``others`` from written
+    facts and histories, and publish one view per mart."""
     current = history.open_versions(prov_hist)
     _wave(wh, {
+        **(others or {}),
         "dim_provider_current": (current,),
-        "dim_member_current": (history.open_versions(first["member_history"]),),
+        "dim_member_current": (history.open_versions(member_hist),),
         "mart_financial_kpis": (marts.mart_financial_kpis(fact),),
         "mart_monthly_trends": (marts.mart_monthly_trends(fact),),
         "mart_utilization_by_payer": (marts.mart_utilization_by_payer(fact),),
@@ -127,7 +136,6 @@ def build_warehouse(spark: SparkSession, source_dir: str, root: str,
             marts.mart_provider_group_asof(joins.provider_asof_join(fact, prov_hist)),),
     }, threads)
     wh.publish_views()
-    return wh
 
 
 def warehouse_root(spark: SparkSession, source_dir: str) -> str:
