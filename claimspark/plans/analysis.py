@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimspark.operators import analytics as A
-from claimspark.operators import joins
-from claimspark.operators.staging import STAGED_COLUMNS
+from claimspark.operators import costs, joins
+from claimspark.operators.facts import LINE_KEYS
+from claimspark.operators.staging import HEADER_COLUMNS, LINE_COLUMNS, STAGED_COLUMNS
 from claimspark.plans.model import ClaimsModel
 
 
@@ -136,3 +137,32 @@ def payer_member_months(spark: SparkSession, source_dir: str) -> DataFrame:
 def provider_directory_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """What changed in the provider directory from extract to extract."""
     return A.provider_directory_changes(ClaimsModel(spark, source_dir).raw.providers)
+
+
+def inpatient_episode_cost(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Full cost of every inpatient episode, with care during and after the stay."""
+    m = ClaimsModel(spark, source_dir)
+    return costs.inpatient_episode_cost(m.fct_ip_claim, m.fct_claim_line)
+
+
+def payer_pmpm_cost(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Allowed and paid per enrolled member and month, by payer."""
+    m = ClaimsModel(spark, source_dir)
+    return costs.payer_pmpm_cost(m.fct_claim_line, m.fct_ip_claim, A.payer_member_months(m.stg_members))
+
+
+def provider_group_price_index(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Provider groups' prices against the average for the same procedures."""
+    return costs.provider_group_price_index(ClaimsModel(spark, source_dir).lines_with_current_provider)
+
+
+def claim_runout_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Final paid total per service month, forecast from how earlier months grew."""
+    m = ClaimsModel(spark, source_dir)
+    last = F.max(F.trunc(F.to_date("loaded_at"), "month")).alias("month")
+    months = m.stg_claims_line.agg(last).union(m.stg_claims_header.agg(last))
+    top = months.agg(F.max("month")).first()[0]
+    heads = [c for c in HEADER_COLUMNS if c != "bill_type"]  # it isn't part of the fact
+    return costs.claim_runout_forecast(
+        costs.version_lifetimes(m.stg_claims_line, LINE_COLUMNS, LINE_KEYS),
+        costs.version_lifetimes(m.stg_claims_header, heads, ["claim_id"]), top)

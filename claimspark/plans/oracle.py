@@ -669,6 +669,103 @@ SELECT payer_type, drg_code, drg_description, ip_stays::VARCHAR AS ip_stays,
 FROM ({REPORT_DRG})"""
 
 
+def _cents(c: str) -> str:
+    return f"coalesce(SUM(CASE WHEN NOT isnan({c}) THEN TRY_CAST({c} AS DECIMAL(20,2)) END), 0)"
+
+
+INPATIENT_EPISODE_COST = f"""
+WITH s AS (
+  SELECT * FROM ({IP_CLAIM_FACT_BUILD})
+  WHERE member_id IS NOT NULL AND admit_date IS NOT NULL AND discharge_date IS NOT NULL
+), l AS (
+  SELECT s.ip_claim_id,
+         {_cents("CASE WHEN claim_start_date BETWEEN admit_date AND discharge_date THEN l.allowed_amount END")} AS during,
+         {_cents("CASE WHEN claim_start_date > discharge_date THEN l.allowed_amount END")} AS later
+  FROM s JOIN ({CLAIM_LINE_FACT_BUILD}) l ON l.member_id = s.member_id AND claim_start_date <= discharge_date + 30
+  GROUP BY ALL
+), r AS (
+  SELECT s.ip_claim_id, {_cents('o.allowed_amount')} AS again
+  FROM s JOIN s o ON o.member_id = s.member_id AND o.ip_claim_id <> s.ip_claim_id
+                 AND o.admit_date BETWEEN s.discharge_date AND s.discharge_date + 30
+  GROUP BY ALL
+), c AS (
+  SELECT s.ip_claim_id, member_id, drg_code, discharge_date,
+         coalesce(CASE WHEN NOT isnan(allowed_amount) THEN TRY_CAST(allowed_amount AS DECIMAL(20,2)) END, 0) AS own,
+         coalesce(during, 0) AS during, coalesce(later, 0) AS later, coalesce(again, 0) AS again
+  FROM s LEFT JOIN l USING (ip_claim_id) LEFT JOIN r USING (ip_claim_id))
+SELECT ip_claim_id, member_id, drg_code, discharge_date, own::DOUBLE AS stay_allowed,
+       during::DOUBLE AS during_allowed, later::DOUBLE AS after_allowed, again::DOUBLE AS readmit_allowed,
+       (own + during + later + again)::DOUBLE AS episode_allowed
+FROM c"""
+
+PAYER_MEMBER_MONTHS = """
+WITH r AS (SELECT DISTINCT member_id, payer_type, load_id, loaded_at, date_trunc('month', loaded_at)::DATE AS seen
+           FROM raw_members),
+m AS (SELECT unnest(generate_series(min(seen), max(seen), INTERVAL 1 MONTH))::DATE AS month FROM r),
+p AS (SELECT month, member_id, payer_type FROM m JOIN r ON seen <= month
+      QUALIFY row_number() OVER (PARTITION BY month, member_id
+                                 ORDER BY load_id DESC, loaded_at DESC, payer_type NULLS LAST) = 1)
+SELECT payer_type, month, count(*) AS member_months FROM p GROUP BY ALL"""
+
+PAYER_PMPM_COST = f"""
+WITH e AS (
+  SELECT payer_type, date_trunc('month', claim_start_date)::DATE AS month, allowed_amount AS line,
+         NULL::DOUBLE AS stay, paid_amount AS paid, 0 AS n
+  FROM ({CLAIM_LINE_FACT_BUILD}) WHERE claim_start_date IS NOT NULL
+  UNION ALL
+  SELECT payer_type, date_trunc('month', admit_date)::DATE, NULL, allowed_amount, paid_amount, 0
+  FROM ({IP_CLAIM_FACT_BUILD}) WHERE admit_date IS NOT NULL
+  UNION ALL SELECT payer_type, month, NULL, NULL, NULL, member_months FROM ({PAYER_MEMBER_MONTHS})
+), a AS (
+  SELECT payer_type, month, sum(n)::BIGINT AS member_months, {_cents('line')} AS line, {_cents('stay')} AS stay,
+         {_cents('paid')}::DOUBLE AS paid_sum
+  FROM e GROUP BY ALL)
+SELECT payer_type, month, member_months, line::DOUBLE AS line_allowed, stay::DOUBLE AS stay_allowed,
+       (line + stay)::DOUBLE AS allowed_sum, paid_sum,
+       {_ratio('(line + stay)', 'member_months')} AS allowed_pmpm, {_ratio('paid_sum', 'member_months')} AS paid_pmpm
+FROM a"""
+
+PROVIDER_GROUP_PRICE_INDEX = f"""
+WITH l AS (
+  SELECT provider_group, payer_type, cpt, units, TRY_CAST(allowed_amount AS DECIMAL(20,2)) AS allowed
+  FROM ({CURRENT_PROVIDER_JOIN})
+  WHERE cpt IS NOT NULL AND units > 0 AND allowed_amount > 0 AND NOT isnan(allowed_amount)
+), p AS (SELECT *, sum(allowed) OVER w::DOUBLE / sum(units) OVER w AS price FROM l WINDOW w AS (PARTITION BY payer_type, cpt)
+), a AS (
+  SELECT provider_group, payer_type, count(*) AS claim_lines, sum(allowed)::DOUBLE AS allowed_sum,
+         sum(units * price) AS expected_allowed
+  FROM p GROUP BY ALL)
+SELECT *, {_ratio('allowed_sum', 'expected_allowed')} AS price_index FROM a"""
+
+# The fact as it stood at the end of every month, built anew each time.
+CLAIM_RUNOUT_FORECAST = f"""
+WITH l AS (SELECT *, date_trunc('month', loaded_at)::DATE AS seen FROM ({STAGE_CLAIMS_LINE})),
+h AS (SELECT *, date_trunc('month', loaded_at)::DATE AS seen FROM ({STAGE_CLAIMS_HEADER})),
+m AS (SELECT unnest(generate_series(min(seen), max(seen), INTERVAL 1 MONTH))::DATE AS t
+      FROM (SELECT seen FROM l UNION ALL SELECT seen FROM h)),
+lt AS (
+  SELECT DISTINCT t, claim_id, line_num, cpt, modifier_1, modifier_2, icd10, units, charge_amount, allowed_amount,
+         paid_amount
+  FROM (SELECT * FROM m JOIN l ON seen <= t
+        QUALIFY claim_id IS NULL OR line_num IS NULL
+             OR load_id = max(load_id) OVER (PARTITION BY t, claim_id, line_num))),
+ht AS (
+  SELECT DISTINCT t, claim_id, member_id, provider_id, claim_start_date, claim_end_date, place_of_service,
+         payer_type, insurance_name, plan_name, plan_id
+  FROM (SELECT * FROM m JOIN h ON seen <= t QUALIFY load_id = max(load_id) OVER (PARTITION BY t, claim_id))),
+c AS (SELECT date_trunc('month', claim_start_date)::DATE AS s, t, {_cents('paid_amount')}::DOUBLE AS paid
+      FROM lt JOIN ht USING (t, claim_id) WHERE claim_start_date IS NOT NULL GROUP BY ALL),
+g AS (SELECT s, t, date_diff('month', s, t) AS d, coalesce(paid, 0) AS paid
+      FROM (SELECT DISTINCT s FROM c) JOIN m ON t >= s LEFT JOIN c USING (s, t)),
+f AS (SELECT a.d, coalesce(sum(b.paid) / nullif(sum(a.paid), 0), 1) AS growth
+      FROM g a JOIN g b ON a.s = b.s AND b.d = a.d + 1 GROUP BY a.d),
+top AS (SELECT max(t) AS t FROM m)
+SELECT c.s AS service_month, date_diff('month', c.s, t)::INT AS months_developed, paid AS paid_to_date,
+       coalesce((SELECT product(growth) FROM f WHERE d >= date_diff('month', c.s, c.t)), 1) AS development_factor,
+       paid * coalesce((SELECT product(growth) FROM f WHERE d >= date_diff('month', c.s, c.t)), 1) AS projected_paid
+FROM c JOIN top USING (t) WHERE s <= t"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name -> DuckDB statement."""
     return {
@@ -742,4 +839,9 @@ def oracle_queries() -> dict[str, str]:
         "data_quality_report": DATA_QUALITY_REPORT,
         "format_report": FORMAT_REPORT,
         "csv_export": CSV_EXPORT,
+        "inpatient_episode_cost": INPATIENT_EPISODE_COST,
+        "payer_member_months": PAYER_MEMBER_MONTHS,
+        "payer_pmpm_cost": PAYER_PMPM_COST,
+        "provider_group_price_index": PROVIDER_GROUP_PRICE_INDEX,
+        "claim_runout_forecast": CLAIM_RUNOUT_FORECAST,
     }

@@ -78,13 +78,20 @@ JOBS = {
     "data_quality_report": warehouse.data_quality_report,
     "format_report": dashboard.format_report,
     "csv_export": dashboard.csv_export,
+    "inpatient_episode_cost": analysis.inpatient_episode_cost,
+    "payer_member_months": analysis.payer_member_months,
+    "payer_pmpm_cost": analysis.payer_pmpm_cost,
+    "provider_group_price_index": analysis.provider_group_price_index,
+    "claim_runout_forecast": analysis.claim_runout_forecast,
 }
 
 # Jobs checked on the tables with nulls, repeats and conflicting keys too.
 ODD = ["claim_line_fact_build", "ip_claim_fact_build", "dim_member", "mart_financial_kpis",
        "mart_provider_group_asof", "claim_version_history", "member_annual_cost",
        "member_history_snapshot", "readmission_30_day", "specialty_hierarchy",
-       "data_quality_report", "staging_cast_failures", "streaming_claim_line_ingest"]
+       "data_quality_report", "staging_cast_failures", "streaming_claim_line_ingest",
+       "inpatient_episode_cost", "payer_member_months", "payer_pmpm_cost",
+       "provider_group_price_index", "claim_runout_forecast"]
 
 
 def test_every_statement_has_a_job():
