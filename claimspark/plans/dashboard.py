@@ -11,45 +11,67 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimspark.operators import reports
+from claimspark.operators import history, joins, marts, reports
 from claimspark.plans.model import ClaimsModel
 from claimspark.session import job_dir
 from claimspark.sources.export import csv_export as write_csv
 from claimspark.sources.export import empty_text_frame
 
+# Columns of the line fact that the specialty mix needs.
+MIX_INPUT = ["claim_id", "provider_id", "payer_type", "allowed_amount"]
 # Payer selection used by the payer_filter job.
 SAMPLE_SELECTION = ["Medicaid", "Medicare"]
 
 
 class Dashboard:
-    """The dashboard's datasets over one set of marts and one payer selection."""
+    """The dashboard's datasets over one set of marts and one payer selection.
+
+    Every mart is written once, when first asked for.  Without a selection, the
+    first three payers count; they are read from the mart that is at hand, as all
+    marts of the line fact have the same payers.  A single report therefore builds
+    the fact once.
+    """
 
     def __init__(self, model: ClaimsModel, payers: list | None = None):
         self.m = model
-        self._kpis = None
-        self.payers = (reports.default_payer_values(self.kpi_mart())
-                       if payers is None else list(payers))
+        self._payers = None if payers is None else list(payers)
+        self._written: dict[str, DataFrame] = {}
+
+    def _once(self, name: str, build) -> DataFrame:
+        if name not in self._written:
+            self._written[name] = self.m.written(name, build())
+        return self._written[name]
 
-    def kpi_mart(self) -> DataFrame:
-        """The KPI mart, written once: it feeds the selection and the reports."""
-        if self._kpis is None:
-            self._kpis = self.m.written("mart_financial_kpis", self.m.mart_financial_kpis)
-        return self._kpis
+    def payers(self, rows: DataFrame) -> list:
+        """The selection; ``rows`` have every payer of the line fact."""
+        if self._payers is None:
+            self._payers = reports.default_payer_values(rows)
+        return self._payers
 
     def kpis(self) -> DataFrame:
-        return reports.report_kpis(self.kpi_mart(), self.payers)
+        mart = self._once("mart_financial_kpis", lambda: self.m.mart_financial_kpis)
+        return reports.report_kpis(mart, self.payers(mart))
 
     def monthly(self) -> DataFrame:
-        return reports.report_monthly(self.m.mart_monthly_trends, self.payers)
+        mart = self._once("mart_monthly_trends", lambda: self.m.mart_monthly_trends)
+        return reports.report_monthly(mart, self.payers(mart))
 
     def utilization(self) -> DataFrame:
-        return reports.report_utilization(self.m.mart_utilization_by_payer, self.payers)
+        mart = self._once("mart_utilization_by_payer", lambda: self.m.mart_utilization_by_payer)
+        return reports.report_utilization(mart, self.payers(mart))
 
     def specialty_mix(self, k: int = 500) -> DataFrame:
-        return reports.report_specialty_mix(self.m.mart_provider_specialty_mix, self.payers, k=k)
+        # Lines of unknown providers are not in this mart, but their payers count.
+        lines = self.m.fct_claim_line
+        if not self.m.materialize:
+            lines = self._once("mix_lines", lambda: lines.select(*MIX_INPUT))
+        current = history.open_versions(self.m.provider_history_table)
+        mart = marts.mart_provider_specialty_mix(joins.current_provider_join(lines, current))
+        return reports.report_specialty_mix(mart, self.payers(lines), k=k)
 
     def drg(self, k: int = 200) -> DataFrame:
-        return reports.report_drg(self.m.mart_ip_drg_summary, self.payers, k=k)
+        payers = self.payers(self.m.fct_claim_line)
+        return reports.report_drg(self.m.mart_ip_drg_summary, payers, k=k)
 
     def datasets(self) -> dict[str, DataFrame]:
         return {
@@ -62,7 +84,7 @@ class Dashboard:
 
 
 def _dash(spark: SparkSession, source_dir: str, payers=None) -> Dashboard:
-    """For one report: only the small KPI mart is written, never a fact."""
+    """For one report: a small mart or a few columns of the fact are written."""
     return Dashboard(ClaimsModel(spark, source_dir), payers)
 
 

@@ -91,3 +91,18 @@ def seed_load(spark: SparkSession, source_path: str, table_path: str) -> DataFra
     rows = latest_load_rows(stg_providers(raw).select(*PROVIDER_COLUMNS, "load_id"))
     rows.select(*PROVIDER_COLUMNS).dropDuplicates().write.mode("overwrite").parquet(table_path)
     return spark.read.parquet(table_path).select(*PROVIDER_COLUMNS)
+
+
+def provider_file_load(spark: SparkSession, file_path: str, table_path: str) -> DataFrame:
+    """Load a provider file as it is handed over into a table, replacing it.
+
+    The CSV file has a header and no load columns; its columns are matched by
+    name, in any order, and a column that it lacks is NULL.  Every record becomes
+    one row, repeats included.  Text stays as it is, except that an empty field is
+    NULL; the two flags are typed as in staging.
+    """
+    rows = source_scan(spark, "raw_providers", file_path, fmt="csv", multi_line=True)
+    rows = rows.select(*(F.when(F.col(c) != "", F.col(c)).alias(c) if t == "string" else F.col(c)
+                         for c, t in rows.dtypes))
+    stg_providers(rows).select(*PROVIDER_COLUMNS).write.mode("overwrite").parquet(table_path)
+    return spark.read.parquet(table_path).select(*PROVIDER_COLUMNS)

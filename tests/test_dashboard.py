@@ -19,10 +19,12 @@ def tables(monkeypatch):
     return names
 
 
-@pytest.mark.parametrize("report", [dashboard.report_kpis, dashboard.report_drg, dashboard.report_monthly])
-def test_a_report_writes_no_fact(spark, small_dir, tables, report):
+@pytest.mark.parametrize("report, written", [
+    (dashboard.report_kpis, ["mart_financial_kpis"]), (dashboard.report_drg, []),
+    (dashboard.report_monthly, ["mart_monthly_trends"]), (dashboard.report_specialty_mix, ["mix_lines"])])
+def test_a_report_writes_what_it_reads_twice(spark, small_dir, tables, report, written):
     assert report(spark, small_dir).count() > 0
-    assert tables == ["mart_financial_kpis"]
+    assert tables == written
 
 
 def test_refresh_exports_every_dataset_once(spark, small_dir, tables):

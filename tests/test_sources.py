@@ -4,7 +4,7 @@ import os
 
 from claimspark.sources.export import csv_export
 from claimspark.sources.raw import source_scan
-from claimspark.sources.tables import materialize, seed_load
+from claimspark.sources.tables import materialize, provider_file_load, seed_load
 
 
 def _write_csv(path, lines):
@@ -57,3 +57,20 @@ def test_materialize_view_and_table(spark, tmp_path):
     assert spark.table("tmp_view_test").count() == 1
     out = materialize(df, "tmp_table_test", "table", str(tmp_path))
     assert out.collect()[0]["v"] == 1 and os.path.isdir(tmp_path / "tmp_table_test")
+
+
+def test_provider_file_keeps_every_record(spark, tmp_path):
+    # Made up for the test: columns in another order, repeats, and awkward text.
+    records = [
+        'npi,is_active,provider_id,provider_first_name,specialty,provider_last_name,credential,is_physician,provider_group',
+        '0012,true,P1," Ann, ""A"" ","Cardio\r\nlogy",Ünal,MD,no, West ',
+        '0012,true,P1," Ann, ""A"" ","Cardio\r\nlogy",Ünal,MD,no, West ',
+        ',maybe,,"",,,,,',
+        ',maybe,,"",,,,,',
+    ]
+    path, table = tmp_path / "providers.csv", str(tmp_path / "table")
+    path.write_bytes("\n".join(records).encode() + b"\n")
+    for _ in range(2):  # the second load replaces the first
+        rows = [tuple(r) for r in provider_file_load(spark, str(path), table).collect()]
+    ann = ("P1", ' Ann, "A" ', "Ünal", "MD", False, "Cardio\r\nlogy", " West ", True, "0012")
+    assert sorted(rows, key=repr) == sorted([ann, ann, (None,) * 9, (None,) * 9], key=repr)
