@@ -12,18 +12,18 @@ are cut into spans that are joined in random order.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from itertools import islice
 from typing import Iterable, Iterator, NamedTuple
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame, functions as F
 
 from claimspark.llm.common import Numbers, whole_text
 
-WORD = re.compile(r"[^\W\d_]+")
+WORD = regex.compile(r"\p{L}+")
 UNKNOWN = "und"
 SAMPLE_TEXTS = 60  # for each language, about
 SPAN, SEQUENCE = 16, 64  # words of a training span and of a joined sequence

@@ -38,6 +38,7 @@ BAND_RATIO = 1.5  # largest to smallest set of a band
 SPARE = 2  # standard deviations of skipped segments that a band allows for
 HUB_TURNS = 3
 PARITY_WORDS = 8
+BROADCAST_IDS = 2_000_000  # some 16 bytes each
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -178,18 +179,20 @@ def _class(items: np.ndarray) -> int | None:
 
 
 def shingle_classes(texts: DataFrame, size: int) -> DataFrame:
-    """Per row of (id, body): ``id``, ``n_shingles`` and the ``class`` of its set."""
+    """Per row of (id, body): ``id``, ``n_shingles``, the ``class`` of its set and
+    the set's ``parity``."""
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = []
             for text in batch["body"]:
                 items = shingles(text, size)
-                found.append((len(items), _class(items)))
-            yield pd.DataFrame({"id": batch["id"].array, "n_shingles": [n for n, _ in found],
-                                "class": pd.array([c for _, c in found], "Int64")})
+                found.append((len(items), _class(items), _parity(items)))
+            yield pd.DataFrame({"id": batch["id"].array, "n_shingles": [n for n, _, _ in found],
+                                "class": pd.array([c for _, c, _ in found], "Int64"),
+                                "parity": [p for _, _, p in found]})
 
     kind = texts.schema["id"].dataType.simpleString()
-    return texts.mapInPandas(scan, f"id {kind}, n_shingles long, class long")
+    return texts.mapInPandas(scan, f"id {kind}, n_shingles long, class long, parity array<long>")
 
 
 def index_entries(texts: DataFrame, size: int, percent: int) -> DataFrame:
@@ -212,43 +215,71 @@ def index_entries(texts: DataFrame, size: int, percent: int) -> DataFrame:
     return texts.select("body").mapInPandas(scan, "class long, key long")
 
 
-def _class_sets(df: DataFrame, classes: DataFrame, size: int) -> DataFrame:
-    """The whole shingle sets and their parities of some classes."""
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for at in range(0, len(batch), 512):
-                part = batch.iloc[at:at + 512]
-                sets = [shingles(text, size) for text in part["body"]]
-                yield pd.DataFrame({"class": part["class"].array, "n": [len(s) for s in sets],
-                                    "items": [s.view(np.int64) for s in sets],
-                                    "parity": [_parity(s) for s in sets]})
-
-    rows = df.join(classes, "id").select("class", "body")
-    return rows.mapInPandas(scan, "class long, n long, items array<long>, parity array<long>")
-
-
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of the distinct pairs (a, b) whose sets reach the similarity."""
-    a = sets.select(F.col("class").alias("a"), F.col("n").alias("n_a"), F.col("items").alias("x"))
-    b = sets.select(F.col("class").alias("b"), F.col("n").alias("n_b"), F.col("items").alias("y"))
-    both = F.size(F.array_intersect("x", "y"))
-    return (pairs.join(a, "a").join(b, "b")
-            .where(_reaches(F.least("n_a", "n_b"), F.col("n_a") + F.col("n_b"), percent))
-            .where(_reaches(both, F.col("n_a") + F.col("n_b"), percent)).select("a", "b"))
+class Classes(NamedTuple):
+    """Different shingle sets, and the texts that they come from."""
+
+    texts: DataFrame    # id, body
+    members: DataFrame  # class, id (the least one), n, parity
+    size: int
+    percent: int
+
+    def alike(self, pairs: DataFrame) -> DataFrame:
+        """Pairs (a, b) without those that sizes or parities rule out."""
+        a, b = (self.members.select(F.col("class").alias(c), F.col("n").alias(f"n_{c}"),
+                                    F.col("parity").alias(f"parity_{c}")) for c in "ab")
+        both = pairs.join(a, "a").join(b, "b")
+        return both.where(_may_link(F.col("n_a"), F.col("n_b"), "parity_a", "parity_b", self.percent)).select("a", "b")
+
+    def sets(self, wanted: DataFrame, name: str) -> DataFrame:
+        """The whole shingle sets of the classes in ``wanted``."""
+        size = self.size
+
+        def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                for at in range(0, len(batch), 512):
+                    found = [shingles(text, size) for text in batch["body"].iloc[at:at + 512]]
+                    yield pd.DataFrame({"class": pd.array(list(map(_class, found)), "Int64"),
+                                        "items": [s.view(np.int64) for s in found]})
+
+        ids = stored(self.members.join(wanted, "class", "left_semi").select("id").distinct(), f"{name}_ids")
+        if ids.count() <= BROADCAST_IDS:
+            ids = F.broadcast(ids)  # or else all texts would be shuffled for a few of them
+        # Texts that share an id are all read; each finds its own class.
+        rows = self.texts.join(ids, "id", "left_semi").select("body")
+        return rows.mapInPandas(scan, "class long, items array<long>").join(
+            wanted, "class", "left_semi").dropDuplicates(["class"])
+
+    def verified(self, pairs: DataFrame, name: str) -> DataFrame:
+        """Those of the distinct pairs (a, b) whose sets reach the similarity.
+
+        Whole sets are made only for classes of pairs that pass the cheap test.
+        """
+        pairs = stored(self.alike(pairs), f"{name}_alike")
+        sets = stored(self.sets(pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct(), name), f"{name}_sets")
+        a, b = (sets.select(F.col("class").alias(c), F.col("items").alias(x)) for c, x in ("ax", "by"))
+        both = F.size(F.array_intersect("x", "y"))
+        return pairs.join(a, "a").join(b, "b").where(
+            _reaches(both, F.size("x") + F.size("y"), self.percent)).select("a", "b")
+
+
+def _may_link(n_a: Column, n_b: Column, parity_a: str, parity_b: str, percent: int) -> Column:
+    """Whether sizes and parities leave room for the similarity."""
+    unlike = sum((F.bit_count(F.col(parity_a)[i].bitwiseXOR(F.col(parity_b)[i])) for i in range(PARITY_WORDS)),
+                 F.lit(0))
+    return _reaches(F.least(n_a, n_b), n_a + n_b, percent) & (
+        (100 + percent) * unlike <= (100 - percent) * (n_a + n_b))
 
 
 def _ordered(a: str, b: str) -> list[Column]:
     return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
 
 
-def class_links(shared: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def class_links(shared: DataFrame, classes: Classes) -> DataFrame:
     """Links (a, b) that connect the same classes as all similar pairs do.
 
     ``shared`` has a row (key, class) for every index entry that classes share.
     A class carries the least label that it is known to be connected with.
     """
-    sizes = sets.select("class", "n", *(F.col("parity")[i].alias(f"p{i}")
-                                        for i in range(PARITY_WORDS)))
     rows = shared.withColumn("label", F.col("class"))
     found = []
     key = Window.partitionBy("key")
@@ -257,25 +288,22 @@ def class_links(shared: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             "low": F.min("label").over(key), "top": F.max("label").over(key),
             "hub": F.min_by("class", F.xxhash64("class", F.lit(turn))).over(key)})
         pairs = apart.where("low < top and class <> hub").select(*_ordered("class", "hub"))
-        links = stored(_verified(pairs.distinct(), sets, percent), f"hub_links_{turn}")
+        links = stored(classes.verified(pairs.distinct(), f"hub_{turn}"), f"hub_links_{turn}")
         found.append(links)
         roots = components(reduce(DataFrame.unionByName, found))
         rows = stored(shared.join(roots.withColumnRenamed("node", "class"), "class", "left")
                       .select("key", "class", F.coalesce("root", "class").alias("label")),
                       f"labels_{turn}")
     apart = (rows.withColumns({"low": F.min("label").over(key), "top": F.max("label").over(key)})
-             .where("low < top").select("key", "class", "label").join(sizes, "class"))
+             .where("low < top").select("key", "class", "label")
+             .join(classes.members.select("class", "n", "parity"), "class"))
     apart = stored(apart, "apart")
     a, b = apart.alias("a"), apart.alias("b")
-    total = F.col("a.n") + F.col("b.n")
-    unlike = sum((F.bit_count(F.col(f"a.p{i}").bitwiseXOR(F.col(f"b.p{i}")))
-                  for i in range(PARITY_WORDS)), F.lit(0))
     pairs = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.class") < F.col("b.class"))
                    & (F.col("a.label") != F.col("b.label"))
-                   & _reaches(F.least("a.n", "b.n"), total, percent)
-                   & ((100 + percent) * unlike <= (100 - percent) * total))
+                   & _may_link(F.col("a.n"), F.col("b.n"), "a.parity", "b.parity", classes.percent))
     pairs = pairs.select(F.col("a.class").alias("a"), F.col("b.class").alias("b")).distinct()
-    found.append(_verified(pairs, sets, percent))
+    found.append(classes.verified(pairs, "last"))
     return reduce(DataFrame.unionByName, found)
 
 
@@ -296,13 +324,14 @@ def similar_components(df: DataFrame, size: int = 5, percent: int = 80, id_col:
     shared = stored(
         entries.withColumns({"low": F.min("class").over(key), "top": F.max("class").over(key)})
         .where("low < top").select("key", "class").distinct(), "shared")
-    members = rows.where("class is not null").groupBy("class").agg(F.min("id").alias("id"))
-    wanted = members.join(shared.select("class").distinct(), "class", "left_semi")
-    sets = stored(_class_sets(texts, wanted, size).dropDuplicates(["class"]), "sets")
-    roots = components(class_links(shared, sets, percent))
-    least = (members.join(roots.withColumnRenamed("node", "class"), "class", "left")
-             .withColumn("root", F.coalesce("root", "class"))
-             .withColumn("component_id", F.min("id").over(Window.partitionBy("root")))
-             .select("class", "component_id"))
+    members = rows.where("class is not null").groupBy("class").agg(
+        F.min("id").alias("id"), F.any_value("n_shingles").alias("n"), F.any_value("parity").alias("parity"))
+    wanted = stored(members.join(shared.select("class").distinct(), "class", "left_semi"), "members")
+    roots = components(class_links(shared, Classes(texts, wanted, size, percent)))
+    whole = members.select("class", "id").join(roots.withColumnRenamed("node", "class"), "class", "left").withColumn(
+        "root", F.coalesce("root", "class"))
+    # Aggregated before it is joined back, so a large group is no large task.
+    groups = whole.groupBy("root").agg(F.min("id").alias("component_id"))
+    least = whole.join(groups, "root").select("class", "component_id")
     return rows.join(least, "class", "left").select(
         F.col("id").alias(id_col), "n_shingles", F.coalesce("component_id", "id").alias("component_id"))

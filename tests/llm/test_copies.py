@@ -166,3 +166,11 @@ def test_a_grown_filter_forgets_no_other_hash():
         known.remove(keys.pop())
         assert len(keys) % 500 or all(key in known for key in keys)
     assert not any(map(any, known.tables))
+
+
+def test_different_texts_of_one_id_keep_their_own_links(spark):
+    words = [f"w{i}" for i in range(60)]
+    first, second = " ".join(words[:30]), " ".join(words[30:])
+    rows = [(5, first), (5, second), (7, first + " end"), (8, second + " end"), (9, "something else entirely")]
+    found = set_join.similar_components(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((r.doc_id, r.component_id) for r in found.collect()) == [(5, 5), (5, 5), (7, 5), (8, 5), (9, 9)]

@@ -156,3 +156,7 @@ def test_peeling_names_the_digests_or_fails(spark):
         F.array_sort(F.concat(F.slice("d", 1, 5), F.slice("d", 61, 5))).alias("wanted"),
         ps.peel(ps.sketch(F.col("d"))).alias("many")).first()
     assert row.few == row.wanted and row.many is None
+
+
+def test_fractions_and_numerals_are_no_letters():
+    assert language_crf.WORD.findall("½ ² Ⅷ 12_ naïve Wörter") == ["naïve", "Wörter"]

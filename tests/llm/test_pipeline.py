@@ -25,3 +25,11 @@ def test_odd_documents_pass(spark, texts, no_texts, corpus):
         for _, stage in corpus_pipeline.STAGES:
             docs = stage(spark, docs, corpus).cache()
             docs.count()
+
+
+def test_near_copies_lose_no_text_that_shares_an_id(spark):
+    a, b = (" ".join(f"{x}{i}" for i in range(40)) for x in "ab")
+    rows = [(1, a), (1, b), (1, b), (2, b + " end"), (3, "on its own")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = corpus_pipeline.one_of_each_group(spark, docs, "").collect()
+    assert sorted(map(tuple, left)) == sorted([(1, a), (1, b), (3, "on its own")])
