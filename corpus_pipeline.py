@@ -46,12 +46,16 @@ def distinct_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document of least id of every group of near copies."""
+    """Keep the document of least id of every group of near copies.
+
+    Of rows that share an id, only exact repeats go: their different texts can't be
+    told apart by it.
+    """
     groups = set_join.similar_components(docs)
+    copies = groups.where("component_id <> doc_id").select("doc_id").distinct()
     twice = docs.groupBy("doc_id").count().where("doc_id is not null and count > 1").select("doc_id")
-    single = _without(docs, twice).unionByName(
-        docs.join(twice, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"]))
-    return _without(single, groups.where("component_id <> doc_id"))
+    return _without(docs, copies.unionByName(twice)).unionByName(
+        docs.join(twice, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id", "text"]))
 
 
 def padded_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
