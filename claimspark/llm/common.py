@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from claimspark.session import job_dir
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ``documents`` table of a source folder."""
@@ -18,11 +20,21 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder on shared storage and read it back.
 
     Cuts the lineage, so a lost executor costs the reading of a file and not
-    the work before it.
+    the work before it.  The shuffle files of the write are deleted with its end;
+    otherwise those of all steps would pile up on the executors' disks.
     """
-    path = f"{job_dir(df.sparkSession, 'llm')}/{name}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = f"{job_dir(spark, 'llm')}/{name}"
+    own = spark.conf.get(SHUFFLE_CLEANUP, None)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        if own is None:
+            spark.conf.unset(SHUFFLE_CLEANUP)
+        else:
+            spark.conf.set(SHUFFLE_CLEANUP, own)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def whole_text(column: str = "text") -> Column:
