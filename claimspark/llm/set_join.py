@@ -157,16 +157,23 @@ def index_keys(items: np.ndarray, percent: int) -> np.ndarray:
     return np.unique(np.concatenate(keys))
 
 
-def _parity(items: np.ndarray) -> np.ndarray:
+def _parity(items: np.ndarray, words: int = PARITY_WORDS) -> np.ndarray:
     """Bits that tell whether an odd number of shingles fell on them.
 
     Two sets differ in at least as many shingles as their parities in bits.
     """
-    bits = np.bincount((items & np.uint64(64 * PARITY_WORDS - 1)).astype(np.int64),
-                       minlength=64 * PARITY_WORDS) & 1
+    bits = np.bincount((items & np.uint64(64 * words - 1)).astype(np.int64), minlength=64 * words) & 1
     return np.packbits(bits.astype(np.uint8)).view(np.int64)
 
 
+def _wide_parity(items: np.ndarray) -> np.ndarray:
+    """The parity over at least as many bits as there are shingles, a power of two.
+
+    Short parities say nothing about large sets: half of their bits differ anyway.
+    """
+    return _parity(items, max(PARITY_WORDS, (1 << max(0, len(items) - 1).bit_length()) // 64))
+
+
 def _reaches(both: Column, sizes: Column, percent: int) -> Column:
     return 100 * both >= percent * (sizes - both)
 
@@ -180,19 +187,19 @@ def _class(items: np.ndarray) -> int | None:
 
 def shingle_classes(texts: DataFrame, size: int) -> DataFrame:
     """Per row of (id, body): ``id``, ``n_shingles``, the ``class`` of its set and
-    the set's ``parity``."""
+    the set's parities, ``parity`` and ``wide``."""
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = []
             for text in batch["body"]:
                 items = shingles(text, size)
-                found.append((len(items), _class(items), _parity(items)))
-            yield pd.DataFrame({"id": batch["id"].array, "n_shingles": [n for n, _, _ in found],
-                                "class": pd.array([c for _, c, _ in found], "Int64"),
-                                "parity": [p for _, _, p in found]})
+                found.append((len(items), _class(items), _parity(items), _wide_parity(items)))
+            n, classes, parity, wide = zip(*found) if found else ((), (), (), ())
+            yield pd.DataFrame({"id": batch["id"].array, "n_shingles": n, "class": pd.array(classes, "Int64"),
+                                "parity": parity, "wide": wide})
 
     kind = texts.schema["id"].dataType.simpleString()
-    return texts.mapInPandas(scan, f"id {kind}, n_shingles long, class long, parity array<long>")
+    return texts.mapInPandas(scan, f"id {kind}, n_shingles long, class long, parity array<long>, wide array<long>")
 
 
 def index_entries(texts: DataFrame, size: int, percent: int) -> DataFrame:
@@ -219,16 +226,16 @@ class Classes(NamedTuple):
     """Different shingle sets, and the texts that they come from."""
 
     texts: DataFrame    # id, body
-    members: DataFrame  # class, id (the least one), n, parity
+    members: DataFrame  # class, id (the least one), n, parity, wide
     size: int
     percent: int
 
     def alike(self, pairs: DataFrame) -> DataFrame:
         """Pairs (a, b) without those that sizes or parities rule out."""
         a, b = (self.members.select(F.col("class").alias(c), F.col("n").alias(f"n_{c}"),
-                                    F.col("parity").alias(f"parity_{c}")) for c in "ab")
+                                    F.col("wide").alias(f"wide_{c}")) for c in "ab")
         both = pairs.join(a, "a").join(b, "b")
-        return both.where(_may_link(F.col("n_a"), F.col("n_b"), "parity_a", "parity_b", self.percent)).select("a", "b")
+        return both.where(_fits(F.col("n_a"), F.col("n_b"), _unlike("wide_a", "wide_b"), self.percent)).select("a", "b")
 
     def sets(self, wanted: DataFrame, name: str) -> DataFrame:
         """The whole shingle sets of the classes in ``wanted``."""
@@ -262,14 +269,31 @@ class Classes(NamedTuple):
             _reaches(both, F.size("x") + F.size("y"), self.percent)).select("a", "b")
 
 
-def _may_link(n_a: Column, n_b: Column, parity_a: str, parity_b: str, percent: int) -> Column:
-    """Whether sizes and parities leave room for the similarity."""
-    unlike = sum((F.bit_count(F.col(parity_a)[i].bitwiseXOR(F.col(parity_b)[i])) for i in range(PARITY_WORDS)),
-                 F.lit(0))
+def _fits(n_a: Column, n_b: Column, unlike: Column, percent: int) -> Column:
+    """Whether sizes and ``unlike`` bits of the parities leave room for the similarity."""
     return _reaches(F.least(n_a, n_b), n_a + n_b, percent) & (
         (100 + percent) * unlike <= (100 - percent) * (n_a + n_b))
 
 
+def _unlike_short(a: str, b: str) -> Column:
+    """In how many bits two parities of ``PARITY_WORDS`` differ."""
+    return sum((F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(PARITY_WORDS)), F.lit(0))
+
+
+def _unlike(a: str, b: str) -> Column:
+    """In how many bits two wide parities differ, the longer one folded to half.
+
+    If one is longer than twice the other, they aren't compared: 0.
+    """
+    def folded(x: Column, length: Column) -> Column:
+        halves = F.zip_with(F.slice(x, 1, length), F.slice(x, length + 1, length), lambda p, q: p.bitwiseXOR(q))
+        return F.when(F.size(x) == 2 * length, halves).otherwise(x)
+
+    x, y = F.col(a), F.col(b)
+    bits = F.zip_with(folded(x, F.size(y)), folded(y, F.size(x)), lambda p, q: F.bit_count(p.bitwiseXOR(q)))
+    return F.coalesce(F.aggregate(bits, F.lit(0), lambda total, n: total + n), F.lit(0))
+
+
 def _ordered(a: str, b: str) -> list[Column]:
     return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
 
@@ -285,9 +309,8 @@ def class_links(shared: DataFrame, classes: Classes) -> DataFrame:
     key = Window.partitionBy("key")
     for turn in range(HUB_TURNS):
         apart = rows.where("label is not null").withColumns({
-            "low": F.min("label").over(key), "top": F.max("label").over(key),
-            "hub": F.min_by("class", F.xxhash64("class", F.lit(turn))).over(key)})
-        pairs = apart.where("low < top and class <> hub").select(*_ordered("class", "hub"))
+            "hub": F.min_by(F.struct("class", "label"), F.xxhash64("class", F.lit(turn))).over(key)})
+        pairs = apart.where("label <> hub.label").select(*_ordered("class", "hub.class"))
         links = stored(classes.verified(pairs.distinct(), f"hub_{turn}"), f"hub_links_{turn}")
         found.append(links)
         roots = components(reduce(DataFrame.unionByName, found))
@@ -301,7 +324,7 @@ def class_links(shared: DataFrame, classes: Classes) -> DataFrame:
     a, b = apart.alias("a"), apart.alias("b")
     pairs = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.class") < F.col("b.class"))
                    & (F.col("a.label") != F.col("b.label"))
-                   & _may_link(F.col("a.n"), F.col("b.n"), "a.parity", "b.parity", classes.percent))
+                   & _fits(F.col("a.n"), F.col("b.n"), _unlike_short("a.parity", "b.parity"), classes.percent))
     pairs = pairs.select(F.col("a.class").alias("a"), F.col("b.class").alias("b")).distinct()
     found.append(classes.verified(pairs, "last"))
     return reduce(DataFrame.unionByName, found)
@@ -325,7 +348,8 @@ def similar_components(df: DataFrame, size: int = 5, percent: int = 80, id_col:
         entries.withColumns({"low": F.min("class").over(key), "top": F.max("class").over(key)})
         .where("low < top").select("key", "class").distinct(), "shared")
     members = rows.where("class is not null").groupBy("class").agg(
-        F.min("id").alias("id"), F.any_value("n_shingles").alias("n"), F.any_value("parity").alias("parity"))
+        F.min("id").alias("id"), F.any_value("n_shingles").alias("n"), F.any_value("parity").alias("parity"),
+        F.any_value("wide").alias("wide"))
     wanted = stored(members.join(shared.select("class").distinct(), "class", "left_semi"), "members")
     roots = components(class_links(shared, Classes(texts, wanted, size, percent)))
     whole = members.select("class", "id").join(roots.withColumnRenamed("node", "class"), "class", "left").withColumn(

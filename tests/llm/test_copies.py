@@ -65,6 +65,30 @@ def test_components_equal_those_of_all_pairs(spark, size, percent):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found.collect()} == _components(rows, size, percent)
 
 
+def test_parities_never_differ_more_than_their_sets(spark):
+    pick = np.random.default_rng(3)
+    rows = []
+    for size in (3, 500, 515, 1020, 1030, 2060, 5000, 9000):
+        a = np.unique(pick.integers(0, 2**63, size, dtype=np.uint64))
+        for kept in (0, size // 3, size * 3 // 5, size - 1):
+            new = np.unique(pick.integers(0, 2**63, size // 7, dtype=np.uint64))
+            b = np.union1d(a[:kept], new)
+            wide = [set_join._wide_parity(x).tolist() for x in (a, b)]
+            rows.append((*wide, len(np.setxor1d(a, b)), len(a), len(b)))
+    found = spark.createDataFrame(rows, "a array<long>, b array<long>, unlike int, n int, m int").select(
+        "*", set_join._unlike("a", "b").alias("x"), set_join._unlike("b", "a").alias("y")).collect()
+    assert all(r.x == r.y <= r.unlike for r in found)
+    # Sets with little in common are told apart at any size.
+    assert all(r.x > 0.12 * (r.n + r.m) for r in found if r.n > 600 and r.m > 0.55 * r.n and r.unlike > 0.5 * r.n)
+
+
+def test_long_texts_of_unlike_lengths_are_grouped(spark):
+    text = [f"w{i * i % 9973}" for i in range(2600)]
+    rows = [(n, " ".join(text[n:n + length])) for n, length in enumerate((900, 1000, 1100, 1300, 1700, 2060, 2500))]
+    found = set_join.similar_components(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found.collect()} == _components(rows, 5, 80)
+
+
 def test_odd_texts_are_grouped(texts, no_texts):
     rows = {r.doc_id: r.text for r in texts.collect()}
     found = set_join.similar_components(texts, 4, 85).collect()
