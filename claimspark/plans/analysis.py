@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimspark.operators import analytics as A
-from claimspark.operators import costs, joins
+from claimspark.operators import billing, costs, joins
 from claimspark.operators.facts import LINE_KEYS
 from claimspark.operators.staging import HEADER_COLUMNS, LINE_COLUMNS, STAGED_COLUMNS
 from claimspark.plans.model import ClaimsModel
@@ -156,6 +156,11 @@ def provider_group_price_index(spark: SparkSession, source_dir: str) -> DataFram
     return costs.provider_group_price_index(ClaimsModel(spark, source_dir).lines_with_current_provider)
 
 
+def provider_billing_anomaly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Providers whose codes, modifiers or prices differ from their specialty's."""
+    return billing.provider_billing_anomaly(ClaimsModel(spark, source_dir).lines_with_current_provider)
+
+
 def claim_runout_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """Final paid total per service month, forecast from how earlier months grew."""
     m = ClaimsModel(spark, source_dir)
