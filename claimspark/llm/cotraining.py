@@ -2,7 +2,9 @@
 
 One classifier sees only the text, the other only the page's metadata.  In each
 round, either labels the unlabelled texts that it is surest of for the other to
-learn from.  Each view's scores are then calibrated on labelled rows that neither
+learn from.  How sure it must be is measured by its calibrated chances: they must
+close half of the gap between how common the label is anyway and certainty.  A view
+that says little thus teaches little.  Each view's scores are then calibrated on labelled rows that neither
 has seen, and the calibrated views are combined by the weight they earn there.
 """
 
@@ -19,7 +21,7 @@ from claimspark.llm.common import whole_text
 
 SAMPLE_LABELLED = 12_000  # rows to train and calibrate on, about
 SAMPLE_UNLABELLED = 12_000
-ROUNDS, SURE, TAKEN = 4, 0.97, 0.1  # least confidence; most of the pool that a round labels
+ROUNDS, SURE, TAKEN = 4, 0.5, 0.1  # share of the gap to close; most of the pool that a round labels
 KINDS = 8  # of characters, below
 BUCKETS = 32  # for the names of languages and sources
 
@@ -87,6 +89,7 @@ class Views(NamedTuple):
     text: np.ndarray
     metadata: np.ndarray
     combined: np.ndarray
+    passed_on: tuple[int, int] = (0, 0)  # labels that text and metadata gave each other
 
     def score(self, text: np.ndarray, metadata: np.ndarray) -> np.ndarray:
         """Columns: text view, metadata view and both, from 0 to 1."""
@@ -94,6 +97,12 @@ class Views(NamedTuple):
         return _sigmoid(np.column_stack([views[:, :2], np.clip(views, -12, 12) @ self.combined]))
 
 
+def _calibrated(held: np.ndarray, y: np.ndarray, scores: np.ndarray) -> np.ndarray:
+    """Chances for the ``scores`` of a view, by its scores ``held`` of rows labelled ``y``."""
+    line = lambda values: np.column_stack([np.clip(values, -12, 12), np.ones(len(values))])
+    return _sigmoid(line(scores) @ logistic(line(held), y, 0.1))
+
+
 def cotrain(x: list[np.ndarray], y: np.ndarray, pool: list[np.ndarray]) -> Views:
     """Train on the labels ``y`` of two views ``x`` and on an unlabelled ``pool``.
 
@@ -110,15 +119,16 @@ def cotrain(x: list[np.ndarray], y: np.ndarray, pool: list[np.ndarray]) -> Views
         if turn == ROUNDS - 1:
             break
         for i in (0, 1):
-            p = _sigmoid(pool[i] @ weights[i])
+            p = _calibrated(x[i][held] @ weights[i], y[held], pool[i] @ weights[i])
             for label, sure in ((1.0, p), (0.0, 1 - p)):
-                share = TAKEN * (y[~held] == label).mean()
-                surest = np.argsort(-sure, kind="stable")[:int(share * len(p))]
-                surest = surest[sure[surest] >= SURE]
+                common = (y == label).mean()
+                surest = np.argsort(-sure, kind="stable")[:int(TAKEN * common * len(p))]
+                surest = surest[sure[surest] >= common + SURE * (1 - common)]
                 fresh = surest[np.isnan(taught[1 - i][surest])]
                 taught[1 - i][fresh] = label
     views = np.column_stack([*(np.clip(v[held] @ w, -12, 12) for v, w in zip(x, weights)), np.ones(held.sum())])
-    return Views(*weights, logistic(views, y[held], 0.1))
+    passed_on = tuple(int((~np.isnan(labels)).sum()) for labels in reversed(taught))
+    return Views(*weights, logistic(views, y[held], 0.1), passed_on)
 
 
 def _rows(df: DataFrame, id_col: str, text_col: str, more: list[Column]) -> DataFrame:

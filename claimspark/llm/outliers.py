@@ -2,9 +2,10 @@
 
 Fixed rules reject texts that are very short or mostly repeat themselves.  For
 the others, the minimum-covariance-determinant method estimates how the
-statistics of ordinary texts of one language and source spread: starting from
-medians, it fits a mean and covariance to the half of the texts that lie
-closest, and repeats this until the half settles.  Texts far from that centre by
+statistics of ordinary texts of one language and source spread: from several
+starts, it fits a mean and covariance to the half of the texts that lie closest,
+and repeats this until the half settles.  The half whose covariance has the least
+determinant is taken.  Texts far from that centre by
 Mahalanobis distance are rejected.  Outliers thus can't hide by widening the
 spread themselves.  Where a language and source have few texts, these are compared
 with all of their language, or with all texts if that has few as well.
@@ -31,6 +32,7 @@ VECTOR = ["word_length", "symbol_share", "repeated_lines", "repeated_words"]
 SPREAD = [0.05, 0.02, 0.2, 0.12]
 GROUP = ["group_lang", "group_source"]
 TURNS = 4
+STARTS = 4  # the medians, and texts picked at random
 LEAST_ROWS = 50  # smaller groups are compared with a wider one
 OUTSIDE = 1e-3  # share of normally distributed texts that would be rejected
 
@@ -118,33 +120,37 @@ def _compared(rows: DataFrame, scopes: DataFrame) -> DataFrame:
 
 
 def _fitted(rows: DataFrame) -> DataFrame:
-    """Mean and inverse covariance of each scope's rows."""
+    """Mean, inverse covariance and its determinant for each scope and start."""
     pairs = list(combinations_with_replacement(range(len(VECTOR)), 2))
-    sums = rows.groupBy("scope").agg(
+    sums = rows.groupBy("scope", "start").agg(
         F.array(*(F.avg(v) for v in VECTOR)).alias("centre"),
         F.array(*(F.covar_pop(VECTOR[i], VECTOR[j]) for i, j in pairs)).alias("spread"))
 
     def invert(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            inverses = []
+            inverses, sizes = [], []
             for spread in batch["spread"]:
                 table = np.zeros((len(VECTOR), len(VECTOR)))
                 for (i, j), value in zip(pairs, spread):
                     table[i, j] = table[j, i] = value
-                inverses.append(np.linalg.inv(table + np.diag(np.square(SPREAD))).ravel())
-            yield batch[["scope", "centre"]].assign(inverse=inverses)
+                table += np.diag(np.square(SPREAD))
+                inverses.append(np.linalg.inv(table).ravel())
+                sizes.append(np.linalg.det(table))
+            yield batch[["scope", "start", "centre"]].assign(inverse=inverses, determinant=sizes)
 
-    return sums.mapInPandas(invert, "scope array<string>, centre array<double>, inverse array<double>")
+    return sums.mapInPandas(invert, "scope array<string>, start int, centre array<double>, "
+                                    "inverse array<double>, determinant double")
 
 
 def _near_half(measured: DataFrame) -> DataFrame:
-    """The rows whose distance is at most their scope's median.
+    """The rows whose distance is at most the median of their scope and start.
 
     Once written, the medians are known to be few, and the join needn't bring a
     scope's rows together.
     """
-    middle = measured.groupBy("scope").agg(F.percentile_approx("distance", 0.5, 10_000).alias("middle"))
-    return measured.join(stored(middle, "medians"), "scope").where("distance <= middle")
+    middle = measured.groupBy("scope", "start").agg(
+        F.percentile_approx("distance", 0.5, 10_000).alias("middle"))
+    return measured.join(stored(middle, "medians"), ["scope", "start"]).where("distance <= middle")
 
 
 def robust_estimates(rows: DataFrame) -> DataFrame:
@@ -154,16 +160,19 @@ def robust_estimates(rows: DataFrame) -> DataFrame:
     scope may hold the whole table.  The nearer half must outnumber the
     statistics, which only a table of under nine texts can fail to give.
     """
-    start = rows.groupBy("scope").agg(
-        F.count("*").alias("n"), *(F.percentile_approx(v, 0.5, 10_000).alias(f"mid_{v}") for v in VECTOR))
-    start = start.where(F.col("n") > 2 * len(VECTOR))
+    medians = F.array(*(F.percentile_approx(v, 0.5, 10_000) for v in VECTOR))
+    picked = [F.min_by(F.array(*VECTOR), F.xxhash64(*VECTOR, F.lit(i))) for i in range(1, STARTS)]
+    starts = rows.groupBy("scope").agg(F.count("*").alias("n"), F.array(medians, *picked).alias("centres"))
     plain = np.diag(1 / np.square(SPREAD)).ravel().tolist()
-    found = start.select("scope", F.array(*(f"mid_{v}" for v in VECTOR)).alias("centre"),
-                         F.array(*map(F.lit, plain)).alias("inverse"))
+    found = starts.where(F.col("n") > 2 * len(VECTOR)).select(
+        "scope", F.posexplode("centres").alias("start", "centre"),
+        F.array(*map(F.lit, plain)).alias("inverse"))
     for turn in range(TURNS):
         measured = rows.join(stored(found, f"estimates_{turn}"), "scope").withColumn("distance", _distance())
         found = _fitted(_near_half(measured))
-    found = stored(found, "last_estimates")
+    found = stored(found.groupBy("scope").agg(
+        F.min_by(F.struct("centre", "inverse"), F.struct("determinant", "start")).alias("best"))
+        .select("scope", "best.*"), "last_estimates")
     middle = (rows.join(found, "scope").withColumn("distance", _distance()).groupBy("scope")
               .agg(F.percentile_approx("distance", 0.5, 10_000).alias("middle")))
     return stored(found.join(middle, "scope"), "estimates")

@@ -64,6 +64,31 @@ def test_quality_is_learned_from_both_views(spark, corpus):
     assert np.mean(good) > 0.97 and np.mean(bad) < 0.35
 
 
+def _two_views(pick, n, signs):
+    """Made-up labels and two views of which each tells them by the given strength."""
+    y = (pick.random(n) < 0.6).astype(float)
+    return y, [np.column_stack([pick.normal(size=n) + sign * (2 * y - 1), np.ones(n)]) for sign in signs]
+
+
+def test_views_that_know_something_teach_each_other():
+    pick = np.random.default_rng(5)
+    y, x = _two_views(pick, 400, (1.5, 1.5))
+    truth, pool = _two_views(pick, 4000, (1.5, 1.5))
+    model = cotraining.cotrain(x, y, pool)
+    assert min(model.passed_on) > 300
+    text, page, both = ((model.score(*pool)[:, i] >= 0.5) == truth for i in range(3))
+    assert both.mean() > max(text.mean(), page.mean()) > 0.9
+
+
+def test_a_view_that_knows_nothing_teaches_nothing():
+    pick = np.random.default_rng(6)
+    y, x = _two_views(pick, 400, (1.5, 0))
+    truth, pool = _two_views(pick, 4000, (1.5, 0))
+    model = cotraining.cotrain(x, y, pool)
+    assert model.passed_on[0] > 300 and model.passed_on[1] == 0
+    assert ((model.score(*pool)[:, 2] >= 0.5) == truth).mean() > 0.9
+
+
 def test_odd_pages_are_scored(spark, texts, no_texts):
     labels = spark.createDataFrame([(i, i % 2) for i in range(12)] + [(None, 1), (13, None), (999, 1)],
                                    "doc_id long, quality int")
@@ -105,6 +130,34 @@ def test_outliers_are_rejected_and_ordinary_texts_kept(spark):
     assert not kept[2000] and not kept[2001] and not kept[2002]  # the last is alone in its language
 
 
+def _least_spread(x, starts, pick):
+    """Squared distances by the nearer half of least determinant, over many starts."""
+    floor, best = np.diag(np.square(outliers.SPREAD)), (np.inf, None)
+    for start in x[pick.permutation(len(x))[:starts]]:
+        centre, spread = start, floor
+        for _ in range(50):
+            off = x - centre
+            away = np.einsum("ij,jk,ik->i", off, np.linalg.inv(spread), off)
+            half = x[np.argsort(away, kind="stable")[:(len(x) + 1) // 2]]
+            centre, spread = half.mean(axis=0), np.cov(half.T, bias=True) + floor
+        if np.linalg.det(spread) < best[0]:
+            off = x - centre
+            best = np.linalg.det(spread), np.einsum("ij,jk,ik->i", off, np.linalg.inv(spread), off)
+    return best[1]
+
+
+def test_estimate_has_the_least_determinant(spark):
+    pick = np.random.default_rng(7)
+    # The nearer half is a tight group; the medians lie between it and a wide one.
+    x = np.concatenate([pick.normal(0, 0.1, (66, 4)), pick.normal(4, 1.5, (65, 4))])
+    rows = spark.createDataFrame([(["en"], *map(float, row)) for row in x],
+                                 "scope array<string>, " + ", ".join(f"{v} double" for v in outliers.VECTOR))
+    found = outliers.robust_estimates(rows).first()
+    off = x - np.array(found.centre)
+    away = np.einsum("ij,jk,ik->i", off, np.array(found.inverse).reshape(4, 4), off)
+    assert np.allclose(away, _least_spread(x, 60, pick), rtol=1e-6)
+
+
 def test_distance_rejects_bad_documents_and_keeps_good_ones(spark, corpus):
     docs = spark.read.parquet(f"{corpus}/documents.parquet")  # under 50 for each language and source
     labels = spark.read.parquet(f"{corpus}/labels.parquet")  # the method never sees them
