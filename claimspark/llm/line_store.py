@@ -128,6 +128,12 @@ def new_store(spark: SparkSession, lines: int = LINES_PER_SHARD, least: int = 40
                      lines // LINES_PER_SHARD + 1, least)
 
 
+def line_count(df: DataFrame, text_col: str = "text") -> int:
+    """Lines of all texts, an upper limit for the size of a store."""
+    ends = F.length(whole_text(text_col)) - F.length(F.replace(whole_text(text_col), F.lit("\n")))
+    return df.agg(F.coalesce(F.sum(ends + 1), F.lit(0))).first()[0]
+
+
 def _filtered(store: LineStore, changes: DataFrame, all_new: bool = False) -> DataFrame:
     """Tell new keys from those that may be known and bring the filters up to date.
 
@@ -217,9 +223,11 @@ def without_repeated_lines(store: LineStore, df: DataFrame, min_docs: int = 5,
     with a null id lose nothing; rows of one id are treated alike.
     """
     least = store.least
-    common = store.references.join(store.counts.where(F.col("n_docs") >= min_docs), "key")
-    last = common.groupBy("key").agg(F.max("doc").alias("last"))
-    drops = (common.join(last, "key").where("doc <> last")
+    # Each key's last document is found while counting, and once written, the repeated
+    # keys are known to be few: no line's documents need come together.
+    last = stored(store.references.groupBy("key").agg(F.max("doc").alias("last")).join(
+        store.counts.where(F.col("n_docs") >= min_docs).select("key"), "key"), "repeated")
+    drops = (store.references.join(last, "key").where("doc <> last")
              .groupBy("doc").agg(F.collect_set("key").alias("drop")))
 
     @pandas_udf("n_lines long, n_dropped long, kept string")

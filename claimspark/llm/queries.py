@@ -58,7 +58,7 @@ def near_copies(spark: SparkSession, source_dir: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Documents without the long lines that five or more of them share."""
     docs = documents(spark, source_dir)
-    store = line_store.insert(line_store.new_store(spark, docs.count() * 10), docs)
+    store = line_store.insert(line_store.new_store(spark, line_store.line_count(docs)), docs)
     return line_store.without_repeated_lines(store, docs).select(
         "doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
 
