@@ -103,23 +103,51 @@ def provider_group_price_index(current_lines: DataFrame) -> DataFrame:
             .withColumn("price_index", ratio("allowed_sum", "expected_allowed")))
 
 
-def version_lifetimes(staged: DataFrame, columns: list[str], keys: list[str]) -> DataFrame:
-    """The months in which each row was the latest version of its key.
+def version_lifetimes(staged: DataFrame, columns: list[str], keys: list[str],
+                      by_load: bool = False) -> DataFrame:
+    """The months, or loads, in which each row was the latest version of its key.
 
-    Adds ``since``, the first month, and ``until``, the month in which a later load
+    Adds ``since``, the first one, and ``until``, the one in which a later load
     had brought another version (NULL while there is none).  A row that a later load
-    had overtaken from its first month on is left out.  Rows without a full key stay
+    had overtaken in its first month is left out.  Rows without a full key stay
     for good, once each.  All shuffling is on the first key column.
     """
     has_key = all_not_null(keys)
+    time = F.col("load_id") if by_load else F.trunc(F.to_date("loaded_at"), "month")
     rows = (staged.select(*columns, F.when(has_key, F.col("load_id")).alias("load_id"),
-                          F.trunc(F.to_date("loaded_at"), "month").alias("month"))
-            .repartition(keys[0]).groupBy(*columns, "load_id").agg(F.min("month").alias("since")))
+                          time.alias("time"))
+            .repartition(keys[0]).groupBy(*columns, "load_id").agg(F.min("time").alias("since")))
     later = Window.partitionBy(*keys).orderBy("load_id").rangeBetween(1, Window.unboundedFollowing)
     rows = rows.withColumn("until", F.when(has_key, F.min("since").over(later)))
     return rows.where("until is null or since < until").drop("load_id")
 
 
+def kpi_restatement_ledger(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Per load, how it changed each payer's and service month's allowed and paid totals.
+
+    ``lines`` and ``headers`` carry ``since`` and ``until`` in loads, from
+    ``version_lifetimes``.  A line with its header enters the totals with the load in
+    which both were the latest versions, and leaves them with the load that replaced
+    one of them, so no earlier state has to be built again.  ``paid_to_date`` is the
+    paid total after the load.  Loads that change neither total give no row.
+    """
+    both = lines.select("claim_id", "allowed_amount", "paid_amount", "since", "until").join(headers.select(
+        "claim_id", "payer_type", service_month("claim_start_date").alias("service_month"),
+        F.col("since").alias("_since"), F.col("until").alias("_until")), "claim_id")
+    group, totals = ["payer_type", "service_month"], ["allowed", "paid"]
+    both = both.select(*group, *(F.coalesce(cents(f"{t}_amount"), F.lit(0)).alias(t) for t in totals),
+                       F.greatest("since", "_since").alias("since"), F.least("until", "_until").alias("until"))
+    moves = F.explode(F.array(F.struct(F.col("since").alias("load_id"), F.lit(1).alias("sign")),
+                              F.struct(F.col("until").alias("load_id"), F.lit(-1).alias("sign"))))
+    changes = (both.where("until is null or since < until").select(*group, *totals, moves.alias("x"))
+               .where("x.load_id is not null").groupBy("x.load_id", *group)
+               .agg(*(F.sum(F.col(t) * F.col("x.sign")).alias(t) for t in totals)))
+    so_far = F.sum("paid").over(Window.partitionBy(*group).orderBy("load_id"))  # a row per load
+    return changes.withColumn("so_far", so_far).where("allowed <> 0 or paid <> 0").select(
+        "load_id", *group, *(F.col(t).cast("double").alias(f"{t}_change") for t in totals),
+        F.col("so_far").cast("double").alias("paid_to_date"))
+
+
 def claim_runout_forecast(lines: DataFrame, headers: DataFrame, last_month) -> DataFrame:
     """Forecast each service month's final paid total from earlier months' growth.
 

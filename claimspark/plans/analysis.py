@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimspark.operators import analytics as A
-from claimspark.operators import billing, costs, joins
+from claimspark.operators import billing, costs, joins, learning
 from claimspark.operators.facts import LINE_KEYS
 from claimspark.operators.staging import HEADER_COLUMNS, LINE_COLUMNS, STAGED_COLUMNS
 from claimspark.plans.model import ClaimsModel
@@ -171,3 +171,22 @@ def claim_runout_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     return costs.claim_runout_forecast(
         costs.version_lifetimes(m.stg_claims_line, LINE_COLUMNS, LINE_KEYS),
         costs.version_lifetimes(m.stg_claims_header, heads, ["claim_id"]), top)
+
+
+def kpi_restatement_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Why reported totals moved: the change per load, payer and service month."""
+    m = ClaimsModel(spark, source_dir)
+    return costs.kpi_restatement_ledger(
+        costs.version_lifetimes(m.stg_claims_line, LINE_COLUMNS, LINE_KEYS, by_load=True),
+        costs.version_lifetimes(m.stg_claims_header, HEADER_COLUMNS, ["claim_id"], by_load=True))
+
+
+def zero_paid_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every claim line with the learned chance that it is paid zero."""
+    return learning.zero_paid_classifier(ClaimsModel(spark, source_dir, materialize=True).fct_claim_line)
+
+
+def member_cost_kmeans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Members in segments of similar yearly cost and use."""
+    m = ClaimsModel(spark, source_dir)
+    return learning.member_cost_segments(m.written("annual", A.member_annual_cost(m.fct_claim_line, m.fct_ip_claim)))

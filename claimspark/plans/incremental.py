@@ -92,8 +92,12 @@ class MonthlyTable:
             out = out.unionByName(p, allowMissingColumns=True)
         return out
 
+    def manifest(self) -> dict:
+        """The version folder of each month after the last committed step."""
+        return self._manifest(self.state())
+
     def current(self) -> DataFrame | None:
-        df = self._read_months(self._manifest(self.state()))
+        df = self._read_months(self.manifest())
         return None if df is None else df.drop(PARTITION_COLUMN)
 
     def _months_of(self, df: DataFrame) -> list:
