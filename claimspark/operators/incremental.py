@@ -65,11 +65,9 @@ def lookback_filter(source: DataFrame, bound, date_col: str) -> DataFrame:
 def conflict_dates(batches: DataFrame, keys: list[str], date_col: str) -> dict:
     """Loads holding different rows for one non-NULL key, with the latest date that
     two rows of a key reach (None if a NULL date is always among them)."""
-    several = (batches.where(all_not_null(keys)).groupBy("load_id", *keys).count()
-               .where("count > 1").drop("count"))
     second = F.row_number().over(
         Window.partitionBy("load_id", *keys).orderBy(F.col(date_col).desc_nulls_last()))
-    rows = (batches.select("load_id", *keys, date_col).join(several, ["load_id", *keys], "left_semi")
+    rows = (batches.where(all_not_null(keys)).select("load_id", *keys, date_col)
             .withColumn("_place", second).where(F.col("_place") == 2))
     return {r["load_id"]: r["reach"] for r in
             rows.groupBy("load_id").agg(F.max(date_col).alias("reach")).collect()}

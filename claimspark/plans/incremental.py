@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimspark.operators import incremental as inc
-from claimspark.operators.facts import (FACT_IP_COLUMNS, FACT_LINE_COLUMNS, IP_KEYS, LINE_KEYS,
+from claimspark.operators.facts import (FACT_IP_COLUMNS, FACT_LINE_COLUMNS, HEADER_PART, IP_KEYS, LINE_KEYS,
                                         claim_line_fact, join_lines_to_headers)
-from claimspark.operators.staging import HEADER_COLUMNS, IP_COLUMNS, LINE_COLUMNS
-from claimspark.operators.versions import all_not_null
+from claimspark.operators.staging import IP_COLUMNS, LINE_COLUMNS
+from claimspark.operators.versions import all_not_null, fingerprint
 from claimspark.plans.model import ClaimsModel
 from claimspark.session import job_dir, source_job_dir
 from claimspark.sources.tables import PARTITION_COLUMN, read_written, with_month_partition
@@ -32,10 +32,15 @@ NULL_MONTH = "__HIVE_DEFAULT_PARTITION__"
 
 
 def line_batches(lines_staged: DataFrame, headers_staged: DataFrame) -> DataFrame:
-    """Per load: its lines joined to its headers, exact repeats once, with load_id."""
-    lines = lines_staged.select(*LINE_COLUMNS, "load_id").repartition("claim_id", "load_id").dropDuplicates()
-    heads = headers_staged.select(*HEADER_COLUMNS, "load_id").repartition("claim_id", "load_id").dropDuplicates()
-    return join_lines_to_headers(lines, heads, extra_keys=["load_id"]).dropDuplicates()
+    """Per load: its lines joined to its headers, exact repeats once, with load_id.
+
+    Both sides are partitioned on ``claim_id``, and so is the result, so that versions
+    of a line can be compared without another shuffle.
+    """
+    lines = lines_staged.select(*LINE_COLUMNS, "load_id").repartition("claim_id").dropDuplicates()
+    heads = headers_staged.select(*HEADER_PART, "load_id").repartition("claim_id").dropDuplicates()
+    # Distinct lines joined to headers distinct in the fact's columns give distinct rows.
+    return join_lines_to_headers(lines, heads, same=["load_id"])
 
 
 def stay_batches(stays_staged: DataFrame) -> DataFrame:
@@ -313,9 +318,14 @@ def lookback_miss_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def incremental_full_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Keys where the incrementally loaded fact disagrees with a full rebuild."""
+    """Keys where the incrementally loaded fact disagrees with a full rebuild.
+
+    Only rows of one key are compared, so 64 bits stand for all columns of a row.
+    """
     m = ClaimsModel(spark, source_dir)
-    batches = line_batches(m.stg_claims_line, m.stg_claims_header)
-    result = inc.replay(spark, batches, LINE_KEYS, "claim_start_date", FACT_LINE_COLUMNS,
+    row = fingerprint(FACT_LINE_COLUMNS).alias("row")
+    batches = line_batches(m.stg_claims_line, m.stg_claims_header).select(
+        *LINE_KEYS, "claim_start_date", row, "load_id")
+    result = inc.replay(spark, batches, LINE_KEYS, "claim_start_date", [*LINE_KEYS, "row"],
                         work_dir=job_dir(spark, "reconciliation"))
-    return inc.reconcile(result.final, m.fct_claim_line, LINE_KEYS)
+    return inc.reconcile(result.final, m.fct_claim_line.select(*LINE_KEYS, row), LINE_KEYS)
