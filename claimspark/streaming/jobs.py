@@ -72,8 +72,8 @@ class StreamingLineFact(MonthlyTable):
         loads = [r["load_id"] for r in batch.select("load_id").distinct().collect()]
         if not loads:
             return
-        batch.hint("rebalance", "load_id").write.mode("append").partitionBy("load_id").parquet(
-            f"{self.root}/landed/{name}")
+        # Files keep the order of arrival; their load ranges let readers skip them.
+        batch.write.mode("append").parquet(f"{self.root}/landed/{name}")
         sides = [read_written(self.spark, f"{self.root}/landed/{side}", schema)
                  for side, schema in (("lines", self.line_schema), ("headers", self.header_schema))]
         if all(sides):
@@ -87,23 +87,29 @@ class StreamingLineFact(MonthlyTable):
         st = self.state()
         manifest = self._manifest(st)
         step = (st["step"] if st else 0) + 1
-        # The rows are read several times: write them once.
         attempt = f"{step:09d}-{uuid.uuid4().hex}"
+        version = f"{self.root}/fact/{attempt}"
+        # The batch is partitioned on the claim, so choosing versions shuffles nothing.
+        rows = with_month_partition(latest_version(batch.select(*FACT_LINE_COLUMNS, "load_id"), LINE_KEYS),
+                                    "claim_start_date")
+        if not manifest:
+            rows.hint("rebalance", PARTITION_COLUMN).write.partitionBy(PARTITION_COLUMN).parquet(version)
+            if self._written_months(version):
+                self.commit(version, None, manifest, step, None, [])
+            return
+        # The rows are read several times: write them once.
         work = f"{self.root}/_work/{attempt}"
-        with_month_partition(batch.select(*FACT_LINE_COLUMNS, "load_id"), "claim_start_date") \
-            .write.parquet(work)
+        rows.write.parquet(work)
         rows = self.spark.read.parquet(work)
         months = set(self._months_of(rows))
         if not months:
             return
-        if manifest:
-            keys = rows.where(all_not_null(LINE_KEYS)).select(*LINE_KEYS).distinct()
-            stored_keys = self._read_months(manifest).select(*LINE_KEYS, PARTITION_COLUMN)
-            months |= set(self._months_of(stored_keys.join(keys, LINE_KEYS, "left_semi")))
+        keys = rows.where(all_not_null(LINE_KEYS)).select(*LINE_KEYS).distinct()
+        stored_keys = self._read_months(manifest).select(*LINE_KEYS, PARTITION_COLUMN)
+        months |= set(self._months_of(stored_keys.join(keys, LINE_KEYS, "left_semi")))
         stored = self._read_months(manifest, [m for m in months if m in manifest])
         merged = rows if stored is None else stored.unionByName(rows)
         out = latest_version(merged.repartition("claim_id"), LINE_KEYS)
-        version = f"{self.root}/fact/{attempt}"
         out.hint("rebalance", PARTITION_COLUMN).write.partitionBy(PARTITION_COLUMN).parquet(version)
         self.commit(version, list(months), manifest, step, None, [])
 
