@@ -12,55 +12,55 @@ from pyspark.sql import functions as F
 
 from claimspark.functions.money import cents
 from claimspark.operators.facts import FACT_LINE_COLUMNS, LINE_KEYS
+from claimspark.operators.versions import fingerprint
 from claimspark.plans.incremental import IncrementalFact, line_batches
 from claimspark.plans.model import ClaimsModel
 from claimspark.session import job_dir
 from claimspark.sources.tables import PARTITION_COLUMN, with_month_partition
 
 
-def differing_rows(stored: DataFrame, built: DataFrame) -> DataFrame:
-    """Distinct rows that only one of two tables of the same columns has.
+def differing_rows(stored: DataFrame, built: DataFrame, date_col: str) -> DataFrame:
+    """Month and paid cents of the distinct rows that only one of two tables has.
 
     ``added`` tells the rows of ``built`` from those of ``stored``.  NULL equals NULL
-    and NaN equals NaN.
+    and NaN equals NaN.  Rows are compared by 128 bits of all columns of ``built``, so
+    that whole rows needn't be shuffled.
     """
-    both = stored.withColumn("added", F.lit(False)).unionByName(built.withColumn("added", F.lit(True)))
-    sides = both.groupBy(*built.columns).agg(F.min("added").alias("least"), F.max("added").alias("added"))
-    return sides.where("least = added").drop("least")
+    row = [fingerprint(built.columns, seed).alias(f"row{seed}") for seed in (0, 1)]
+    month, paid = F.trunc(date_col, "month").alias(PARTITION_COLUMN), cents("paid_amount").alias("paid")
+    both = stored.select(*row, month, paid, F.lit(False).alias("added")).unionByName(
+        built.select(*row, month, paid, F.lit(True).alias("added")))
+    sides = both.groupBy("row0", "row1").agg(
+        F.first(PARTITION_COLUMN).alias(PARTITION_COLUMN), F.first("paid").alias("paid"),
+        F.min("added").alias("least"), F.max("added").alias("added"))
+    return sides.where("least = added").select(PARTITION_COLUMN, "paid", "added")
 
 
 def repair_months(fact: IncrementalFact, built: DataFrame) -> DataFrame:
     """Give the stored ``fact`` the rows of ``built`` and return what changed per month.
 
-    Months that agree keep their files.  The new months are written first and then
-    take effect with one row of the state table, so a stop in between leaves the fact
-    as it was.  The last applied load stays the same: later loads go on from it.
+    The full build is written once, by month.  Then one row of the state table points
+    the months that differ to it, so a stop in between leaves the fact as it was.
+    Months that agree keep their files.  The last applied load stays the same: later
+    loads go on from it.
     """
     spark, st = fact.spark, fact.state()
     step = st["step"] + 1 if st else 1
-    work = f"{fact.root}/_work/repair{step:06d}"
+    version = f"{fact.root}/repair{step:06d}"
     built = with_month_partition(built.select(*fact.columns), fact.date_col)
-    built.hint("rebalance", PARTITION_COLUMN).write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(
-        f"{work}/built")
-    built = spark.read.schema(built.schema).parquet(f"{work}/built")
+    built.hint("rebalance", PARTITION_COLUMN).write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(version)
+    built = spark.read.schema(built.schema).parquet(version).select(*fact.columns)
     stored = fact.current()
-    stored = built.limit(0) if stored is None else stored
-    changes = with_month_partition(
-        differing_rows(stored.select(*fact.columns), built.select(*fact.columns)), fact.date_col)
-    changes.write.mode("overwrite").parquet(f"{work}/changes")
-    changes = spark.read.parquet(f"{work}/changes")
-    signed = F.coalesce(cents("paid_amount"), F.lit(0)) * F.when(F.col("added"), 1).otherwise(-1)
-    report = changes.groupBy(F.to_date(PARTITION_COLUMN).alias(PARTITION_COLUMN)).agg(
+    stored = built.limit(0) if stored is None else stored.select(*fact.columns)
+    signed = F.coalesce("paid", F.lit(0)) * F.when(F.col("added"), 1).otherwise(-1)
+    report = differing_rows(stored, built, fact.date_col).groupBy(PARTITION_COLUMN).agg(
         F.count_if("added").alias("rows_added"), F.count_if(~F.col("added")).alias("rows_removed"),
         F.sum(signed).cast("double").alias("paid_change"))
-    months = [r[0] for r in changes.select(PARTITION_COLUMN).distinct().collect()]
+    path = f"{fact.root}/_work/repair{step:06d}"
+    report.write.mode("overwrite").parquet(path)
+    report = spark.read.schema(report.schema).parquet(path)
+    months = [r[0] and str(r[0]) for r in report.select(PARTITION_COLUMN).collect()]
     if months:
-        wanted = F.col(PARTITION_COLUMN).isin([m for m in months if m is not None])
-        if None in months:
-            wanted = F.coalesce(wanted, F.lit(True))
-        version = f"{fact.root}/v{step:06d}"
-        built.where(wanted).hint("rebalance", PARTITION_COLUMN).write.mode("overwrite").partitionBy(
-            PARTITION_COLUMN).parquet(version)
         fact.commit(version, months, fact.manifest(), step, st["last_load_id"] if st else None, [])
     return report
 
