@@ -133,7 +133,7 @@ class StreamingLineFact(MonthlyTable):
 def streaming_claim_line_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Maintain the claim-line fact from header and line streams; return it."""
     base = source_dir.rstrip("/")
-    job = StreamingLineFact(spark, source_job_dir(spark, "streaming_line_fact", source_dir))
+    job = StreamingLineFact(spark, source_job_dir(spark, "streaming_claim_line_fact", source_dir))
     return job.run(f"{base}/raw_claims_header.parquet", f"{base}/raw_claims_line.parquet")
 
 
