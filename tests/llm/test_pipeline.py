@@ -33,3 +33,12 @@ def test_near_copies_lose_no_text_that_shares_an_id(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     left = corpus_pipeline.one_of_each_group(spark, docs, "").collect()
     assert sorted(map(tuple, left)) == sorted([(1, a), (1, b), (3, "on its own")])
+
+
+def test_few_rejected_documents_move_no_text(spark, corpus):
+    docs = documents(spark, corpus)
+    # A table whose size Spark can't know before it is worked out.
+    rejected = spark.createDataFrame(docs.select("doc_id").limit(3).collect(), "doc_id long")
+    left = corpus_pipeline._without(docs, rejected)
+    assert left.count() == docs.count() - 3
+    assert "Exchange hashpartitioning" not in left._jdf.queryExecution().executedPlan().toString()
