@@ -17,70 +17,129 @@ from __future__ import annotations
 import os
 import re
 import uuid
+from codecs import charmap_decode
 from functools import lru_cache
 from typing import Iterator, NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import DataFrame, Window, functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import CharDelimiterSplit
 
-from claimspark.llm.byte_words import read_model, special_pattern, words
+from claimspark.llm.byte_words import PRETOKEN, byte_symbols, read_model, special_pattern, words
 from claimspark.llm.common import stored, whole_text
 from claimspark.session import job_dir
 
 MAGIC, BLOCK, PERCENTILE = b"PFORIDS1", 128, 90
 FILE_TOKENS = 4_000_000  # a file ends with the document that reaches this
-WORDS_KEPT = 900_000  # per Python worker, about 200 bytes each
+CHUNK_BYTES = 20_000_000  # of text encoded at once, which takes about ten times that memory
+
+
+# A space before a visible character starts a pretoken, whatever comes before it.
+_BLANK = r"\s\v\x1c-\x1f\x{85}\p{Z}"
+_WORD_START, _OTHER_SPACE = f" ([^{_BLANK}])", f" (?:[{_BLANK}]|$)"
+
+
+def _bytes_up_to(column: pa.Array) -> np.ndarray:
+    return np.cumsum(pc.binary_length(column).to_numpy(), dtype=np.int64)
+
+
+def _offsets(column: pa.LargeBinaryArray) -> np.ndarray:
+    return np.frombuffer(column.buffers()[1], np.int64)[:len(column) + 1]
+
+
+def _cut(data: pa.Buffer, offsets: np.ndarray, ends: np.ndarray) -> pa.LargeBinaryArray:
+    """Data in pieces that end with the given numbers of its offsets."""
+    cuts = pa.py_buffer(offsets[np.append(0, ends)])
+    return pa.Array.from_buffers(pa.large_binary(), len(ends), [None, cuts, data])
 
 
 class IdEncoder:
-    """Encodes texts with the tokenizers library, each distinct word once."""
+    """Encodes texts with the tokenizers library, each distinct pretoken once.
+
+    The library takes most of its time to cut text into pretokens.  They are cut
+    here instead, and the library merges each of them.
+    """
 
     def __init__(self, path: str):
         spec = read_model(path)
         self.library = Tokenizer.from_file(path)
-        self.special = special_pattern(spec)
+        self.merger = Tokenizer(self.library.model)
+        self.merger.pre_tokenizer = CharDelimiterSplit(" ")
+        self.symbols = "".join(byte_symbols())
+        special = special_pattern(spec)
+        # Texts with special strings or with the mark put between words are encoded whole.
+        self.uncut = "|".join([r"\x00", *([special.pattern] if special else [])])
         # A byte-level token has one character for each of its bytes.
         self.sizes = np.zeros(self.library.get_vocab_size(), np.int64)
         for token, i in self.library.get_vocab(with_added_tokens=False).items():
             self.sizes[i] = len(token)
-        self.words: dict[str, bytes] = {}
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.library.encode(text, add_special_tokens=False).ids, "<u4")
-
-    def _learn(self, new: list[str]) -> None:
-        """Encode words in one call; the bytes of the ids tell where each ends."""
-        text = " " + " ".join(new)
-        ids = self._ids(text)
-        lengths = np.fromiter((len(w) if w.isascii() else len(w.encode()) for w in new), np.int64)
-        ends = np.searchsorted(np.cumsum(self.sizes[ids]), np.cumsum(lengths + 1)) + 1
-        data, start = ids.tobytes(), 0
-        for word, end in zip(new, (4 * ends).tolist()):
-            self.words[word] = data[start:end]
-            start = end
-
-    def encode(self, texts: list[str]) -> list[bytes]:
+        self.compared: set[str] = set()
+
+    def _cut_otherwise(self, characters: set[str]) -> list[str]:
+        """The new characters that the library and PRETOKEN class differently.
+
+        Their Unicode versions may differ, and with them what counts as a letter.
+        """
+        found = []
+        for c in characters - self.compared:
+            probe = f"a{c}1{c} {c}a"
+            spans = [span for _, span in self.library.pre_tokenizer.pre_tokenize_str(probe)]
+            if spans != [m.span() for m in PRETOKEN.finditer(probe)]:
+                found.append(c)
+        self.compared |= characters
+        return found
+
+    def _merge(self, pretokens: pa.StringArray) -> pa.LargeBinaryArray:
+        """The ids of each; the bytes that the ids stand for tell where it ends."""
+        text = "\0".join(pretokens.to_numpy(zero_copy_only=False))
+        shown = charmap_decode(text.encode(), "strict", self.symbols)[0].replace(self.symbols[0], " ")
+        ids = np.array(self.merger.encode_batch_fast([shown], add_special_tokens=False)[0].ids, "<u4")
+        ends = np.searchsorted(np.cumsum(self.sizes[ids]), _bytes_up_to(pretokens), "right")
+        return _cut(pa.py_buffer(ids), 4 * np.arange(len(ids) + 1), ends)
+
+    def encode(self, texts: pa.StringArray) -> list[bytes]:
         """The ids of each text as 32-bit integers, without begin or end id."""
-        if len(self.words) > WORDS_KEPT:
-            self.words.clear()
-        # Texts with special strings are encoded whole.
-        parts = [[text] if self.special and self.special.search(text) else words(text)
-                 for text in texts]
-        new = set().union(*(own[1:] for own in parts)).difference(self.words)
-        if new:
-            self._learn(list(new))
-        firsts = self.library.encode_batch([own[0] for own in parts], add_special_tokens=False)
-        return [np.array(first.ids, "<u4").tobytes()
-                + b"".join(map(self.words.__getitem__, own[1:]))
-                for first, own in zip(firsts, parts)]
+        whole = pc.match_substring_regex(texts, self.uncut)
+        cut = pc.if_else(whole, "", texts)
+        other = pc.match_substring_regex(cut, _OTHER_SPACE)
+        cut = pc.if_else(
+            other, pc.replace_substring_regex(pc.if_else(other, cut, ""), _WORD_START, "\0 \\1"),
+            pc.replace_substring(cut, " ", "\0 "))
+        parts = pc.split_pattern(cut, "\0")
+        column = parts.values.dictionary_encode()
+        # Words at the start of a text have no space that would part them from the word before.
+        joined = pc.match_substring_regex(column.dictionary, "^" + _WORD_START).to_numpy(zero_copy_only=False)
+        order = np.argsort(~joined, kind="stable")
+        words = column.dictionary.take(pa.array(order))
+        names = words.to_numpy(zero_copy_only=False)
+        text, apart = "".join(names[:joined.sum()]), names[joined.sum():]
+        if unlike := self._cut_otherwise(set(text).union(*apart)):
+            self.uncut = "|".join([self.uncut, *unlike])
+            return self.encode(texts)
+
+        pretokens = pa.array([x for part in (text, *apart) for x in PRETOKEN.findall(part)],
+                             pa.string()).dictionary_encode()
+        ids = self._merge(pretokens.dictionary).take(pretokens.indices)
+        ends = np.searchsorted(_bytes_up_to(pretokens.cast(pa.string())), _bytes_up_to(words), "right")
+        place = np.empty_like(order)
+        place[order] = np.arange(len(order))
+        ids = _cut(ids.buffers()[2], _offsets(ids), ends).take(pa.array(place[column.indices.to_numpy()]))
+        found = _cut(ids.buffers()[2], _offsets(ids), parts.offsets.to_numpy()[1:])
+        found = found.to_numpy(zero_copy_only=False).tolist()
+        for i in np.flatnonzero(whole.to_numpy(zero_copy_only=False)):
+            all_ids = self.library.encode(texts[i].as_py(), add_special_tokens=False).ids
+            found[i] = np.array(all_ids, "<u4").tobytes()
+        return found
 
 
 @lru_cache(maxsize=2)
 def encoder(path: str) -> IdEncoder:
-    """One per file and Python worker, with what it has looked up."""
+    """One per file and Python worker."""
     return IdEncoder(path)
 
 
@@ -107,18 +166,20 @@ def pack(ids: np.ndarray) -> Packed:
                    "edge" if len(ids) else "constant").reshape(blocks, BLOCK)
     minimum = table.min(axis=1, initial=2**32 - 1)
     table = table - minimum[:, None]
-    bits = _bit_length(table)
-    width = np.sort(bits, axis=1)[:, -(-BLOCK * PERCENTILE // 100) - 1]
+    within = -(-BLOCK * PERCENTILE // 100) - 1
+    width = _bit_length(np.partition(table, within, axis=1)[:, within])
+    most = ((1 << width.astype(np.uint64)) - 1).astype(np.uint32)
     sizes = width.astype(np.int64) * (BLOCK // 8)
     start = np.cumsum(sizes) - sizes
-    row, place = np.nonzero(bits > width[:, None])
+    row, place = np.nonzero(table > most[:, None])
     high = (table[row, place].astype(np.uint64) >> width[row]).astype(np.uint32)
     payload = np.zeros(int(sizes.sum()), np.uint8)
     for w in range(1, 33):
         rows = np.flatnonzero(width == w)
         for part in np.array_split(rows, len(rows) // 4096 + 1):
-            cells = (table[part, :, None] >> np.arange(w, dtype=np.uint32)) & 1
-            packed = np.packbits(cells.astype(np.uint8).reshape(len(part), BLOCK * w), axis=1)
+            cells = np.unpackbits(table[part].astype("<u4").view(np.uint8).reshape(-1, BLOCK, 4),
+                                  axis=2, count=w, bitorder="little")
+            packed = np.packbits(cells.reshape(len(part), BLOCK * w), axis=1)
             payload[start[part, None] + np.arange(packed.shape[1])] = packed
     return Packed(minimum, width, np.searchsorted(row, np.arange(blocks)), start,
                   place.astype(np.uint8), high, payload)
@@ -132,7 +193,9 @@ def unpack(p: Packed, count: int) -> np.ndarray:
         for part in np.array_split(rows, len(rows) // 4096 + 1):
             packed = p.payload[p.start[part, None] + np.arange(w * BLOCK // 8)]
             cells = np.unpackbits(packed, axis=1).reshape(len(part), BLOCK, w)
-            table[part] = cells.astype(np.uint32) @ (1 << np.arange(w, dtype=np.uint32))
+            whole = np.zeros((len(part), BLOCK, 32), np.uint8)
+            whole[:, :, :w] = cells
+            table[part] = np.packbits(whole.reshape(-1), bitorder="little").view("<u4").reshape(-1, BLOCK)
     row = np.repeat(np.arange(len(p.width)), np.diff(p.first_exception, append=len(p.place)))
     table[row, p.place] |= (p.high.astype(np.uint64) << p.width[row]).astype(np.uint32)
     return (table + p.minimum[:, None]).reshape(-1)[:count]
@@ -207,12 +270,15 @@ def write_blocks(df: DataFrame, tokenizer: str, end_id: int, folder: str,
                                  "n_docs": [len(docs)], "n_tokens": [len(ids)]})
 
         for batch in batches:
-            for at in range(0, len(batch), 128):
-                part = batch.iloc[at:at + 128]
-                new = [x + end for x in model.encode(part["body"].tolist())]
-                docs += part["doc"].tolist()
-                found += new
-                size += sum(map(len, new))
+            bodies = pa.array(batch["body"], pa.string())
+            chunk = np.cumsum(pc.binary_length(bodies).to_numpy(), dtype=np.int64) // CHUNK_BYTES
+            starts = np.flatnonzero(np.diff(chunk, prepend=-1)).tolist()
+            encoded = (x for a, b in zip(starts, [*starts[1:], len(batch)])
+                       for x in model.encode(bodies[a:b]))
+            for doc, ids in zip(batch["doc"].tolist(), encoded):
+                docs.append(doc)
+                found.append(ids + end)
+                size += len(found[-1])
                 if size >= 4 * FILE_TOKENS:
                     yield close()
                     docs, found, size = [], [], 0

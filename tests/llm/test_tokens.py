@@ -5,6 +5,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from sentencepiece import sentencepiece_model_pb2 as model_pb
@@ -62,6 +63,35 @@ def test_files_hold_all_ids_in_order(texts, library, tmp_path):
         start += row.n_tokens
 
 
+def test_encoding_of_random_strings(library):
+    """Odd spaces, special strings, and characters of any Unicode version; made up for the test."""
+    rnd, model = random.Random(4), token_blocks.IdEncoder(BYTES)
+    parts = [*"aab  \n\t.,'sé日\U0001f600½\0\x1c\x85\u00a0\u3000\u180e\u0558\u088f", "<|endoftext|>", "  ", "'ll"]
+    texts = ["", " ", "  a", *("".join(rnd.choices(parts, k=rnd.randrange(30))) for _ in range(5000))]
+    for at in range(0, len(texts), 200):
+        some = texts[at:at + 200]
+        found = model.encode(pa.array(some, pa.string()))
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [_ids(library, t) for t in some]
+    assert model.encode(pa.array([], pa.string())) == []
+
+
+def test_library_merges_each_distinct_pretoken_once(library):
+    class Recorder:
+        def __init__(self, merger):
+            self.merger, self.seen = merger, []
+
+        def encode_batch_fast(self, texts, **options):
+            self.seen += " ".join(texts).split(" ")
+            return self.merger.encode_batch_fast(texts, **options)
+
+    model = token_blocks.IdEncoder(BYTES)
+    model.merger = Recorder(model.merger)
+    texts = ["one river, two rivers. river river! river,", "a river. two"] * 50
+    found = model.encode(pa.array(texts, pa.string()))
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [_ids(library, t) for t in texts]
+    assert sorted(model.merger.seen) == sorted(["one", "a", "Ġriver", "Ġrivers", "Ġtwo", ",", ".", "!"])
+
+
 def test_no_documents_make_no_files(no_texts, tmp_path):
     files = token_blocks.write_blocks(no_texts, BYTES, 2, str(tmp_path / "none"))
     assert files.count() == 0 and token_blocks.read_blocks(files).count() == 0
